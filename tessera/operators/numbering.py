@@ -3,9 +3,12 @@
 ``row_number() over (order by ...)`` with no partition runs in one task. Here
 the rows are range-partitioned on the order, sorted within each partition and
 numbered by ``monotonically_increasing_id`` (partition index in the upper bits,
-row index in the lower 33). Each partition's row count gives its offset; only
-those counts, one row per partition, are combined in one task and broadcast.
-The order columns must identify a row, which makes the ids deterministic.
+row index in the lower 33). The numbered rows are checkpointed once, so the
+per-partition counts and the final ids come from the same partitions (range
+boundaries are sampled, and two separate plans would sample separately). Each
+partition's row count gives its offset; only those counts, one row per
+partition, are combined in one task and broadcast. The order columns must
+identify a row.
 """
 
 from __future__ import annotations
@@ -13,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.session import ensure_checkpoint_dir
+
 _ROW_BITS = 33
 
 
@@ -24,11 +29,13 @@ def number_in_order(df: DataFrame, order_by: list[str], id_col: str = "sid",
     prefix of ``order_by``), as line numbers restart in each file.
     """
     spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = (
         df.repartitionByRange(n, *order_by)
         .sortWithinPartitions(*order_by)
         .withColumn("_mid", F.monotonically_increasing_id())
+        .checkpoint(eager=True)
         .withColumn("_pid", F.shiftright("_mid", _ROW_BITS))
     )
     counts = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))

@@ -199,3 +199,110 @@ def rank_corpus_lines(spark: SparkSession, root: str) -> DataFrame:
     """Number the raw corpus, then report its three most probable lines."""
     lines = read_table(spark, root, "corpus_lines")
     return ranking.rank_corpus_lines(spark, lines, work_dir(spark, "rank_corpus_lines"), 3)
+
+
+# Reference SQL (DuckDB dialect) for the queries whose result plain SQL can
+# state; the input tables are views named after them. Used by the tests.
+
+_SENTENCES_CTE = """
+split AS (
+  SELECT file_path, line_no, record,
+    CASE WHEN strpos(record, chr(9)) > 0 THEN substr(record, 1, strpos(record, chr(9)) - 1) ELSE record END AS key,
+    CASE WHEN strpos(record, chr(9)) > 0 THEN substr(record, strpos(record, chr(9)) + 1) ELSE '' END AS text
+  FROM sentence_records
+),
+valid AS (SELECT *, CAST(key AS BIGINT) AS sid FROM split WHERE regexp_full_match(key, '[+-]?[0-9]{1,18}')),
+sentences AS (SELECT sid, min(text) AS text FROM valid GROUP BY sid HAVING min(text) = max(text)),
+words AS (SELECT sid, regexp_extract_all(text, '[^ \\t\\n\\r\\f]+') AS w FROM sentences),
+tokens AS (SELECT sid, CAST(unnest(range(0, len(w))) AS INTEGER) AS pos, unnest(w) AS word FROM words),
+counts AS (SELECT word, pos, count(*) AS n_word FROM tokens GROUP BY word, pos),
+totals AS (SELECT pos, count(*) AS n_sentences FROM tokens GROUP BY pos),
+model AS (
+  SELECT c.word, c.pos, c.n_word, t.n_sentences,
+         CAST(CAST(c.n_word AS FLOAT) / CAST(t.n_sentences AS FLOAT) AS DOUBLE) AS prob
+  FROM counts c JOIN totals t USING (pos)
+),
+scored AS (SELECT t.sid, t.pos, t.word, m.prob FROM tokens t JOIN model m USING (word, pos)),
+log_scores AS (
+  SELECT w.sid, array_to_string(w.w, ' ') AS sentence, CAST(len(w.w) AS BIGINT) AS n_tokens, s.log_score
+  FROM words w JOIN (
+    SELECT sid, CAST(sum(CAST(floor(log10(prob) * 1e9 + 0.5) AS BIGINT)) AS BIGINT) AS log_score
+    FROM scored GROUP BY sid
+  ) s USING (sid)
+)
+"""
+
+PARSE_SENTENCE_RECORDS_SQL = "WITH" + _SENTENCES_CTE + "SELECT sid, text FROM sentences"
+
+TOKENIZE_SENTENCES_SQL = "WITH" + _SENTENCES_CTE + "SELECT sid, pos, word FROM tokens"
+
+REBUILD_SENTENCES_SQL = (
+    "WITH" + _SENTENCES_CTE
+    + "SELECT sid, array_to_string(w, ' ') AS sentence, CAST(len(w) AS BIGINT) AS n_tokens FROM words WHERE len(w) > 0"
+)
+
+POSITION_SENTENCE_COUNTS_SQL = "WITH" + _SENTENCES_CTE + "SELECT pos, n_sentences FROM totals"
+
+WORD_POSITION_COUNTS_SQL = "WITH" + _SENTENCES_CTE + "SELECT word, pos, n_word FROM counts"
+
+WORD_POSITION_PROBABILITIES_SQL = "WITH" + _SENTENCES_CTE + "SELECT word, pos, n_word, n_sentences, prob FROM model"
+
+SCORE_TOKENS_SQL = "WITH" + _SENTENCES_CTE + "SELECT sid, pos, word, prob FROM scored"
+
+SENTENCE_LOG_SCORES_SQL = "WITH" + _SENTENCES_CTE + "SELECT sid, sentence, n_tokens, log_score FROM log_scores"
+
+TOP_SENTENCES_BY_LOG_SCORE_SQL = (
+    "WITH" + _SENTENCES_CTE
+    + """SELECT CAST(row_number() OVER (ORDER BY log_score DESC, sid) AS INTEGER) AS rank,
+       sid, sentence, n_tokens, log_score
+FROM log_scores ORDER BY log_score DESC, sid LIMIT 3"""
+)
+
+INDEX_POSTING_COUNTS_SQL = (
+    "WITH" + _SENTENCES_CTE
+    + "SELECT word, count(*) AS n_postings, count(DISTINCT sid) AS n_sentences FROM tokens GROUP BY word"
+)
+
+LOOKUP_PROBE_WORD_POSTINGS_SQL = (
+    "WITH" + _SENTENCES_CTE
+    + """, probe_words AS (
+  SELECT DISTINCT unnest(regexp_extract_all(text, '[^ \\t\\n\\r\\f]+')) AS word FROM probe_sentences WHERE text IS NOT NULL
+)
+SELECT t.word, count(*) AS n_postings, min(t.sid) AS first_sid
+FROM tokens t JOIN probe_words p USING (word) GROUP BY t.word"""
+)
+
+_LINE_STATUS_CTE = """,
+lines AS (SELECT DISTINCT ON (file_path, line_no) * FROM split),
+conflicts AS (SELECT sid FROM valid GROUP BY sid HAVING min(text) <> max(text)),
+status AS (
+  SELECT l.file_path, l.line_no, l.record,
+    CASE WHEN NOT regexp_full_match(l.key, '[+-]?[0-9]{1,18}') THEN 'bad_key'
+         WHEN TRY_CAST(l.key AS BIGINT) IN (SELECT sid FROM conflicts) THEN 'conflicting_sid'
+         ELSE 'kept' END AS status
+  FROM lines l
+)
+"""
+
+QUARANTINE_SENTENCE_RECORDS_SQL = (
+    "WITH" + _SENTENCES_CTE + _LINE_STATUS_CTE
+    + "SELECT file_path, line_no, record, status AS reason FROM status WHERE status <> 'kept'"
+)
+
+SENTENCE_REJECT_COUNTS_SQL = (
+    "WITH" + _SENTENCES_CTE + _LINE_STATUS_CTE
+    + """SELECT s.status, CAST(coalesce(c.n, 0) AS BIGINT) AS n_lines
+FROM (VALUES ('kept', 0), ('bad_key', 1), ('conflicting_sid', 2)) s(status, o)
+LEFT JOIN (SELECT status, count(*) AS n FROM status GROUP BY status) c USING (status)
+ORDER BY s.o"""
+)
+
+READ_CORPUS_LINES_SQL = """
+SELECT file_path, line_no, coalesce(max(text), '') AS text, min(landed_at) AS first_landed_at
+FROM corpus_lines GROUP BY file_path, line_no
+"""
+
+NUMBER_CORPUS_LINES_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY file_path, line_no) - 1 AS BIGINT) AS sid, file_path, line_no, text
+FROM (SELECT file_path, line_no, coalesce(max(text), '') AS text FROM corpus_lines GROUP BY file_path, line_no)
+"""
