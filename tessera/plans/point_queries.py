@@ -196,3 +196,162 @@ def cluster_point_records(spark: SparkSession, root: str) -> DataFrame:
     return clustering.cluster_point_records(
         spark, table_path(root, "point_records"), base + "/points", base + "/centers", 8
     )
+
+
+# Reference SQL (DuckDB dialect) for the queries whose result plain SQL can
+# state; the input tables are views named after them. Used by the tests.
+# Distances are unrolled over the ten dimensions, summed left to right.
+
+
+def _sum_of_squares(a: str, b: str, dim: int = 10) -> str:
+    return " + ".join(f"({a}[{i}] - {b}[{i}]) * ({a}[{i}] - {b}[{i}])" for i in range(1, dim + 1))
+
+
+_NUMBER_RE = "[+-]?(([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?|NaN|Infinity)"
+
+_PARSED_CTE = f"""
+stripped AS (SELECT rec_key, seq, source_file, line, regexp_replace(line, ' +$', '') AS t FROM point_records),
+fields AS (SELECT *, string_split(t, ' ') AS f FROM stripped),
+vals AS (SELECT *, list_transform(f[1:10], lambda x: TRY_CAST(x AS DOUBLE)) AS v FROM fields),
+parsed AS (
+  SELECT rec_key, seq, source_file, line,
+    CASE WHEN t = '' THEN 'blank'
+         WHEN len(list_filter(f, lambda x: NOT regexp_full_match(x, '{_NUMBER_RE}'))) > 0 THEN 'bad_number'
+         WHEN len(f) < 10 THEN 'too_few_fields'
+         WHEN len(list_filter(v, lambda x: x IS NULL OR isnan(x) OR isinf(x))) > 0 THEN 'non_finite'
+         ELSE 'ok' END AS status,
+    v
+  FROM vals
+),
+parsed_points AS (SELECT rec_key, seq, status, CASE WHEN status = 'ok' THEN v END AS features FROM parsed),
+latest AS (
+  SELECT rec_key, arg_max(features, seq) AS features, max(seq) AS seq
+  FROM parsed_points WHERE status = 'ok' GROUP BY rec_key
+),
+points_table AS (
+  SELECT rec_key,
+    {{'X1': features[1], 'X5': features[2], 'X6': features[3], 'Y1': features[4], 'Y2': features[5]}} AS Area,
+    {{'X2': features[6], 'X3': features[7], 'X4': features[8], 'X7': features[9], 'X8': features[10]}} AS Property,
+    seq
+  FROM latest
+),
+points AS (SELECT rec_key, features FROM latest),
+centers AS (
+  SELECT CAST(regexp_extract(center_key, '^center([0-9]+)$', 1) AS INTEGER) AS cid, center_key, features
+  FROM initial_centers
+),
+distances AS (
+  SELECT p.rec_key, c.cid, sqrt(({_sum_of_squares('p.features', 'c.features')}) / 10.0) AS distance
+  FROM points p, centers c
+),
+nearest AS (
+  SELECT rec_key, cid, distance FROM (
+    SELECT *, row_number() OVER (PARTITION BY rec_key ORDER BY distance, cid) AS rn FROM distances
+  ) WHERE rn = 1
+),
+means AS (
+  SELECT n.cid, [{", ".join(f"avg(p.features[{i}])" for i in range(1, 11))}] AS features, count(*) AS n_points
+  FROM nearest n JOIN points p USING (rec_key) GROUP BY n.cid
+),
+shifts AS (
+  SELECT m.cid, c.features AS old_features, m.features AS new_features,
+         sqrt(({_sum_of_squares('m.features', 'c.features')}) / 10.0) AS shift
+  FROM means m JOIN centers c USING (cid)
+)
+"""
+
+PARSE_POINT_RECORDS_SQL = "WITH" + _PARSED_CTE + "SELECT rec_key, seq, status, features FROM parsed_points"
+
+POINT_RECORD_REJECTS_SQL = (
+    "WITH" + _PARSED_CTE + "SELECT rec_key, seq, source_file, line, status AS reason FROM parsed WHERE status <> 'ok'"
+)
+
+POINT_REJECT_COUNTS_SQL = (
+    "WITH" + _PARSED_CTE
+    + """SELECT s.status, CAST(coalesce(c.n, 0) AS BIGINT) AS n_records
+FROM (VALUES ('ok', 0), ('blank', 1), ('bad_number', 2), ('too_few_fields', 3), ('non_finite', 4)) s(status, o)
+LEFT JOIN (SELECT status, count(*) AS n FROM parsed GROUP BY status) c USING (status) ORDER BY s.o"""
+)
+
+LOAD_POINTS_TABLE_SQL = "WITH" + _PARSED_CTE + "SELECT rec_key, Area, Property, seq FROM points_table"
+
+POINTS_VECTOR_VIEW_SQL = "WITH" + _PARSED_CTE + "SELECT rec_key, features FROM points"
+
+LOOKUP_POINTS_BY_KEY_SQL = (
+    "WITH" + _PARSED_CTE
+    + "SELECT rec_key, Area, Property, seq FROM points_table WHERE rec_key IN (SELECT rec_key FROM point_cells)"
+)
+
+SEED_CENTERS_TABLE_SQL = "WITH" + _PARSED_CTE + "SELECT cid, center_key, features FROM centers"
+
+INIT_CENTERS_SEEDED_SQL = (
+    "WITH" + _PARSED_CTE
+    + """SELECT CAST(row_number() OVER (ORDER BY d, rec_key) - 1 AS INTEGER) AS cid, rec_key, features
+FROM (SELECT rec_key, features, md5('100:' || CAST(rec_key AS VARCHAR)) AS d FROM points
+      ORDER BY d, rec_key LIMIT 8)"""
+)
+
+CENTER_DISTANCES_SQL = "WITH" + _PARSED_CTE + "SELECT rec_key, cid, distance FROM distances"
+
+ASSIGN_NEAREST_CENTER_SQL = "WITH" + _PARSED_CTE + "SELECT rec_key, cid, distance FROM nearest"
+
+CLUSTER_MEANS_SQL = "WITH" + _PARSED_CTE + "SELECT cid, features, n_points FROM means"
+
+CENTER_SHIFTS_SQL = "WITH" + _PARSED_CTE + "SELECT cid, old_features, new_features, shift FROM shifts"
+
+MOVED_CENTERS_SQL = "WITH" + _PARSED_CTE + "SELECT cid, new_features AS features, shift FROM shifts WHERE shift > 0.1"
+
+COUNT_MOVED_CENTERS_SQL = "WITH" + _PARSED_CTE + "SELECT count(*) AS n_moved FROM shifts WHERE shift > 0.1"
+
+KMEANS_STEP_SQL = (
+    "WITH" + _PARSED_CTE
+    + """SELECT c.cid,
+       CASE WHEN s.shift > 0.1 THEN s.new_features ELSE c.features END AS features,
+       coalesce(s.shift > 0.1, false) AS moved,
+       CAST(coalesce(m.n_points, 0) AS BIGINT) AS n_points
+FROM centers c LEFT JOIN shifts s USING (cid) LEFT JOIN means m USING (cid)"""
+)
+
+_CELLS_CTE = f"""
+cells AS (
+  SELECT *, TRY_CAST(value AS DOUBLE) AS num,
+    CASE WHEN NOT ((family = 'Area' AND qualifier IN ('X1', 'X5', 'X6', 'Y1', 'Y2'))
+                OR (family = 'Property' AND qualifier IN ('X2', 'X3', 'X4', 'X7', 'X8'))) THEN 'bad_column'
+         WHEN value IS NULL THEN 'no_value'
+         WHEN NOT regexp_full_match(value, '{_NUMBER_RE}') OR TRY_CAST(value AS DOUBLE) IS NULL
+              OR isnan(TRY_CAST(value AS DOUBLE)) OR isinf(TRY_CAST(value AS DOUBLE)) THEN 'bad_value'
+    END AS reason
+  FROM point_cells
+),
+winners AS (
+  SELECT rec_key, qualifier, num FROM (
+    SELECT *, row_number() OVER (PARTITION BY rec_key, qualifier ORDER BY written_at DESC, value DESC) AS rn
+    FROM cells WHERE reason IS NULL
+  ) WHERE rn = 1
+),
+wide AS (
+  SELECT rec_key, {", ".join(f"max(num) FILTER (WHERE qualifier = '{q}') AS {q}" for q in ('X1', 'X5', 'X6', 'Y1', 'Y2', 'X2', 'X3', 'X4', 'X7', 'X8'))}
+  FROM winners GROUP BY rec_key
+),
+merged AS (
+  SELECT coalesce(w.rec_key, b.rec_key) AS rec_key,
+    {", ".join(f"coalesce(w.{q}, b.Area.{q}) AS {q}" for q in ('X1', 'X5', 'X6', 'Y1', 'Y2'))},
+    {", ".join(f"coalesce(w.{q}, b.Property.{q}) AS {q}" for q in ('X2', 'X3', 'X4', 'X7', 'X8'))}
+  FROM points_table b FULL OUTER JOIN wide w ON b.rec_key = w.rec_key
+)
+"""
+
+POINT_CELL_REJECTS_SQL = (
+    "WITH" + _CELLS_CTE
+    + "SELECT DISTINCT rec_key, family, qualifier, value, written_at, reason FROM cells WHERE reason IS NOT NULL"
+)
+
+UPSERT_POINT_CELLS_SQL = (
+    "WITH" + _PARSED_CTE + "," + _CELLS_CTE
+    + """SELECT rec_key,
+  {'X1': X1, 'X5': X5, 'X6': X6, 'Y1': Y1, 'Y2': Y2} AS Area,
+  {'X2': X2, 'X3': X3, 'X4': X4, 'X7': X7, 'X8': X8} AS Property,
+  (X1 IS NOT NULL AND X5 IS NOT NULL AND X6 IS NOT NULL AND Y1 IS NOT NULL AND Y2 IS NOT NULL AND
+   X2 IS NOT NULL AND X3 IS NOT NULL AND X4 IS NOT NULL AND X7 IS NOT NULL AND X8 IS NOT NULL) AS complete
+FROM merged"""
+)
