@@ -182,3 +182,32 @@ def rank_corpus_lines(spark: SparkSession, lines: DataFrame, work: str, k: int =
     top = files.stage_parquet(spark, top, f"{out}/top", reuse=False)
     files.write_text_lines(report_lines(top), f"{out}/report")
     return top.orderBy("rank")
+
+
+def merge_new_lines(spark: SparkSession, lines: DataFrame, cutoff: str, work: str) -> DataFrame:
+    """Count lines first landed before ``cutoff`` into stored tables, then upsert the rest.
+
+    Stored state is ``counts-v0`` (word, pos, n_word) and ``totals-v0`` (pos,
+    n_sentences); the new lines' counts are added by key into ``counts-v1``
+    and ``totals-v1``. No stored line is counted again: a line belongs to
+    exactly one side of the cutoff by its earliest landing.
+    """
+    from tessera.streaming.corpus import merge_counts, model_from_counts
+
+    out = work.rstrip("/")
+    distinct = distinct_corpus_lines(lines)
+    at = F.to_timestamp(F.lit(cutoff))
+    old = distinct.where(F.col("first_landed_at") < at).select(F.struct("file_path", "line_no").alias("line"), "text")
+    new = distinct.where(F.col("first_landed_at") >= at).select(F.struct("file_path", "line_no").alias("line"), "text")
+    old_tokens = sent_ops.tokenize(old, "line")
+    new_tokens = sent_ops.tokenize(new, "line")
+    stored = files.stage_parquet(spark, model_ops.word_position_counts(old_tokens), f"{out}/counts-v0", reuse=False)
+    files.stage_parquet(spark, model_ops.position_sentence_counts(old_tokens), f"{out}/totals-v0", reuse=False)
+    merged = files.stage_parquet(spark, merge_counts(stored, new_tokens), f"{out}/counts-v1", reuse=False)
+    stored_totals = spark.read.parquet(f"{out}/totals-v0")
+    added = model_ops.position_sentence_counts(new_tokens).withColumnRenamed("n_sentences", "_add")
+    totals = stored_totals.join(added, "pos", "full").select(
+        "pos", (F.coalesce("n_sentences", F.lit(0)) + F.coalesce("_add", F.lit(0))).cast("long").alias("n_sentences")
+    )
+    totals = files.stage_parquet(spark, totals, f"{out}/totals-v1", reuse=False)
+    return model_ops.word_probabilities(merged, totals)

@@ -201,6 +201,12 @@ def rank_corpus_lines(spark: SparkSession, root: str) -> DataFrame:
     return ranking.rank_corpus_lines(spark, lines, work_dir(spark, "rank_corpus_lines"), 3)
 
 
+def merge_new_lines_into_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Stored counts of lines landed before 2026-04-15 UTC, updated with the later lines."""
+    lines = read_table(spark, root, "corpus_lines")
+    return ranking.merge_new_lines(spark, lines, "2026-04-15 00:00:00", work_dir(spark, "merge_counts"))
+
+
 # Reference SQL (DuckDB dialect) for the queries whose result plain SQL can
 # state; the input tables are views named after them. Used by the tests.
 
@@ -306,3 +312,23 @@ NUMBER_CORPUS_LINES_SQL = """
 SELECT CAST(row_number() OVER (ORDER BY file_path, line_no) - 1 AS BIGINT) AS sid, file_path, line_no, text
 FROM (SELECT file_path, line_no, coalesce(max(text), '') AS text FROM corpus_lines GROUP BY file_path, line_no)
 """
+
+_DISTINCT_LINES = """
+distinct_lines AS (
+  SELECT file_path, line_no, coalesce(max(text), '') AS text, min(landed_at) AS first_landed_at
+  FROM corpus_lines GROUP BY file_path, line_no
+),
+line_words AS (SELECT file_path, line_no, regexp_extract_all(text, '[^ \\t\\n\\r\\f]+') AS w FROM distinct_lines),
+line_tokens AS (
+  SELECT file_path, line_no, CAST(unnest(range(0, len(w))) AS INTEGER) AS pos, unnest(w) AS word FROM line_words
+),
+line_counts AS (SELECT word, pos, count(*) AS n_word FROM line_tokens GROUP BY word, pos),
+line_totals AS (SELECT pos, count(*) AS n_sentences FROM line_tokens GROUP BY pos)
+"""
+
+MERGE_NEW_LINES_INTO_COUNTS_SQL = (
+    "WITH" + _DISTINCT_LINES
+    + """SELECT c.word, c.pos, c.n_word, t.n_sentences,
+       CAST(CAST(c.n_word AS FLOAT) / CAST(t.n_sentences AS FLOAT) AS DOUBLE) AS prob
+FROM line_counts c JOIN line_totals t USING (pos)"""
+)

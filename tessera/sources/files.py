@@ -49,3 +49,36 @@ def stage_text(spark: SparkSession, lines: DataFrame, path: str, reuse: bool = T
     """Write text lines to ``path`` unless a finished copy is there."""
     if not (reuse and is_committed(spark, path)):
         write_text_lines(lines, path)
+
+
+def list_children(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries directly under ``path`` (empty if it is missing)."""
+    fs, hpath = _fs_path(spark, path)
+    if not fs.exists(hpath):
+        return []
+    return sorted(str(st.getPath().getName()) for st in fs.listStatus(hpath))
+
+
+def batch_path(base: str, batch_id: int) -> str:
+    return f"{base.rstrip('/')}/batch-{batch_id:012d}"
+
+
+def committed_batches(spark: SparkSession, base: str, before: int | None = None) -> list[str]:
+    """Finished ``batch-<id>`` folders under ``base`` (ids below ``before`` if given), in id order."""
+    out = []
+    for name in list_children(spark, base):
+        if not name.startswith("batch-"):
+            continue
+        batch_id = int(name[len("batch-"):])
+        path = f"{base.rstrip('/')}/{name}"
+        if (before is None or batch_id < before) and is_committed(spark, path):
+            out.append(path)
+    return out
+
+
+def read_batches(spark: SparkSession, base: str, schema, before: int | None = None) -> DataFrame:
+    """Union of the finished batch folders under ``base`` (empty with ``schema`` if none)."""
+    paths = committed_batches(spark, base, before)
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*paths)
