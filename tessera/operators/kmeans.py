@@ -10,6 +10,7 @@ keep their center. Rounds can be saved to a state folder and resumed.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
@@ -23,8 +24,12 @@ from tessera.sources import files
 # Centers are held on the driver and inlined into expressions; beyond this
 # many the plan would grow too large, so larger k is refused.
 MAX_CENTERS = 4096
-# Up to this many centers the assignment is fully unrolled (code-generated);
-# above it, array functions over an inlined array of centers are used.
+# With ``unroll``, up to this many centers are written out as one
+# code-generated expression per center; otherwise the centers travel as one
+# array literal evaluated with array functions. The array form keeps the plan
+# small and its compiled code is reused across rounds (inlined coordinates
+# change every round and force a recompile); the unrolled form is cheaper per
+# row on very large point tables.
 UNROLL_CENTERS = 64
 
 CENTERS_SCHEMA = T.StructType(
@@ -50,35 +55,42 @@ def _distances(features: Column, centers: Centers) -> list[tuple[int, Column]]:
     return [(cid, rms_distance_to(features, vec)) for cid, vec in centers]
 
 
-def nearest(features: Column, centers: Centers) -> Column:
+def _centers_literal(centers: Centers) -> Column:
+    return F.array(
+        *[F.struct(F.lit(cid).alias("cid"), F.array(*[F.lit(float(x)) for x in vec]).alias("f")) for cid, vec in centers]
+    )
+
+
+def nearest(features: Column, centers: Centers, unroll: bool = False) -> Column:
     """struct(distance, cid) of the nearest center; ties to the lowest cid.
 
     Null distances (unequal lengths) never win; null if none is comparable.
     """
     if not centers:
         raise ValueError("no centers")
-    if len(centers) <= UNROLL_CENTERS:
+    if unroll and len(centers) <= UNROLL_CENTERS:
         options = [
             F.when(d.isNotNull(), F.struct(d.alias("distance"), F.lit(cid).alias("cid")))
             for cid, d in _distances(features, centers)
         ]
         return options[0] if len(options) == 1 else F.least(*options)
-    table = F.array(
-        *[F.struct(F.lit(cid).alias("cid"), F.array(*[F.lit(float(x)) for x in vec]).alias("f")) for cid, vec in centers]
-    )
-    scored = F.transform(table, lambda c: F.struct(rms_distance(features, c["f"]).alias("distance"), c["cid"].alias("cid")))
+    scored = F.transform(_centers_literal(centers), lambda c: F.struct(rms_distance(features, c["f"]).alias("distance"), c["cid"].alias("cid")))
     return F.array_min(F.filter(scored, lambda s: s["distance"].isNotNull()))
 
 
 def center_distances(points: DataFrame, centers: Centers) -> DataFrame:
-    """``(rec_key, cid, distance)`` for every point and center."""
-    pairs = F.array(*[F.struct(F.lit(cid).alias("cid"), d.alias("distance")) for cid, d in _distances(F.col("features"), centers)])
+    """``(rec_key, cid, distance)`` for every point and center (narrow; k rows per point)."""
+    pairs = F.transform(
+        _centers_literal(centers),
+        lambda c: F.struct(c["cid"].alias("cid"), rms_distance(F.col("features"), c["f"]).alias("distance")),
+    )
     return points.select("rec_key", F.inline(pairs))
 
 
-def assign_nearest(points: DataFrame, centers: Centers, keep: list[str] | None = None) -> DataFrame:
+def assign_nearest(points: DataFrame, centers: Centers, keep: list[str] | None = None,
+                   unroll: bool = False) -> DataFrame:
     """``(rec_key, cid, distance)`` of each point's nearest center (narrow)."""
-    best = nearest(F.col("features"), centers)
+    best = nearest(F.col("features"), centers, unroll)
     return points.select("rec_key", *(keep or []), best["cid"].alias("cid"), best["distance"].alias("distance"))
 
 
@@ -135,6 +147,32 @@ def kmeans_step(points: DataFrame, centers: Centers, tol: float) -> DataFrame:
     )
 
 
+def _rms(a: list[float], b: list[float]) -> float | None:
+    """The same sum order and rounding as ``rms_distance``."""
+    if len(a) != len(b):
+        return None
+    total = 0.0
+    for x, y in zip(a, b):
+        total = total + (x - y) * (x - y)
+    return math.sqrt(total / len(a))
+
+
+def _round(points: DataFrame, centers: Centers, tol: float, unroll: bool) -> list[tuple[int, list[float], bool, int]]:
+    """One round as ``kmeans_step`` computes it, with the k-row move rule on the driver."""
+    dim = len(centers[0][1])
+    means = {
+        int(r["cid"]): (list(r["features"]), int(r["n_points"]))
+        for r in cluster_means(assign_nearest(points, centers, keep=["features"], unroll=unroll), dim).collect()
+    }
+    out = []
+    for cid, old in centers:
+        new, n = means.get(cid, (None, 0))
+        shift = _rms(new, old) if new is not None else None
+        moved = shift is not None and shift > tol
+        out.append((cid, new if moved else old, moved, n))
+    return out
+
+
 @dataclass
 class KMeansRun:
     centers: Centers
@@ -173,7 +211,7 @@ def _load_state(spark: SparkSession, state_dir: str):
 
 
 def kmeans(points: DataFrame, centers: Centers, tol: float = 0.1, max_rounds: int = 100,
-           state_dir: str | None = None, round_budget: int | None = None) -> KMeansRun:
+           state_dir: str | None = None, round_budget: int | None = None, unroll: bool = False) -> KMeansRun:
     """Cluster ``(rec_key, features)`` points from ``centers``.
 
     Stops after the first round in which no center moves, or after
@@ -209,22 +247,22 @@ def kmeans(points: DataFrame, centers: Centers, tol: float = 0.1, max_rounds: in
     try:
         ran = 0
         while not converged and round_no < max_rounds and (round_budget is None or ran < round_budget):
-            rows = kmeans_step(cached, current, tol).collect()
+            rows = _round(cached, current, tol, unroll)
             round_no += 1
             ran += 1
-            current = sorted((int(r["cid"]), list(r["features"])) for r in rows)
-            counts = {int(r["cid"]): int(r["n_points"]) for r in rows}
-            n_moved = sum(1 for r in rows if r["moved"])
+            current = [(cid, vec) for cid, vec, _, _ in rows]
+            counts = {cid: n for cid, _, _, n in rows}
+            n_moved = sum(1 for _, _, moved, _ in rows if moved)
             history.append((round_no, n_moved))
             if state_dir:
-                state = [(round_no, int(r["cid"]), list(r["features"]), bool(r["moved"]), int(r["n_points"])) for r in rows]
+                state = [(round_no, cid, vec, moved, n) for cid, vec, moved, n in rows]
                 spark.createDataFrame(state, _STATE_SCHEMA).coalesce(1).write.mode("overwrite").parquet(
                     _round_path(state_dir, round_no)
                 )
             converged = n_moved == 0
         if not converged and round_no > 0:
             # The last round moved centers, so its counts belong to the old ones.
-            final = assign_nearest(cached, current).groupBy("cid").count().collect()
+            final = assign_nearest(cached, current, unroll=unroll).groupBy("cid").count().collect()
             counts = {int(r["cid"]): int(r["count"]) for r in final if r["cid"] is not None}
     finally:
         cached.unpersist()

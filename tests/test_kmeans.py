@@ -51,9 +51,10 @@ def test_unrolled_and_array_assignment_agree(spark):
     data = [(i, [float(x) for x in rng.normal(size=10)]) for i in range(300)]
     df = spark.createDataFrame(data, "rec_key long, features array<double>")
     centers = [(c, [float(x) for x in rng.normal(size=10)]) for c in range(km.UNROLL_CENTERS + 6)]
-    wide = sorted(tuple(r) for r in km.assign_nearest(df, centers).collect())
+    wide = sorted(tuple(r) for r in km.assign_nearest(df, centers, unroll=True).collect())
     few = centers[:5]
-    narrow = sorted(tuple(r) for r in km.assign_nearest(df, few).collect())
+    narrow = sorted(tuple(r) for r in km.assign_nearest(df, few, unroll=True).collect())
+    assert narrow == sorted(tuple(r) for r in km.assign_nearest(df, few).collect())
     P = np.array([d[1] for d in data])
     for cs, got in ((centers, wide), (few, narrow)):
         C = np.array([c[1] for c in cs])
