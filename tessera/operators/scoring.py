@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -52,20 +53,26 @@ def exact_top_k(scored: DataFrame, k: int, tie_cols: list[str], id_col: str = "s
     """
     if k < 1:
         raise ValueError("k must be at least 1")
+    spark = scored.sparkSession
     lower = F.col("log_score") - F.col("n_tokens")
     upper = F.col("log_score") + F.col("n_tokens")
-    kth = scored.select(lower.alias("_lb")).orderBy(F.desc("_lb")).limit(k).agg(F.min("_lb")).first()[0]
-    if kth is None:
-        candidates = scored.limit(0)
-    else:
-        candidates = scored.where(upper >= F.lit(kth))
-    best = (
-        candidates.withColumn("probability", exact_product_col(F.col("factors")))
-        .orderBy(F.desc("probability"), *tie_cols)
-        .limit(k)
-    )
-    rank = F.row_number().over(Window.orderBy(F.desc("probability"), *tie_cols)).cast("int")
-    return best.withColumn("rank", rank)
+    # Two passes read the scores (cutoff, then candidates); keep them once.
+    kept = scored.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        kth = kept.select(lower.alias("_lb")).orderBy(F.desc("_lb")).limit(k).agg(F.min("_lb")).first()[0]
+        candidates = kept.limit(0) if kth is None else kept.where(upper >= F.lit(kth))
+        best = (
+            candidates.withColumn("probability", exact_product_col(F.col("factors")))
+            .drop("factors")
+            .orderBy(F.desc("probability"), *tie_cols)
+            .limit(k)
+        )
+        rank = F.row_number().over(Window.orderBy(F.desc("probability"), *tie_cols)).cast("int")
+        ranked = best.withColumn("rank", rank)
+        # The result is at most k rows; materialize it before releasing the scores.
+        return spark.createDataFrame(ranked.collect(), ranked.schema)
+    finally:
+        kept.unpersist()
 
 
 def top_k_by_log_score(scores: DataFrame, k: int, id_col: str = "sid") -> DataFrame:
