@@ -13,8 +13,12 @@ def word_position_counts(tokens: DataFrame, id_col: str = "sid") -> DataFrame:
 
     A sentence has one word per position, so counting occurrences counts
     sentences. The count is a partial aggregate: a hot word is summed map-side.
+    The null filter (words and positions are never null) matches the one a
+    join on (word, pos) infers, so the same counts exchange serves both the
+    model join and the per-position totals.
     """
-    return tokens.groupBy("word", "pos").agg(F.count(F.lit(1)).alias("n_word"))
+    present = tokens.where(F.col("word").isNotNull() & F.col("pos").isNotNull())
+    return present.groupBy("word", "pos").agg(F.count(F.lit(1)).alias("n_word"))
 
 
 def position_counts_from(counts: DataFrame) -> DataFrame:
