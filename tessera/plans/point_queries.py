@@ -355,3 +355,114 @@ UPSERT_POINT_CELLS_SQL = (
    X2 IS NOT NULL AND X3 IS NOT NULL AND X4 IS NOT NULL AND X7 IS NOT NULL AND X8 IS NOT NULL) AS complete
 FROM merged"""
 )
+
+
+def _kmeans_rounds_cte(points: str, tol: float, rounds: int, centers: str = "centers") -> str:
+    """CTEs ``c1`` … ``c<rounds>``: the centers after each round, with ``moved``
+    and ``n_points``; ``c0`` is the start. Rounds after convergence change
+    nothing, so unrolling a fixed number gives the same final centers."""
+    sq = _sum_of_squares
+    ctes = [f"c0 AS (SELECT cid, features, false AS moved, CAST(0 AS BIGINT) AS n_points FROM {centers})"]
+    for r in range(1, rounds + 1):
+        ctes.append(f"""n{r} AS (
+  SELECT rec_key, cid FROM (
+    SELECT p.rec_key, c.cid,
+           row_number() OVER (PARTITION BY p.rec_key ORDER BY sqrt(({sq('p.features', 'c.features')}) / 10.0), c.cid) AS rn
+    FROM {points} p, c{r - 1} c
+  ) WHERE rn = 1
+)""")
+        ctes.append(f"""m{r} AS (
+  SELECT n.cid, [{", ".join(f"avg(p.features[{i}])" for i in range(1, 11))}] AS features, count(*) AS n_points
+  FROM n{r} n JOIN {points} p USING (rec_key) GROUP BY n.cid
+)""")
+        shift = f"sqrt(({sq('m.features', 'c.features')}) / 10.0)"
+        ctes.append(f"""c{r} AS (
+  SELECT c.cid, CASE WHEN {shift} > {tol} THEN m.features ELSE c.features END AS features,
+         coalesce({shift} > {tol}, false) AS moved, CAST(coalesce(m.n_points, 0) AS BIGINT) AS n_points
+  FROM c{r - 1} c LEFT JOIN m{r} m USING (cid)
+)""")
+    history = " UNION ALL ".join(
+        f"SELECT {r} AS round, count(*) FILTER (WHERE moved) AS n_moved FROM c{r}" for r in range(1, rounds + 1)
+    )
+    every = " UNION ALL ".join(f"SELECT {r} AS round, cid, features FROM c{r}" for r in range(1, rounds + 1))
+    ctes.append(f"all_rounds AS ({history})")
+    ctes.append(f"all_centers AS ({every})")
+    ctes.append(f"""run AS (
+  SELECT coalesce(min(round) FILTER (WHERE n_moved = 0), {rounds}) AS rounds,
+         min(round) FILTER (WHERE n_moved = 0) IS NOT NULL AS converged
+  FROM all_rounds
+)""")
+    ctes.append("final_centers AS (SELECT a.cid, a.features FROM all_centers a, run WHERE a.round = run.rounds)")
+    ctes.append(f"""final_assign AS (
+  SELECT rec_key, cid, distance FROM (
+    SELECT p.rec_key, c.cid, sqrt(({sq('p.features', 'c.features')}) / 10.0) AS distance,
+           row_number() OVER (PARTITION BY p.rec_key ORDER BY sqrt(({sq('p.features', 'c.features')}) / 10.0), c.cid) AS rn
+    FROM {points} p, final_centers c
+  ) WHERE rn = 1
+)""")
+    ctes.append("""final_run AS (
+  SELECT f.cid, f.features, CAST(coalesce(a.n, 0) AS BIGINT) AS n_points,
+         CAST(run.rounds AS INTEGER) AS rounds, run.converged
+  FROM final_centers f CROSS JOIN run
+  LEFT JOIN (SELECT cid, count(*) AS n FROM final_assign GROUP BY cid) a USING (cid)
+)""")
+    return ",\n".join(ctes) + "\n"
+
+
+def _kmeans_sql(select: str, tol: float = TOL, rounds: int = 30, points: str = "points", extra: str = "",
+                centers: str = "centers") -> str:
+    return "WITH" + _PARSED_CTE + "," + extra + _kmeans_rounds_cte(points, tol, rounds, centers) + select
+
+
+KMEANS_CONVERGE_SQL = _kmeans_sql("SELECT cid, features, n_points, rounds, converged FROM final_run")
+
+KMEANS_SMALL_TOL_SQL = _kmeans_sql("SELECT cid, features, n_points, rounds, converged FROM final_run", tol=0.001)
+
+KMEANS_CAPPED_ROUNDS_SQL = _kmeans_sql("SELECT cid, features, n_points, rounds, converged FROM final_run", rounds=2)
+
+KMEANS_ROUND_HISTORY_SQL = _kmeans_sql(
+    "SELECT CAST(round AS INTEGER) AS round, CAST(n_moved AS BIGINT) AS n_moved FROM all_rounds, run WHERE round <= run.rounds"
+)
+
+FINAL_CLUSTER_ASSIGNMENTS_SQL = _kmeans_sql("SELECT rec_key, cid, distance FROM final_assign")
+
+CLUSTER_QUALITY_SQL = _kmeans_sql(
+    """SELECT f.cid, CAST(count(a.rec_key) AS BIGINT) AS n_points,
+       coalesce(sum(a.distance * a.distance), 0.0) AS sse, max(a.distance) AS max_distance
+FROM final_centers f LEFT JOIN final_assign a USING (cid) GROUP BY f.cid"""
+)
+
+RESUME_KMEANS_AFTER_STOP_SQL = KMEANS_CONVERGE_SQL
+
+_UPDATED_POINTS = _CELLS_CTE + """,
+updated_points AS (
+  SELECT rec_key, [X1, X5, X6, Y1, Y2, X2, X3, X4, X7, X8] AS features FROM merged
+  WHERE X1 IS NOT NULL AND X5 IS NOT NULL AND X6 IS NOT NULL AND Y1 IS NOT NULL AND Y2 IS NOT NULL AND
+        X2 IS NOT NULL AND X3 IS NOT NULL AND X4 IS NOT NULL AND X7 IS NOT NULL AND X8 IS NOT NULL
+),
+"""
+
+CLUSTER_AFTER_CELL_UPDATES_SQL = _kmeans_sql(
+    "SELECT cid, features, n_points, rounds, converged FROM final_run", points="updated_points", extra=_UPDATED_POINTS
+)
+
+CLASSIFY_UPDATED_POINTS_SQL = _kmeans_sql(
+    """SELECT rec_key, cid, distance FROM (
+  SELECT u.rec_key, c.cid, sqrt((""" + _sum_of_squares("u.features", "c.features") + """) / 10.0) AS distance,
+         row_number() OVER (PARTITION BY u.rec_key ORDER BY sqrt((""" + _sum_of_squares("u.features", "c.features") + """) / 10.0), c.cid) AS rn
+  FROM updated_points u, final_centers c
+  WHERE u.rec_key IN (SELECT rec_key FROM cells WHERE reason IS NULL)
+) WHERE rn = 1""",
+    extra=_UPDATED_POINTS,
+)
+
+CLUSTER_POINT_RECORDS_SQL = _kmeans_sql(
+    """SELECT cid, 'center' || CAST(cid AS VARCHAR) AS center_key, features, n_points, rounds, converged
+FROM final_run""",
+    extra="""seeded AS (
+  SELECT CAST(row_number() OVER (ORDER BY d, rec_key) - 1 AS INTEGER) AS cid, features
+  FROM (SELECT rec_key, features, md5('100:' || CAST(rec_key AS VARCHAR)) AS d FROM points ORDER BY d, rec_key LIMIT 8)
+),
+""",
+    centers="seeded",
+)

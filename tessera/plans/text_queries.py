@@ -332,3 +332,10 @@ MERGE_NEW_LINES_INTO_COUNTS_SQL = (
        CAST(CAST(c.n_word AS FLOAT) / CAST(t.n_sentences AS FLOAT) AS DOUBLE) AS prob
 FROM line_counts c JOIN line_totals t USING (pos)"""
 )
+
+INVERTED_INDEX_SQL = (
+    "WITH" + _SENTENCES_CTE
+    + "SELECT word, list({'sid': sid, 'pos': pos} ORDER BY sid, pos) AS postings FROM tokens GROUP BY word"
+)
+
+EXPLODE_POSTINGS_SQL = TOKENIZE_SENTENCES_SQL
