@@ -50,10 +50,13 @@ def test_corpus_streams_restart(spark, tmp_dir):
     _feed(parts, landing, 4)
     model = corpus.position_word_counts(spark, landing, out, ck, max_files_per_trigger=1)
     lines = read_table(spark, root, "corpus_lines")
-    batch = ranking.distinct_corpus_lines(lines).select("file_path", "line_no", "text")
     from pyspark.sql import functions as F
 
-    tokens = corpus._line_tokens(batch)
+    # A stream counts a line once, with the text of its first delivery.
+    first = lines.groupBy("file_path", "line_no").agg(
+        F.min_by("text", "landed_at").alias("text"), F.min("landed_at").alias("landed_at")
+    )
+    tokens = corpus._line_tokens(first)
     from tessera.operators.model import build_model
 
     expected = build_model(tokens)
@@ -65,7 +68,7 @@ def test_corpus_streams_restart(spark, tmp_dir):
     corpus.dedupe_lines(spark, landing2, dd_out, dd_ck, max_files_per_trigger=1)
     _feed(parts, landing2, 4)
     emitted = corpus.dedupe_lines(spark, landing2, dd_out, dd_ck, max_files_per_trigger=1)
-    want = lines.groupBy("file_path", "line_no").agg(F.max("text").alias("text"), F.min("landed_at").alias("landed_at"))
+    want = first
     assert rows(emitted.collect()) == rows(want.select(*emitted.columns).collect())
 
     nb_out, nb_ck = tmp_dir + "/nb", tmp_dir + "/nbck"
@@ -81,13 +84,19 @@ def test_top_and_index_streams(spark, tmp_dir):
     landing = tmp_dir + "/landing"
     _feed(parts, landing, 3)
     top = corpus.top_sentences(spark, landing, tmp_dir + "/top", tmp_dir + "/topck", 3, max_files_per_trigger=1)
-    batch = ranking.rank_corpus_lines(spark, read_table(spark, root, "corpus_lines"), tmp_dir + "/batch", 3)
+    from pyspark.sql import functions as F
+
+    lines = read_table(spark, root, "corpus_lines")
+    # The batch ranking over each line's first delivery, as the stream sees it.
+    first_text = lines.groupBy("file_path", "line_no").agg(F.min_by("text", "landed_at").alias("text"))
+    first_lines = lines.drop("text").join(first_text, ["file_path", "line_no"])
+    batch = ranking.rank_corpus_lines(spark, first_lines, tmp_dir + "/batch", 3)
     assert [(r["file_path"], r["line_no"], r["probability"]) for r in top.collect()] == [
         (r["file_path"], r["line_no"], r["probability"]) for r in batch.collect()]
     index = corpus.inverted_index(spark, landing, tmp_dir + "/ix", tmp_dir + "/ixck", max_files_per_trigger=2)
     n_postings = sum(len(r["postings"]) for r in index.collect())
-    lines = ranking.distinct_corpus_lines(read_table(spark, root, "corpus_lines"))
-    assert n_postings == corpus._line_tokens(lines).count()
+    firsts = first_lines.groupBy("file_path", "line_no").agg(F.max("text").alias("text"))
+    assert n_postings == corpus._line_tokens(firsts).count()
 
 
 def test_point_streams_restart(spark, tmp_dir):
