@@ -157,20 +157,30 @@ def _rms(a: list[float], b: list[float]) -> float | None:
     return math.sqrt(total / len(a))
 
 
-def _round(points: DataFrame, centers: Centers, tol: float, unroll: bool) -> list[tuple[int, list[float], bool, int]]:
-    """One round as ``kmeans_step`` computes it, with the k-row move rule on the driver."""
+def _round(points: DataFrame, centers: Centers, tol: float, unroll: bool):
+    """One round as ``kmeans_step`` computes it, with the k-row move rule on the driver.
+
+    Returns the per-center rows and the round's cost: the sum of squared
+    distances of the points to the centers they were assigned to.
+    """
     dim = len(centers[0][1])
-    means = {
-        int(r["cid"]): (list(r["features"]), int(r["n_points"]))
-        for r in cluster_means(assign_nearest(points, centers, keep=["features"], unroll=unroll), dim).collect()
-    }
+    assigned = assign_nearest(points, centers, keep=["features"], unroll=unroll)
+    sums = [F.avg(F.get(F.col("features"), i)).alias(f"_m{i}") for i in range(dim)]
+    stats = (
+        assigned.where(F.col("cid").isNotNull())
+        .groupBy("cid")
+        .agg(F.count(F.lit(1)).alias("n_points"), F.sum(F.col("distance") * F.col("distance")).alias("sse"), *sums)
+        .collect()
+    )
+    means = {int(r["cid"]): ([r[f"_m{i}"] for i in range(dim)], int(r["n_points"])) for r in stats}
+    cost = float(sum(r["sse"] for r in stats))
     out = []
     for cid, old in centers:
         new, n = means.get(cid, (None, 0))
         shift = _rms(new, old) if new is not None else None
         moved = shift is not None and shift > tol
         out.append((cid, new if moved else old, moved, n))
-    return out
+    return out, cost
 
 
 @dataclass
@@ -180,6 +190,7 @@ class KMeansRun:
     rounds: int
     converged: bool
     history: list[tuple[int, int]] = field(default_factory=list)
+    costs: list[float] = field(default_factory=list)
 
     def result(self, spark: SparkSession) -> DataFrame:
         rows = [(cid, vec, int(self.n_points.get(cid, 0)), self.rounds, self.converged) for cid, vec in self.centers]
@@ -190,8 +201,13 @@ class KMeansRun:
     def history_frame(self, spark: SparkSession) -> DataFrame:
         return spark.createDataFrame(self.history, "round int, n_moved bigint")
 
+    def cost_frame(self, spark: SparkSession) -> DataFrame:
+        """``(round, n_moved, sse)``; ``sse`` is measured at the round's assignment."""
+        rows = [(r, n, c) for (r, n), c in zip(self.history, self.costs)]
+        return spark.createDataFrame(rows, "round int, n_moved bigint, sse double")
+
 
-_STATE_SCHEMA = "round int, cid int, features array<double>, moved boolean, n_points bigint"
+_STATE_SCHEMA = "round int, cid int, features array<double>, moved boolean, n_points bigint, sse double"
 
 
 def _round_path(state_dir: str, round_no: int) -> str:
@@ -227,6 +243,7 @@ def kmeans(points: DataFrame, centers: Centers, tol: float = 0.1, max_rounds: in
     spark = points.sparkSession
     current = sorted(centers)
     history: list[tuple[int, int]] = []
+    costs: list[float] = []
     counts: dict[int, int] = {}
     round_no = 0
     converged = False
@@ -238,6 +255,7 @@ def kmeans(points: DataFrame, centers: Centers, tol: float = 0.1, max_rounds: in
                 by_round.setdefault(int(r["round"]), []).append(r)
             for rn in sorted(by_round):
                 history.append((rn, sum(1 for r in by_round[rn] if r["moved"])))
+                costs.append(float(by_round[rn][0]["sse"]))
             round_no = max(by_round)
             last = by_round[round_no]
             current = sorted((int(r["cid"]), list(r["features"])) for r in last)
@@ -247,7 +265,8 @@ def kmeans(points: DataFrame, centers: Centers, tol: float = 0.1, max_rounds: in
     try:
         ran = 0
         while not converged and round_no < max_rounds and (round_budget is None or ran < round_budget):
-            rows = _round(cached, current, tol, unroll)
+            rows, cost = _round(cached, current, tol, unroll)
+            costs.append(cost)
             round_no += 1
             ran += 1
             current = [(cid, vec) for cid, vec, _, _ in rows]
@@ -255,7 +274,7 @@ def kmeans(points: DataFrame, centers: Centers, tol: float = 0.1, max_rounds: in
             n_moved = sum(1 for _, _, moved, _ in rows if moved)
             history.append((round_no, n_moved))
             if state_dir:
-                state = [(round_no, cid, vec, moved, n) for cid, vec, moved, n in rows]
+                state = [(round_no, cid, vec, moved, n, cost) for cid, vec, moved, n in rows]
                 spark.createDataFrame(state, _STATE_SCHEMA).coalesce(1).write.mode("overwrite").parquet(
                     _round_path(state_dir, round_no)
                 )
@@ -266,7 +285,7 @@ def kmeans(points: DataFrame, centers: Centers, tol: float = 0.1, max_rounds: in
             counts = {int(r["cid"]): int(r["count"]) for r in final if r["cid"] is not None}
     finally:
         cached.unpersist()
-    return KMeansRun(current, counts, round_no, converged, history)
+    return KMeansRun(current, counts, round_no, converged, history, costs)
 
 
 def init_centers(points: DataFrame, k: int, seed: int = 100) -> DataFrame:

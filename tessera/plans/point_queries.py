@@ -151,6 +151,12 @@ def kmeans_round_history(spark: SparkSession, root: str) -> DataFrame:
     return _run(spark, root).history_frame(spark)
 
 
+def kmeans_cost_by_round(spark: SparkSession, root: str) -> DataFrame:
+    """``(round, n_moved, sse)`` of the clustering run: the total squared RMS
+    distance of the points to their assigned centers in each round."""
+    return _run(spark, root).cost_frame(spark)
+
+
 def final_cluster_assignments(spark: SparkSession, root: str) -> DataFrame:
     run = _run(spark, root)
     return km.assign_nearest(_points(spark, root), run.centers)

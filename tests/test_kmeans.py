@@ -62,11 +62,13 @@ def test_unrolled_and_array_assignment_agree(spark):
         assert [g[1] for g in got] == list(dist.argmin(1))
 
 
-def _numpy_kmeans(P, C, tol, max_rounds):
+def _numpy_kmeans(P, C, tol, max_rounds, costs=None):
     history = []
     for _ in range(max_rounds):
         d = np.sqrt(((P[:, None, :] - C[None, :, :]) ** 2).sum(-1) / P.shape[1])
         a = d.argmin(1)
+        if costs is not None:
+            costs.append(float((d.min(1) ** 2).sum()))
         moved = 0
         newC = C.copy()
         for c in range(len(C)):
@@ -90,8 +92,11 @@ def test_matches_numpy_model_on_table(spark):
     start = km.collect_centers(clustering.seed_centers(read_table(spark, root, "initial_centers")))
     run = km.kmeans(points, start, 0.1, 100)
     P = np.array([r["features"] for r in points.orderBy("rec_key").collect()])
-    C, sizes, history = _numpy_kmeans(P, np.array([v for _, v in start]), 0.1, 100)
+    costs = []
+    C, sizes, history = _numpy_kmeans(P, np.array([v for _, v in start]), 0.1, 100, costs)
     assert [n for _, n in run.history] == history
+    np.testing.assert_allclose(run.costs, costs, rtol=1e-9)
+    assert all(b <= a * (1 + 1e-12) for a, b in zip(run.costs, run.costs[1:]))
     np.testing.assert_allclose(np.array([v for _, v in run.centers]), C, rtol=1e-9, atol=1e-9)
     assert [run.n_points.get(c, 0) for c, _ in run.centers] == list(sizes)
 

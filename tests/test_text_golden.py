@@ -152,3 +152,23 @@ def test_exact_product_brute_force():
         got = exact_product(factors)
         assert Fraction(got) == expected
         assert not got.endswith("0") or got == "0"
+
+
+def test_scoring_job_writes_every_stage(spark, tmp_dir):
+    # Made-up numbered records for the test, with one bad key.
+    recs = [("f", 0, "0\tthe cat sat"), ("f", 1, "1\tthe dog sat"), ("f", 2, "x\tbad"), ("f", 3, "2\ta dog")]
+    records = spark.createDataFrame(recs, "file_path string, line_no long, record string")
+    out = tmp_dir + "/job"
+    scored = {r["sid"]: r for r in ranking.score_sentences(spark, records, out).collect()}
+    assert set(scored) == {0, 1, 2}
+    assert Fraction(scored[0]["probability"]) == Fraction(f32_ratio(2, 3)) * Fraction(f32_ratio(1, 3)) * Fraction(f32_ratio(2, 2))
+
+    def text(name):
+        return sorted(r[0] for r in spark.read.option("lineSep", "\n").text(f"{out}/{name}").collect())
+
+    assert text("totals") == ["0\t3", "1\t3", "2\t2"]
+    assert "dog\t1 1 2 1" in text("index")
+    assert f"{scored[2]['probability']}\ta dog" in text("scored")
+    assert [r["reason"] for r in spark.read.parquet(f"{out}/quarantine").collect()] == ["bad_key"]
+    again = {r["sid"]: r["probability"] for r in ranking.score_sentences(spark, records, out).collect()}
+    assert again == {s: r["probability"] for s, r in scored.items()}
