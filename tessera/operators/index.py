@@ -71,7 +71,15 @@ def posting_counts(tokens: DataFrame, id_col: str = "sid") -> DataFrame:
     )
 
 
+def _asked_words(texts: DataFrame) -> DataFrame:
+    return texts.select(F.explode(words(F.col("text"))).alias("word")).distinct()
+
+
 def lookup_words(summary: DataFrame, texts: DataFrame) -> DataFrame:
     """Index summary rows for the distinct words of ``texts.text``."""
-    asked = texts.select(F.explode(words(F.col("text"))).alias("word"))
-    return summary.join(asked, "word", "left_semi")
+    return summary.join(_asked_words(texts), "word", "left_semi")
+
+
+def tokens_of_words(tokens: DataFrame, texts: DataFrame) -> DataFrame:
+    """The occurrences of the words used in ``texts.text`` (a semi-join on word)."""
+    return tokens.join(_asked_words(texts), "word", "left_semi")

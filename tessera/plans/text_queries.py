@@ -149,10 +149,14 @@ def index_posting_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def lookup_probe_word_postings(spark: SparkSession, root: str) -> DataFrame:
-    """Index summary ``(word, n_postings, first_sid)`` of the words used by probes."""
-    summary = index_ops.posting_counts(sent_ops.tokenize(_sentences(spark, root)))
+    """Index summary ``(word, n_postings, first_sid)`` of the words used by probes.
+
+    The corpus tokens are first cut down to the probes' words, so only their
+    postings are aggregated.
+    """
     probes = read_table(spark, root, "probe_sentences")
-    return index_ops.lookup_words(summary, probes).select("word", "n_postings", "first_sid")
+    tokens = index_ops.tokens_of_words(sent_ops.tokenize(_sentences(spark, root)), probes)
+    return index_ops.posting_counts(tokens).select("word", "n_postings", "first_sid")
 
 
 def score_probes(model: DataFrame, probes: DataFrame) -> DataFrame:
@@ -162,7 +166,10 @@ def score_probes(model: DataFrame, probes: DataFrame) -> DataFrame:
     log score and probability '0'.
     """
     tokens = sent_ops.tokenize(probes.where(F.col("text").isNotNull()), "probe_id")
-    joined = tokens.join(model.select("word", "pos", "prob"), ["word", "pos"], "left")
+    # Cut the model down to the probes' (word, pos) pairs first: a semi-join
+    # whose small side can be broadcast, so the model itself is not shuffled.
+    wanted = model.select("word", "pos", "prob").join(tokens.select("word", "pos").distinct(), ["word", "pos"], "left_semi")
+    joined = tokens.join(wanted, ["word", "pos"], "left")
     per_probe = joined.groupBy("probe_id").agg(
         F.count(F.lit(1)).alias("n_tokens"),
         F.count_if(F.col("prob").isNull()).alias("n_unseen"),
