@@ -159,23 +159,46 @@ def lookup_probe_word_postings(spark: SparkSession, root: str) -> DataFrame:
     return index_ops.posting_counts(tokens).select("word", "n_postings", "first_sid")
 
 
-def score_probes(model: DataFrame, probes: DataFrame) -> DataFrame:
-    """Score new sentences ``(probe_id, text)`` against a word-position model.
+def _probe_factors(model: DataFrame, probes: DataFrame) -> DataFrame:
+    """Per probe: word count, unseen (word, pos) count, log score sum and factors.
 
-    A probe with a (word, pos) the model lacks gets ``n_unseen`` > 0, a null
-    log score and probability '0'.
+    The model is first cut down to the probes' (word, pos) pairs with a
+    semi-join whose small side can be broadcast, so the model is not shuffled.
     """
     tokens = sent_ops.tokenize(probes.where(F.col("text").isNotNull()), "probe_id")
-    # Cut the model down to the probes' (word, pos) pairs first: a semi-join
-    # whose small side can be broadcast, so the model itself is not shuffled.
     wanted = model.select("word", "pos", "prob").join(tokens.select("word", "pos").distinct(), ["word", "pos"], "left_semi")
     joined = tokens.join(wanted, ["word", "pos"], "left")
-    per_probe = joined.groupBy("probe_id").agg(
+    return joined.groupBy("probe_id").agg(
         F.count(F.lit(1)).alias("n_tokens"),
-        F.count_if(F.col("prob").isNull()).alias("n_unseen"),
+        F.count_if(F.col("prob").isNull()).cast("long").alias("n_unseen"),
         F.sum(F.floor(F.log10("prob") * F.lit(1e9) + F.lit(0.5)).cast("long")).alias("_ls"),
         F.collect_list("prob").alias("factors"),
     )
+
+
+def probe_log10(model: DataFrame, probes: DataFrame) -> DataFrame:
+    """``(probe_id, n_tokens, n_unseen, log10_probability)``; null if a pair is unseen."""
+    from tessera.functions.exact import log10_product_col
+
+    per_probe = _probe_factors(model, probes)
+    return per_probe.select(
+        "probe_id", "n_tokens", "n_unseen",
+        F.when(F.col("n_unseen") == 0, log10_product_col(F.col("factors"))).alias("log10_probability"),
+    )
+
+
+def probe_log10_probabilities(spark: SparkSession, root: str) -> DataFrame:
+    """Base-10 log of each probe's exact probability under the numbered corpus's model."""
+    return probe_log10(_corpus(spark, root).model, read_table(spark, root, "probe_sentences"))
+
+
+def score_probes(model: DataFrame, probes: DataFrame) -> DataFrame:
+    """Score new sentences ``(probe_id, text)`` against a word-position model.
+
+    A probe with a (word, pos) the model lacks gets ``n_unseen`` > 0, a null
+    log score and probability '0'.
+    """
+    per_probe = _probe_factors(model, probes)
     seen = F.col("n_unseen") == 0
     return per_probe.select(
         "probe_id",

@@ -11,7 +11,7 @@ from tessera.operators import model as model_ops
 from tessera.operators import points as pts
 from tessera.operators import sentences as sent_ops
 from tessera.plans import ranking
-from tessera.plans.text_queries import score_probes
+from tessera.plans.text_queries import probe_log10, score_probes
 from tessera.sources.tables import SCHEMAS
 
 from .helpers import f32_ratio
@@ -59,6 +59,8 @@ def test_probe_scores_brute_force(spark, texts, probes):
     probs = {(r["word"], r["pos"]): r["prob"] for r in model.collect()}
     probe_df = spark.createDataFrame(list(enumerate(probes)), "probe_id long, text string")
     got = {r["probe_id"]: r for r in score_probes(model, probe_df).collect()}
+    logs = {r["probe_id"]: r["log10_probability"] for r in probe_log10(model, probe_df).collect()}
+    import math
     import re
 
     for pid, text in enumerate(probes):
@@ -76,6 +78,8 @@ def test_probe_scores_brute_force(spark, texts, probes):
             for p, w in enumerate(words):
                 exact *= Fraction(probs[(w, p)])
             assert Fraction(row["probability"]) == exact
+            expected_log = math.log10(exact.numerator) - math.log10(exact.denominator)
+            assert abs(logs[pid] - expected_log) <= 1e-9 * max(1.0, abs(expected_log))
 
 
 @SETTINGS
