@@ -9,19 +9,37 @@ from tessera.functions.text import words
 from tessera.sources.text import split_key_value
 
 
+# Sentence ids per index block: a block's posting list is bounded by the
+# sentences in one id range, however large the corpus grows.
+BLOCK_SPAN = 1 << 20
+
+
+def index_blocks(tokens: DataFrame, id_col: str = "sid", span: int = BLOCK_SPAN) -> DataFrame:
+    """``(word, block, postings)``: a word's sorted ``(sid, pos)`` pairs per range of ``span`` sids.
+
+    This is the stored form of the index. A common word is split over many
+    rows and tasks instead of one row that grows with the corpus.
+    """
+    postings = F.sort_array(F.collect_list(F.struct(F.col(id_col).alias("sid"), F.col("pos"))))
+    block = F.floor(F.col(id_col) / F.lit(span)).cast("long")
+    return tokens.groupBy("word", block.alias("block")).agg(postings.alias("postings"))
+
+
 def inverted_index(tokens: DataFrame, id_col: str = "sid") -> DataFrame:
     """``(word, postings)`` with every ``(sid, pos)`` of the word, sorted.
 
-    The list of a word is one row by definition, so the most common word's
-    row grows with the corpus; ``posting_counts`` answers size questions
-    without building lists.
+    Built from ``index_blocks``, concatenated in block order. The list of a
+    word is one row by definition, so the most common word's row grows with
+    the corpus; jobs store the blocks instead, and ``posting_counts`` answers
+    size questions without building lists.
     """
-    postings = F.sort_array(F.collect_list(F.struct(F.col(id_col).alias("sid"), F.col("pos"))))
-    return tokens.groupBy("word").agg(postings.alias("postings"))
+    blocks = index_blocks(tokens, id_col)
+    ordered = F.sort_array(F.collect_list(F.struct("block", "postings")))
+    return blocks.groupBy("word").agg(F.flatten(F.transform(ordered, lambda b: b["postings"])).alias("postings"))
 
 
 def index_lines(index: DataFrame) -> DataFrame:
-    """Text form: ``word TAB sid pos sid pos ...``, one line per word."""
+    """Text form: ``word TAB sid pos sid pos ...``, one line per row (word or block)."""
     numbers = F.flatten(
         F.transform("postings", lambda p: F.array(p["sid"].cast("string"), p["pos"].cast("string")))
     )
@@ -29,6 +47,7 @@ def index_lines(index: DataFrame) -> DataFrame:
 
 
 def write_index(index: DataFrame, path: str) -> None:
+    """Write index rows (per word or per block) as text lines, replacing ``path``."""
     index_lines(index).write.mode("overwrite").text(path)
 
 

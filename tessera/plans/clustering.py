@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,7 +23,9 @@ def seed_centers(initial: DataFrame) -> DataFrame:
 def centers_table(centers: DataFrame) -> DataFrame:
     """Centers as stored: ``(cid, center_key, Area, Property)``."""
     area, prop = pts.to_families(F.col("features"))
-    key = F.coalesce(F.col("center_key"), F.concat(F.lit("center"), F.col("cid").cast("string"))) if "center_key" in centers.columns else F.concat(F.lit("center"), F.col("cid").cast("string"))
+    key = F.concat(F.lit("center"), F.col("cid").cast("string"))
+    if "center_key" in centers.columns:
+        key = F.coalesce(F.col("center_key"), key)
     return centers.select("cid", key.alias("center_key"), area.alias("Area"), prop.alias("Property"))
 
 
@@ -40,11 +43,15 @@ def load_points_table(spark: SparkSession, records: DataFrame, points_path: str,
     parsed = pts.parse_points(records)
     table = pts.load_points(parsed)
     if min_rows:
+        # Counted before anything is written; kept so the write does not recompute it.
+        table = table.persist(StorageLevel.MEMORY_AND_DISK)
         n = table.count()
         if n < min_rows:
+            table.unpersist()
             raise ValueError(f"k = {min_rows} is above the number of points ({n})")
     files.write_parquet(pts.point_rejects(parsed), quarantine_path)
     files.write_parquet(table, points_path)
+    table.unpersist()
     return spark.read.schema(POINTS_TABLE_SCHEMA).parquet(points_path)
 
 

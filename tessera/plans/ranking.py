@@ -98,7 +98,7 @@ def score_sentences(spark: SparkSession, records: DataFrame, out_dir: str) -> Da
     sentences = files.stage_parquet(spark, sent_ops.parse_sentence_records(records), f"{out}/sentences")
     corpus = score_corpus(sentences)
     files.stage_text(spark, totals_lines(corpus.totals), f"{out}/totals")
-    files.stage_text(spark, index_ops.index_lines(index_ops.inverted_index(corpus.tokens)), f"{out}/index")
+    files.stage_text(spark, index_ops.index_lines(index_ops.index_blocks(corpus.tokens)), f"{out}/index")
     with_prob = corpus.scores.select(
         "sid", "sentence", "n_tokens", "log_score", exact_product_col(F.col("factors")).alias("probability")
     )
@@ -119,7 +119,7 @@ def rank_sentences(spark: SparkSession, records: DataFrame, work: str, k: int =
     sentences = files.stage_parquet(spark, sent_ops.parse_sentence_records(records), f"{out}/sentences")
     corpus = score_corpus(sentences)
     files.stage_text(spark, totals_lines(corpus.totals), f"{out}/totals")
-    files.stage_text(spark, index_ops.index_lines(index_ops.inverted_index(corpus.tokens)), f"{out}/index")
+    files.stage_text(spark, index_ops.index_lines(index_ops.index_blocks(corpus.tokens)), f"{out}/index")
     scores = files.stage_parquet(spark, corpus.scores, f"{out}/scores")
     top = scoring.exact_top_k(scores, k, ["sid"])
     return files.stage_parquet(spark, top.select(*REPORT_COLUMNS), f"{out}/top")

@@ -135,8 +135,8 @@ def inverted_index(spark: SparkSession, root: str) -> DataFrame:
 
 
 def explode_postings(spark: SparkSession, root: str) -> DataFrame:
-    """Word occurrences read back from the written text index."""
-    index = index_ops.inverted_index(sent_ops.tokenize(_sentences(spark, root)))
+    """Word occurrences read back from the written text index (stored in blocks)."""
+    index = index_ops.index_blocks(sent_ops.tokenize(_sentences(spark, root)))
     path = work_dir(spark, "inverted_index_text")
     index_ops.write_index(index, path)
     return index_ops.read_index(spark, path)

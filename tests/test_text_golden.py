@@ -73,6 +73,18 @@ def test_index_postings_and_round_trip(spark, small, tmp_dir):
     assert sorted(back.collect()) == sorted(tokens.select("sid", "pos", "word").collect())
 
 
+def test_blocks_split_a_word_and_read_back(spark, tmp_dir):
+    rows = [(sid, "w x") for sid in (1, 2, 5, 9, 17, 40)]
+    df = spark.createDataFrame(rows, "sid long, text string")
+    tokens = sent_ops.tokenize(df)
+    blocks = index_ops.index_blocks(tokens, span=8)
+    assert blocks.where("word = 'w'").count() == 4
+    index_ops.write_index(blocks, tmp_dir + "/blocks")
+    assert sorted(index_ops.read_index(spark, tmp_dir + "/blocks").collect()) == sorted(tokens.collect())
+    merged = {r["word"]: [(p["sid"], p["pos"]) for p in r["postings"]] for r in index_ops.inverted_index(tokens).collect()}
+    assert merged["w"] == [(s, 0) for s, _ in rows]
+
+
 def test_explode_ignores_unpaired_number(spark):
     lines = spark.createDataFrame([("w\t1 2 3 4 5",)], "value string")
     got = sorted(tuple(r) for r in index_ops.explode_postings(lines).collect())
