@@ -192,8 +192,6 @@ def merge_new_lines(spark: SparkSession, lines: DataFrame, cutoff: str, work: st
     and ``totals-v1``. No stored line is counted again: a line belongs to
     exactly one side of the cutoff by its earliest landing.
     """
-    from tessera.streaming.corpus import merge_counts, model_from_counts
-
     out = work.rstrip("/")
     distinct = distinct_corpus_lines(lines)
     at = F.to_timestamp(F.lit(cutoff))
@@ -203,7 +201,7 @@ def merge_new_lines(spark: SparkSession, lines: DataFrame, cutoff: str, work: st
     new_tokens = sent_ops.tokenize(new, "line")
     stored = files.stage_parquet(spark, model_ops.word_position_counts(old_tokens), f"{out}/counts-v0", reuse=False)
     files.stage_parquet(spark, model_ops.position_sentence_counts(old_tokens), f"{out}/totals-v0", reuse=False)
-    merged = files.stage_parquet(spark, merge_counts(stored, new_tokens), f"{out}/counts-v1", reuse=False)
+    merged = files.stage_parquet(spark, model_ops.merge_counts(stored, new_tokens), f"{out}/counts-v1", reuse=False)
     stored_totals = spark.read.parquet(f"{out}/totals-v0")
     added = model_ops.position_sentence_counts(new_tokens).withColumnRenamed("n_sentences", "_add")
     totals = stored_totals.join(added, "pos", "full").select(

@@ -56,7 +56,7 @@ def test_corpus_streams_restart(spark, tmp_dir):
     first = lines.groupBy("file_path", "line_no").agg(
         F.min_by("text", "landed_at").alias("text"), F.min("landed_at").alias("landed_at")
     )
-    tokens = corpus._line_tokens(first)
+    tokens = corpus.line_tokens(first)
     from tessera.operators.model import build_model
 
     expected = build_model(tokens)
@@ -96,7 +96,7 @@ def test_top_and_index_streams(spark, tmp_dir):
     index = corpus.inverted_index(spark, landing, tmp_dir + "/ix", tmp_dir + "/ixck", max_files_per_trigger=2)
     n_postings = sum(len(r["postings"]) for r in index.collect())
     firsts = first_lines.groupBy("file_path", "line_no").agg(F.max("text").alias("text"))
-    assert n_postings == corpus._line_tokens(firsts).count()
+    assert n_postings == corpus.line_tokens(firsts).count()
 
 
 def test_point_streams_restart(spark, tmp_dir):
