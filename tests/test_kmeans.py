@@ -138,3 +138,14 @@ def test_k_out_of_range_is_refused_before_writing(spark, tmp_dir):
     with pytest.raises(ValueError):
         clustering.cluster_point_records(spark, root + "/point_records.parquet", tmp_dir + "/p", tmp_dir + "/c", 4000)
     assert not os.path.exists(tmp_dir + "/p") and not os.path.exists(tmp_dir + "/c")
+
+
+def test_partitioning_does_not_change_the_run(spark):
+    rng = np.random.default_rng(4)
+    data = [(i, [float(x) for x in rng.normal(loc=(i % 3) * 5, size=10)]) for i in range(240)]
+    df = spark.createDataFrame(data, "rec_key long, features array<double>")
+    start = [(c, [float(c * 5)] * 10) for c in range(3)]
+    a = km.kmeans(df.coalesce(1), start, 0.01, 50)
+    b = km.kmeans(df.repartition(11), start, 0.01, 50)
+    assert a.history == b.history and a.n_points == b.n_points
+    np.testing.assert_allclose(np.array([v for _, v in a.centers]), np.array([v for _, v in b.centers]), rtol=1e-12)

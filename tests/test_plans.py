@@ -30,3 +30,21 @@ def test_model_runs_without_python(spark):
     root = data_root() + "/sf0.001"
     plan = _plan(text_queries.score_tokens(spark, root))
     assert "Python" not in plan and "ArrowEval" not in plan
+
+
+def test_numbering_window_sees_only_partition_counts(spark):
+    from pyspark.sql import functions as F
+
+    from tessera.operators.numbering import number_in_order
+
+    df = spark.range(1000).select(F.col("id").alias("k"), (F.col("id") % 7).alias("g"))
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = number_in_order(df, ["g", "k"], "n", partitions=4)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    lines = plan.splitlines()
+    single = [i for i, line in enumerate(lines) if "Exchange SinglePartition" in line]
+    # One single-task step, and its input is the per-partition row counts.
+    assert len(single) == 1 and "HashAggregate(keys=[_pid" in lines[single[0] + 1]
+    assert "BroadcastHashJoin" in plan
