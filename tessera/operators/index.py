@@ -28,14 +28,12 @@ def index_blocks(tokens: DataFrame, id_col: str = "sid", span: int = BLOCK_SPAN)
 def inverted_index(tokens: DataFrame, id_col: str = "sid") -> DataFrame:
     """``(word, postings)`` with every ``(sid, pos)`` of the word, sorted.
 
-    Built from ``index_blocks``, concatenated in block order. The list of a
-    word is one row by definition, so the most common word's row grows with
-    the corpus; jobs store the blocks instead, and ``posting_counts`` answers
-    size questions without building lists.
+    The list of a word is one row by definition, so the most common word's
+    row grows with the corpus; jobs store ``index_blocks`` instead, and
+    ``posting_counts`` answers size questions without building lists.
     """
-    blocks = index_blocks(tokens, id_col)
-    ordered = F.sort_array(F.collect_list(F.struct("block", "postings")))
-    return blocks.groupBy("word").agg(F.flatten(F.transform(ordered, lambda b: b["postings"])).alias("postings"))
+    postings = F.sort_array(F.collect_list(F.struct(F.col(id_col).alias("sid"), F.col("pos"))))
+    return tokens.groupBy("word").agg(postings.alias("postings"))
 
 
 def index_lines(index: DataFrame) -> DataFrame:
