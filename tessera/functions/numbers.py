@@ -11,6 +11,7 @@ NUMBER_PATTERN = "^[+-]?(([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?|NaN|Infi
 
 
 def is_number(text: Column) -> Column:
+    """True if the whole string is a number in the strict syntax above."""
     return text.rlike(NUMBER_PATTERN)
 
 
@@ -20,4 +21,5 @@ def to_double(text: Column) -> Column:
 
 
 def is_finite(value: Column) -> Column:
+    """True unless the value is NaN or infinite."""
     return ~F.isnan(value) & (F.abs(value) != F.lit(float("inf")))

@@ -71,6 +71,7 @@ def explode_postings(lines: DataFrame) -> DataFrame:
 
 
 def read_index(spark: SparkSession, path: str) -> DataFrame:
+    """Word occurrences ``(sid, pos, word)`` from a written text index folder."""
     return explode_postings(spark.read.option("lineSep", "\n").text(path))
 
 

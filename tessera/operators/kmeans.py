@@ -48,6 +48,7 @@ def collect_centers(centers: DataFrame) -> Centers:
 
 
 def centers_frame(spark: SparkSession, centers: Centers) -> DataFrame:
+    """A small ``(cid, features)`` DataFrame of driver-side centers."""
     return spark.createDataFrame([(c, f) for c, f in centers], CENTERS_SCHEMA)
 
 

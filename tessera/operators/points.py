@@ -40,6 +40,7 @@ def parse_points(records: DataFrame, dim: int = DIMENSIONS) -> DataFrame:
 
 
 def point_rejects(parsed: DataFrame) -> DataFrame:
+    """Records that are not ok: ``(rec_key, seq, source_file, line, reason)``."""
     return parsed.where(F.col("status") != STATUS_OK).select(
         "rec_key", "seq", "source_file", "line", F.col("status").alias("reason")
     )

@@ -37,6 +37,7 @@ def _initial(spark: SparkSession, root: str) -> km.Centers:
 
 
 def parse_point_records(spark: SparkSession, root: str) -> DataFrame:
+    """Every record with its status and, when ok, its ten values."""
     return _parsed(spark, root).select("rec_key", "seq", "status", "features")
 
 
@@ -47,6 +48,7 @@ def point_record_rejects(spark: SparkSession, root: str) -> DataFrame:
 
 
 def point_reject_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Records per status; always the five statuses."""
     return pts.point_status_counts(_parsed(spark, root))
 
 
@@ -59,6 +61,7 @@ def load_points_table(spark: SparkSession, root: str) -> DataFrame:
 
 
 def points_vector_view(spark: SparkSession, root: str) -> DataFrame:
+    """The written points table read back as ten-value vectors."""
     return pts.vector_view(load_points_table(spark, root))
 
 
@@ -74,11 +77,13 @@ def upsert_point_cells(spark: SparkSession, root: str) -> DataFrame:
 
 
 def point_cell_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct invalid cell writes with the reason, written to a quarantine folder."""
     path = work_dir(spark, "cell_quarantine")
     return files.stage_parquet(spark, pts.cell_rejects(read_table(spark, root, "point_cells")), path, reuse=False)
 
 
 def lookup_points_by_key(spark: SparkSession, root: str) -> DataFrame:
+    """Points-table rows for the keys that cell writes name (each once)."""
     return pts.lookup_rows(_table(spark, root), read_table(spark, root, "point_cells"))
 
 
@@ -90,14 +95,17 @@ def seed_centers_table(spark: SparkSession, root: str) -> DataFrame:
 
 
 def init_centers_seeded(spark: SparkSession, root: str) -> DataFrame:
+    """Eight starting centers chosen by the MD5 of ``100:rec_key``."""
     return km.init_centers(_points(spark, root), 8, 100)
 
 
 def center_distances(spark: SparkSession, root: str) -> DataFrame:
+    """RMS distance from every point to every starting center."""
     return km.center_distances(_points(spark, root), _initial(spark, root))
 
 
 def assign_nearest_center(spark: SparkSession, root: str) -> DataFrame:
+    """Each point with its nearest starting center (ties to the lowest cid)."""
     return km.assign_nearest(_points(spark, root), _initial(spark, root))
 
 
@@ -108,6 +116,7 @@ def _means(spark: SparkSession, root: str) -> DataFrame:
 
 
 def cluster_means(spark: SparkSession, root: str) -> DataFrame:
+    """Element-wise mean of the points assigned to each starting center."""
     return _means(spark, root)
 
 
@@ -116,18 +125,22 @@ def _shifts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def center_shifts(spark: SparkSession, root: str) -> DataFrame:
+    """How far each cluster mean lies from its starting center."""
     return _shifts(spark, root)
 
 
 def moved_centers(spark: SparkSession, root: str) -> DataFrame:
+    """Centers whose mean moved strictly more than the threshold."""
     return km.moved_centers(_shifts(spark, root), TOL)
 
 
 def count_moved_centers(spark: SparkSession, root: str) -> DataFrame:
+    """The number of centers that moved in the first round."""
     return km.count_moved(km.moved_centers(_shifts(spark, root), TOL))
 
 
 def kmeans_step(spark: SparkSession, root: str) -> DataFrame:
+    """One round from the starting centers: new center, moved flag, points per center."""
     return km.kmeans_step(_points(spark, root), _initial(spark, root), TOL)
 
 
@@ -136,18 +149,22 @@ def _run(spark: SparkSession, root: str, tol: float = TOL, max_rounds: int = MAX
 
 
 def kmeans_converge(spark: SparkSession, root: str) -> DataFrame:
+    """Cluster from the starting centers until no center moves (at most 100 rounds)."""
     return _run(spark, root).result(spark)
 
 
 def kmeans_small_tol(spark: SparkSession, root: str) -> DataFrame:
+    """As ``kmeans_converge`` with a movement threshold of 0.001."""
     return _run(spark, root, tol=0.001).result(spark)
 
 
 def kmeans_capped_rounds(spark: SparkSession, root: str) -> DataFrame:
+    """As ``kmeans_converge`` but stopping after two rounds, reporting whether it settled."""
     return _run(spark, root, max_rounds=2).result(spark)
 
 
 def kmeans_round_history(spark: SparkSession, root: str) -> DataFrame:
+    """Centers moved in each round of the clustering run."""
     return _run(spark, root).history_frame(spark)
 
 
@@ -158,11 +175,13 @@ def kmeans_cost_by_round(spark: SparkSession, root: str) -> DataFrame:
 
 
 def final_cluster_assignments(spark: SparkSession, root: str) -> DataFrame:
+    """Each point with its nearest final center."""
     run = _run(spark, root)
     return km.assign_nearest(_points(spark, root), run.centers)
 
 
 def cluster_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Per final cluster: size, sum of squared distances and farthest distance."""
     run = _run(spark, root)
     assigned = km.assign_nearest(_points(spark, root), run.centers)
     return km.cluster_quality(assigned, [cid for cid, _ in run.centers])
@@ -182,12 +201,14 @@ def _updated(spark: SparkSession, root: str) -> DataFrame:
 
 
 def cluster_after_cell_updates(spark: SparkSession, root: str) -> DataFrame:
+    """Cluster the complete rows of the table after the cell writes are merged."""
     merged = _updated(spark, root).where("complete")
     points = merged.select("rec_key", pts.to_vector(F.col("Area"), F.col("Property")).alias("features"))
     return km.kmeans(points, _initial(spark, root), TOL, MAX_ROUNDS).result(spark)
 
 
 def classify_updated_points(spark: SparkSession, root: str) -> DataFrame:
+    """Assign the points changed by valid cell writes to the clusters of the loaded points."""
     model = _run(spark, root).centers
     cells = read_table(spark, root, "point_cells")
     touched = pts.classify_cells(cells).where(F.col("reason").isNull()).select("rec_key")

@@ -16,6 +16,7 @@ def _fs_path(spark: SparkSession, path: str):
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """True if ``path`` exists on its file system."""
     fs, hpath = _fs_path(spark, path)
     return bool(fs.exists(hpath))
 
@@ -31,6 +32,7 @@ def write_text_lines(lines: DataFrame, path: str) -> None:
 
 
 def write_parquet(df: DataFrame, path: str) -> None:
+    """Write ``df`` as Parquet, replacing ``path``."""
     df.write.mode("overwrite").parquet(path)
 
 
@@ -60,6 +62,7 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
 
 
 def batch_path(base: str, batch_id: int) -> str:
+    """The folder of micro-batch ``batch_id`` under ``base``."""
     return f"{base.rstrip('/')}/batch-{batch_id:012d}"
 
 

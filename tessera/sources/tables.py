@@ -70,6 +70,7 @@ CENTERS_TABLE_SCHEMA = T.StructType(
 
 
 def table_path(root: str, name: str) -> str:
+    """The Parquet file of table ``name`` under ``root``."""
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
