@@ -16,14 +16,17 @@ def test_top_k_has_no_global_sort(spark):
     root = data_root() + "/sf0.001"
     scores = text_queries._corpus(spark, root).scores.drop("factors")
     plan = _plan(scoring.top_k_by_log_score(scores, 3))
-    assert "TakeOrderedAndProject" in plan or "rangepartitioning" not in plan.lower()
+    assert "TakeOrderedAndProject(limit=3" in plan
+    # The rank window runs above the top-k, over three rows.
+    assert plan.index("Window") < plan.index("TakeOrderedAndProject")
 
 
 def test_scan_reads_only_needed_columns(spark):
     root = data_root() + "/sf0.001"
     df = read_table(spark, root, "corpus_lines").select("file_path").where("line_no > 5")
     plan = _plan(df)
-    assert "ReadSchema: struct<file_path:string,line_no:bigint>" in plan or "PushedFilters: [IsNotNull(line_no), GreaterThan(line_no,5)]" in plan
+    assert "ReadSchema: struct<file_path:string,line_no:bigint>" in plan
+    assert "PushedFilters: [IsNotNull(line_no), GreaterThan(line_no,5)]" in plan
 
 
 def test_model_runs_without_python(spark):
