@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 
 from tessera.operators import kmeans as km
 from tessera.operators import points as pts
+from tessera.operators.numbering import number_in_order
 from tessera.sources import files
+from tessera.sources.sequence import read_sequence_records
+from tessera.sources.text import read_lines
 from tessera.sources.tables import POINTS_TABLE_SCHEMA, SCHEMAS
 
 CENTER_PATTERN = "^center([0-9]+)$"
@@ -55,14 +58,34 @@ def load_points_table(spark: SparkSession, records: DataFrame, points_path: str,
     return spark.read.schema(POINTS_TABLE_SCHEMA).parquet(points_path)
 
 
-def read_records(spark: SparkSession, path: str) -> DataFrame:
-    """Numeric records ``(rec_key, line, source_file, seq)`` with their fixed schema."""
-    return spark.read.schema(SCHEMAS["point_records"]).parquet(path)
+RECORD_FORMATS = ("parquet", "sequence", "text")
+
+
+def read_records(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    """Numeric records ``(rec_key, line, source_file, seq)`` from ``path``.
+
+    ``parquet``: a table with that fixed schema. ``sequence``: SequenceFiles of
+    ``LongWritable`` key and ``Text`` line, ``seq`` in read order. ``text``:
+    plain lines of numbers, keyed and ordered by their dense line number in
+    (file, line) order.
+    """
+    if fmt == "parquet":
+        return spark.read.schema(SCHEMAS["point_records"]).parquet(path)
+    if fmt == "sequence":
+        recs = read_sequence_records(spark, path)
+        return recs.select("rec_key", "line", F.lit(path).alias("source_file"), "seq")
+    if fmt == "text":
+        lines = read_lines(spark, path, line_sep="\n")
+        numbered = number_in_order(lines, ["file_path", "line_no"], "seq")
+        return numbered.select(F.col("seq").alias("rec_key"), F.col("text").alias("line"),
+                               F.col("file_path").alias("source_file"), "seq")
+    raise ValueError(f"records format must be one of {RECORD_FORMATS}")
 
 
 def cluster_point_records(spark: SparkSession, records_path: str, points_path: str, centers_path: str, k: int,
                           seed: int = 100, tol: float = 0.1, max_rounds: int = 100,
-                          quarantine_path: str | None = None, state_dir: str | None = None) -> DataFrame:
+                          quarantine_path: str | None = None, state_dir: str | None = None,
+                          records_format: str = "parquet") -> DataFrame:
     """Whole clustering job; returns ``(cid, center_key, features, n_points, rounds, converged)``.
 
     Arguments are checked before any table is written, ``k`` against the
@@ -71,6 +94,8 @@ def cluster_point_records(spark: SparkSession, records_path: str, points_path: s
     """
     if not isinstance(k, int) or k < 1:
         raise ValueError("k must be an integer of at least 1")
+    if records_format not in RECORD_FORMATS:
+        raise ValueError(f"records format must be one of {RECORD_FORMATS}")
     if k > km.MAX_CENTERS:
         raise ValueError(f"k must be at most {km.MAX_CENTERS}")
     paths = [records_path, points_path, centers_path]
@@ -79,7 +104,8 @@ def cluster_point_records(spark: SparkSession, records_path: str, points_path: s
     if not files.exists(spark, records_path):
         raise FileNotFoundError(records_path)
     quarantine = quarantine_path or points_path.rstrip("/") + ".rejects"
-    table = load_points_table(spark, read_records(spark, records_path), points_path, quarantine, min_rows=k)
+    records = read_records(spark, records_path, records_format)
+    table = load_points_table(spark, records, points_path, quarantine, min_rows=k)
     points = pts.vector_view(table)
     start = km.collect_centers(km.init_centers(points, k, seed))
     run = km.kmeans(points, start, tol, max_rounds, state_dir=state_dir)

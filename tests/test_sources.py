@@ -36,3 +36,37 @@ def test_stage_reuses_only_finished_output(spark, tmp_dir):
     assert files.is_committed(spark, path) and first.count() == 5
     again = files.stage_parquet(spark, spark.range(2).withColumn("x", F.col("id")), path)
     assert again.count() == 5
+
+
+def test_clustering_job_reads_sequence_files(spark, tmp_dir):
+    from tessera.plans import clustering
+    from tessera.sources.tables import read_table
+
+    from .conftest import data_root
+
+    root = data_root() + "/sf0.001"
+    table = read_table(spark, root, "point_records").orderBy("seq").collect()
+    # Keys above 2^31 are written as LongWritable, as the loader expects.
+    spark.sparkContext.parallelize([(r["rec_key"], r["line"]) for r in table], 1).saveAsSequenceFile(tmp_dir + "/seq")
+    from_table = clustering.cluster_point_records(
+        spark, root + "/point_records.parquet", tmp_dir + "/p1", tmp_dir + "/c1", 4)
+    from_seq = clustering.cluster_point_records(
+        spark, tmp_dir + "/seq", tmp_dir + "/p2", tmp_dir + "/c2", 4, records_format="sequence")
+    a = sorted(from_table.collect())
+    b = sorted(from_seq.collect())
+    # Means are sums in partition order, so only the last bits may differ.
+    assert [(r["cid"], r["n_points"], r["rounds"], r["converged"]) for r in a] == [
+        (r["cid"], r["n_points"], r["rounds"], r["converged"]) for r in b]
+    import numpy as np
+
+    np.testing.assert_allclose([r["features"] for r in a], [r["features"] for r in b], rtol=1e-12)
+    assert spark.read.parquet(tmp_dir + "/c2").count() == 4
+
+
+def test_text_records_are_keyed_by_line(spark, tmp_dir):
+    from tessera.plans import clustering
+
+    with open(tmp_dir + "/a.txt", "w") as f:
+        f.write("1 2 3 4 5 6 7 8 9 10\n\nx\n")
+    recs = clustering.read_records(spark, tmp_dir + "/a.txt", "text").orderBy("seq").collect()
+    assert [(r["rec_key"], r["line"]) for r in recs] == [(0, "1 2 3 4 5 6 7 8 9 10"), (1, ""), (2, "x")]
