@@ -55,8 +55,12 @@ def tokenize_sentences(spark: SparkSession, root: str) -> DataFrame:
 
 
 def rebuild_sentences(spark: SparkSession, root: str) -> DataFrame:
-    """``(sid, sentence, n_tokens)``: words in position order joined by one space."""
-    return sent_ops.rebuild_sentences(sent_ops.tokenize(_sentences(spark, root)))
+    """``(sid, sentence, n_tokens)``: words in position order joined by one space.
+
+    Computed per sentence from its own words, which equals regrouping the
+    token rows (``operators.sentences.rebuild_sentences``) without a shuffle.
+    """
+    return sent_ops.sentence_text(_sentences(spark, root))
 
 
 def position_sentence_counts(spark: SparkSession, root: str) -> DataFrame:
