@@ -51,3 +51,9 @@ def test_numbering_window_sees_only_partition_counts(spark):
     # One single-task step, and its input is the per-partition row counts.
     assert len(single) == 1 and "HashAggregate(keys=[_pid" in lines[single[0] + 1]
     assert "BroadcastHashJoin" in plan
+
+
+def test_log_scores_carry_no_factor_lists(spark):
+    root = data_root() + "/sf0.001"
+    plan = _plan(text_queries.sentence_log_scores(spark, root))
+    assert "collect_list" not in plan and "Python" not in plan
