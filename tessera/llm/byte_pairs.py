@@ -1,9 +1,9 @@
 """Byte-level BPE encoding and decoding as DuckDB queries inside each partition.
 
-Encoding: the words a worker has not met yet become (word, position, token)
-rows. A recursive query joins neighbours with the merge table and contracts
-each word's leftmost pair of the lowest rank until no pair is left. Decoding
-joins tokens with the vocabulary and concatenates their bytes in order.
+Encoding: the words a worker has not met yet start as their bytes. A recursive
+query joins the tokens at each position and the next with the merge table and
+contracts each word's leftmost pair of the lowest rank until no pair is left.
+Decoding joins tokens with the vocabulary and concatenates their bytes in order.
 """
 
 from __future__ import annotations
@@ -19,31 +19,26 @@ from pyspark.sql import functions as F
 from tessera.llm.pieces import MAX_CACHED_CHARS, SPLIT_PATTERN, by_size, cut
 
 #: Pieces a worker remembers before it starts anew.
-CACHE_ENTRIES = 400_000
+CACHE_ENTRIES = 1_000_000
 #: Longer words would take a round for every byte; the tokenizer library encodes them.
-MAX_QUERY_BYTES = 256
-_WORDS_AT_ONCE = 20_000
-_CHARS_AT_ONCE = 2_000_000
+MAX_QUERY_BYTES = 64
+_WORDS_AT_ONCE = 50_000
+_CHARS_AT_ONCE = 16_000_000
 _TOKENS_AT_ONCE = 1_000_000
 
-#: A pair's key: its merged id (lower is merged first), then its position.
-_CONTRACT = """
-WITH RECURSIVE step(word, pos, id, made, best) AS (
-  SELECT word, pos, id, made, min(made * 65536 + pos) OVER (PARTITION BY word)
-  FROM (SELECT t.word, t.pos, t.id, m.made
-        FROM (SELECT *, lead(id) OVER (PARTITION BY word ORDER BY pos) AS next FROM tokens) t
-        LEFT JOIN merges m ON m.pair = t.id * 4294967296 + t.next)
+# The best pair of a word is the one with the lowest merged id, then the leftmost: merged id * 128 + place.
+_BEST = """(SELECT min(m.made * 128 + p.place)
+   FROM (SELECT unnest(ids) AS a, unnest(ids[2:]) AS b, generate_subscripts(ids, 1) AS place) p
+   JOIN merges m ON m.pair = p.a * 4294967296 + p.b)"""
+_CONTRACT = f"""
+WITH RECURSIVE step(word, ids, best) AS (
+  SELECT word, ids, {_BEST} FROM words
   UNION ALL
-  SELECT word, pos, id, made, min(made * 65536 + pos) OVER (PARTITION BY word)
-  FROM (SELECT t.word, t.pos, t.id, m.made
-        FROM (SELECT word, pos, id, lead(id) OVER (PARTITION BY word ORDER BY pos) AS next
-              FROM (SELECT word, pos, if(made * 65536 + pos = best, made, id) AS id,
-                           lag(made * 65536 + pos = best, 1, false) OVER (PARTITION BY word ORDER BY pos) AS taken
-                    FROM step WHERE best IS NOT NULL)
-              WHERE taken IS NOT TRUE) t
-        LEFT JOIN merges m ON m.pair = t.id * 4294967296 + t.next)
+  SELECT word, ids, {_BEST}
+  FROM (SELECT word, ids[:(best & 127) - 1] || [best >> 7] || ids[(best & 127) + 2:] AS ids
+        FROM step WHERE best IS NOT NULL)
 )
-SELECT word, id FROM step WHERE best IS NULL ORDER BY word, pos
+SELECT ids FROM step WHERE best IS NULL ORDER BY word
 """
 
 #: A byte travels as the character of its number: strings can be concatenated in order, blobs cannot.
@@ -87,15 +82,13 @@ class _Encoder:
 
     def contract(self, words: list[bytes]) -> list[bytes]:
         """Token ids of each word, as the bytes of an int32 array."""
-        sizes = np.array([len(w) for w in words])
-        word = np.repeat(np.arange(len(words)), sizes)
-        pos = np.arange(len(word)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+        ends = np.cumsum([0, *map(len, words)]).astype(np.int32)
         ids = self.byte_ids[np.frombuffer(b"".join(words), dtype=np.uint8)]
-        self.sql.register("tokens", pa.table({"word": word, "pos": pos, "id": ids}))
-        out = self.sql.sql(_CONTRACT).to_arrow_table()
-        ends = np.searchsorted(out["word"].to_numpy(), np.arange(len(words)), side="right") * 4
-        flat = out["id"].to_numpy().astype(np.int32).tobytes()
-        return [flat[a:b] for a, b in zip([0, *ends[:-1]], ends, strict=True)]
+        self.sql.register("words", pa.table({"word": np.arange(len(words)), "ids": pa.ListArray.from_arrays(ends, ids)}))
+        out = self.sql.sql(_CONTRACT).to_arrow_table()["ids"].combine_chunks()
+        flat = out.flatten().to_numpy().astype(np.int32).tobytes()
+        ends = np.cumsum([0, *out.value_lengths().to_pylist()]) * 4
+        return [flat[a:b] for a, b in zip(ends[:-1], ends[1:], strict=True)]
 
     def encode_pieces(self, pieces: list[str]) -> list[bytes]:
         """Ids of pieces that each start and end where a pre-token does."""
@@ -113,23 +106,27 @@ class _Encoder:
             ids.update(zip(some, self.contract([short[w] for w in some]), strict=True))
         return [b"".join([ids[w] for w in ws]) for ws in words]
 
-    def encode(self, texts: list[str]) -> list[bytes]:
+    def encode(self, texts: list[str]) -> Iterator[bytes]:
+        """Token ids of each text, as the bytes of an int32 array.
+
+        All pieces that are not known yet are encoded together: each query has a fixed cost.
+        """
         if len(self.known) > CACHE_ENTRIES:
             self.known = {}
-        known = self.known
-        cuts = [cut(text) for text in texts]
-        missing = list({p for _, *others in cuts for p in others if p not in known})
-        firsts = [first for first, *_ in cuts]
-        ids = self.encode_pieces(firsts + [" " + p for p in missing])
-        known.update(zip(missing, ids[len(firsts) :], strict=True))
-        out = [
-            first + b"".join(map(known.__getitem__, pieces[1:]))
-            for first, pieces in zip(ids, cuts, strict=False)
-        ]
-        for p in missing:
-            if len(p) > MAX_CACHED_CHARS:
-                del known[p]
-        return out
+        missing: set[str] = set()
+        firsts = []
+        for text in texts:
+            first, *others = cut(text)
+            firsts.append(first)
+            missing.update(others)
+        missing.difference_update(self.known)
+        pieces = list(missing)
+        ids = self.encode_pieces([" " + p for p in pieces] + firsts)
+        self.known.update(zip(pieces, ids, strict=False))
+        for start, text in zip(ids[len(pieces) :], texts, strict=True):
+            yield start + b"".join(map(self.known.__getitem__, cut(text)[1:]))
+        for piece in [p for p in self.known if len(p) > MAX_CACHED_CHARS]:
+            del self.known[piece]
 
 
 def encode(spark: SparkSession, text: Column, ranks: dict[bytes, int]) -> Column:

@@ -50,7 +50,7 @@ def longest_rule(host: Column, path: Column, rules: Sequence[tuple[str, str]]) -
     return F.array_max(F.array(*fits)) if fits else F.lit(None).cast("struct<size:int,rule:string,verdict:string>")
 
 
-def _prior_strength(groups: DataFrame) -> float:
+def prior_strength(groups: DataFrame) -> float:
     """How many labels a level's prior is worth, by the method of moments.
 
     ``groups`` has a row ``(n, bad)`` for each group; only seven sums leave it.
@@ -94,7 +94,7 @@ def host_reputation(pages: DataFrame, z: float = 1.64) -> DataFrame:
     mean = (every["bad"] + 1) / (every["n"] + 2) if every["n"] else 0.5
 
     def shrunk(groups: DataFrame, toward: Column) -> tuple[Column, float]:
-        strength = _prior_strength(groups)
+        strength = prior_strength(groups)
         return (F.col("bad") + strength * toward) / (F.col("n") + strength), strength
 
     suffix_share, _ = shrunk(suffixes, F.lit(mean))

@@ -11,6 +11,10 @@ from tessera.llm import byte_pairs
 from tessera.llm.benchmark_overlap import benchmark_overlap
 from tessera.llm.exact_copies import exact_copies
 from tessera.llm.host_reputation import judge_pages
+from tessera.llm.language_model import score_texts
+from tessera.llm.near_copies import near_copies
+from tessera.llm.quality import judge_quality
+from tessera.llm.repeats import remove_repeats
 from tessera.llm.shards import assign_shards
 from tessera.llm.token_counts import token_counts
 from tessera.sources.tables import table_path
@@ -87,3 +91,30 @@ def exact_document_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
 def document_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The shard of every document; shards hold up to 64 MiB of text."""
     return assign_shards(_read(spark, sf_dir, "documents"), SHARD_BYTES)
+
+
+def documents_without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document without the 200-byte strings that stand elsewhere too, as a digest of what is left."""
+    found = remove_repeats(_read(spark, sf_dir, "documents"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def near_copies_of_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The group of near copies that every document belongs to; one document of each stays."""
+    return near_copies(_read(spark, sf_dir, "documents"))
+
+
+def document_labels(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """``(doc_id, bad)``: documents labelled low in quality or toxic are bad."""
+    return _read(spark, sf_dir, "labels").select("doc_id", ((F.col("quality") == 0) | (F.col("toxic") == 1)).alias("bad"))
+
+
+def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Which documents to reject, by their words and the record of their source and its languages."""
+    return judge_quality(_read(spark, sf_dir, "documents"), document_labels(spark, sf_dir))
+
+
+def document_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How likely every document is under a byte model of four fifths of the corpus."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 1
+    return score_texts(_read(spark, sf_dir, "documents"), held_out)
