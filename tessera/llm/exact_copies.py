@@ -15,18 +15,24 @@ from pyspark.sql import functions as F
 
 from tessera.llm.common import Stages, broadcast_if_small
 
-_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STATE = "spark.sql.streaming.stateStore."
+_ON_DISK = {
+    _STATE + "providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # Else every state partition reserves megabytes, however little it holds.
+    _STATE + "rocksdb.allowFAllocate": "false",
+}
 
 
 @contextmanager
 def _state_on_disk(spark: SparkSession):
-    before = spark.conf.get(_PROVIDER, None)
-    spark.conf.set(_PROVIDER, _ROCKSDB)
+    before = {key: spark.conf.get(key, None) for key in _ON_DISK}
+    for key, value in _ON_DISK.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        spark.conf.set(_PROVIDER, before) if before else spark.conf.unset(_PROVIDER)
+        for key, value in before.items():
+            spark.conf.set(key, value) if value else spark.conf.unset(key)
 
 
 def update_groups(arrivals: DataFrame, state_dir: str) -> DataFrame:
