@@ -123,8 +123,10 @@ def _prefix_pairs(nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     first = nodes.join(ranked, "id").select("id", "n", "label", "apart", short.alias("short"), F.posexplode(F.slice("order", F.lit(1), long.cast("int"))))
     first = first.select("id", "n", "label", "apart", "short", "pos", F.col("col.shingle").alias("shingle"))
     larger, smaller = first.alias("x"), first.filter("pos < short").alias("y")
-    ordered = "(x.n > y.n or x.n = y.n and x.id > y.id) and y.n >= x.n * {t} - 1e-9 and x.label <> y.label and (x.apart or y.apart)"
-    met = larger.join(smaller, F.col("x.shingle") == F.col("y.shingle")).filter(ordered.format(t=t))
+    met = larger.join(smaller, F.col("x.shingle") == F.col("y.shingle")).filter("x.label <> y.label and (x.apart or y.apart)")
+    met = met.filter("x.n > y.n or x.n = y.n and x.id > y.id").filter(f"y.n >= x.n * {t} - 1e-9")
+    # From the first shingle they share on, enough must be left to share.
+    met = met.filter(f"least(x.n - x.pos, y.n - y.pos) >= (x.n + y.n) * {t / (1 + t)} - 1e-6")
     return met.select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct()
 
 
