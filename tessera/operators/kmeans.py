@@ -1,8 +1,7 @@
 """Seeded k-means with root-mean-square distance and held-back small moves.
 
-Each round scans the points once: the current centers (k rows of d values,
-checked against ``MAX_CENTERS``) are inlined into the assignment expression,
-so points are neither joined nor shuffled; only per-cluster partial sums are
+Each round scans the points once: the current centers (k rows of d values)
+are one constant of the assignment expression, so points are neither joined nor shuffled; only per-cluster partial sums are
 shuffled, and k rows come back. A center moves only if its cluster mean lies
 more than ``tol`` away (strictly); small moves are held back, empty clusters
 keep their center. Rounds can be saved to a state folder and resumed.
@@ -10,6 +9,7 @@ keep their center. Rounds can be saved to a state folder and resumed.
 
 from __future__ import annotations
 
+import json
 import math
 from dataclasses import dataclass, field
 
@@ -18,20 +18,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tessera.functions.vectors import rms_distance, rms_distance_to
+from tessera.functions.vectors import rms_distance
 from tessera.sources import files
 
-# Centers are held on the driver and inlined into expressions; beyond this
-# many the plan would grow too large, so larger k is refused.
-MAX_CENTERS = 4096
-# With ``unroll``, up to this many centers are written out as one
-# code-generated expression per center; otherwise the centers travel as one
-# array literal evaluated with array functions. The array form keeps the plan
-# small and its compiled code is reused across rounds (inlined coordinates
-# change every round and force a recompile); the unrolled form is cheaper per
-# row on very large point tables.
-UNROLL_CENTERS = 64
-
 CENTERS_SCHEMA = T.StructType(
     [T.StructField("cid", T.IntegerType()), T.StructField("features", T.ArrayType(T.DoubleType()))]
 )
@@ -40,10 +29,8 @@ Centers = list[tuple[int, list[float]]]
 
 
 def collect_centers(centers: DataFrame) -> Centers:
-    """``(cid, features)`` rows of a centers DataFrame, size-checked, by cid."""
-    rows = centers.select("cid", "features").limit(MAX_CENTERS + 1).collect()
-    if len(rows) > MAX_CENTERS:
-        raise ValueError(f"more than {MAX_CENTERS} centers")
+    """``(cid, features)`` rows of a centers DataFrame, by cid."""
+    rows = centers.select("cid", "features").collect()
     return sorted((int(r["cid"]), [float(x) for x in r["features"]]) for r in rows)
 
 
@@ -52,29 +39,19 @@ def centers_frame(spark: SparkSession, centers: Centers) -> DataFrame:
     return spark.createDataFrame([(c, f) for c, f in centers], CENTERS_SCHEMA)
 
 
-def _distances(features: Column, centers: Centers) -> list[tuple[int, Column]]:
-    return [(cid, rms_distance_to(features, vec)) for cid, vec in centers]
-
-
 def _centers_literal(centers: Centers) -> Column:
-    return F.array(
-        *[F.struct(F.lit(cid).alias("cid"), F.array(*[F.lit(float(x)) for x in vec]).alias("f")) for cid, vec in centers]
-    )
+    """All centers as one constant: parsed once when the query is planned, whatever their number."""
+    rows = json.dumps([{"cid": cid, "f": [float(x) for x in vec]} for cid, vec in centers])
+    return F.from_json(F.lit(rows), "array<struct<cid:int,f:array<double>>>")
 
 
-def nearest(features: Column, centers: Centers, unroll: bool = False) -> Column:
+def nearest(features: Column, centers: Centers) -> Column:
     """struct(distance, cid) of the nearest center; ties to the lowest cid.
 
     Null distances (unequal lengths) never win; null if none is comparable.
     """
     if not centers:
         raise ValueError("no centers")
-    if unroll and len(centers) <= UNROLL_CENTERS:
-        options = [
-            F.when(d.isNotNull(), F.struct(d.alias("distance"), F.lit(cid).alias("cid")))
-            for cid, d in _distances(features, centers)
-        ]
-        return options[0] if len(options) == 1 else F.least(*options)
     scored = F.transform(_centers_literal(centers), lambda c: F.struct(rms_distance(features, c["f"]).alias("distance"), c["cid"].alias("cid")))
     return F.array_min(F.filter(scored, lambda s: s["distance"].isNotNull()))
 
@@ -88,11 +65,14 @@ def center_distances(points: DataFrame, centers: Centers) -> DataFrame:
     return points.select("rec_key", F.inline(pairs))
 
 
-def assign_nearest(points: DataFrame, centers: Centers, keep: list[str] | None = None,
-                   unroll: bool = False) -> DataFrame:
-    """``(rec_key, cid, distance)`` of each point's nearest center (narrow)."""
-    best = nearest(F.col("features"), centers, unroll)
-    return points.select("rec_key", *(keep or []), best["cid"].alias("cid"), best["distance"].alias("distance"))
+def assign_nearest(points: DataFrame, centers: Centers, keep: list[str] | None = None) -> DataFrame:
+    """``(rec_key, cid, distance)`` of each point's nearest center (narrow).
+
+    The nearest center leaves a generator, below which filters on it are not
+    pushed: distances are computed once.
+    """
+    best = F.inline(F.array(nearest(F.col("features"), centers))).alias("distance", "cid")
+    return points.select("rec_key", *(keep or []), best).select("rec_key", *(keep or []), "cid", "distance")
 
 
 def cluster_means(assigned: DataFrame, dim: int) -> DataFrame:
@@ -137,7 +117,7 @@ def kmeans_step(points: DataFrame, centers: Centers, tol: float) -> DataFrame:
     shift = rms_distance(F.col("m.features"), F.col("c.features"))
     moved = F.coalesce(shift > F.lit(tol), F.lit(False))
     return (
-        F.broadcast(old.alias("c"))
+        old.alias("c")
         .join(means.alias("m"), "cid", "left")
         .select(
             "cid",
@@ -158,14 +138,14 @@ def _rms(a: list[float], b: list[float]) -> float | None:
     return math.sqrt(total / len(a))
 
 
-def _round(points: DataFrame, centers: Centers, tol: float, unroll: bool):
+def _round(points: DataFrame, centers: Centers, tol: float):
     """One round as ``kmeans_step`` computes it, with the k-row move rule on the driver.
 
     Returns the per-center rows and the round's cost: the sum of squared
     distances of the points to the centers they were assigned to.
     """
     dim = len(centers[0][1])
-    assigned = assign_nearest(points, centers, keep=["features"], unroll=unroll)
+    assigned = assign_nearest(points, centers, keep=["features"])
     sums = [F.avg(F.get(F.col("features"), i)).alias(f"_m{i}") for i in range(dim)]
     stats = (
         assigned.where(F.col("cid").isNotNull())
@@ -227,20 +207,30 @@ def _load_state(spark: SparkSession, state_dir: str):
     return spark.read.schema(_STATE_SCHEMA).parquet(*finished).collect()
 
 
+def _check_state(points: DataFrame, centers: Centers, tol: float, state_dir: str) -> None:
+    """Note which run the state folder belongs to; refuse the state of another."""
+    spark = points.sparkSession
+    rows = points.agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("rec_key", "features")).alias("mark")).first()
+    run = json.dumps([tol, sorted(centers), rows["n"], rows["mark"]])
+    path = f"{state_dir.rstrip('/')}/run"
+    if not files.is_committed(spark, path):
+        files.write_text_lines(spark.createDataFrame([(run,)], "value string").coalesce(1), path)
+    elif spark.read.text(path).first()["value"] != run:
+        raise ValueError(f"{state_dir} holds the rounds of another run: its points, centers or tol differ")
+
+
 def kmeans(points: DataFrame, centers: Centers, tol: float = 0.1, max_rounds: int = 100,
-           state_dir: str | None = None, round_budget: int | None = None, unroll: bool = False) -> KMeansRun:
+           state_dir: str | None = None, round_budget: int | None = None) -> KMeansRun:
     """Cluster ``(rec_key, features)`` points from ``centers``.
 
     Stops after the first round in which no center moves, or after
     ``max_rounds``. With ``state_dir`` every finished round is saved (a
     round's write commits or leaves nothing usable) and a later call resumes
-    after the last saved round. ``round_budget`` caps the rounds run by this
+    after the last saved round; other points, centers or ``tol`` are an error. ``round_budget`` caps the rounds run by this
     call, so a long run can be split over several calls.
     """
     if not centers:
         raise ValueError("k must be at least 1")
-    if len(centers) > MAX_CENTERS:
-        raise ValueError(f"more than {MAX_CENTERS} centers")
     spark = points.sparkSession
     current = sorted(centers)
     history: list[tuple[int, int]] = []
@@ -249,6 +239,7 @@ def kmeans(points: DataFrame, centers: Centers, tol: float = 0.1, max_rounds: in
     round_no = 0
     converged = False
     if state_dir:
+        _check_state(points, current, tol, state_dir)
         saved = _load_state(spark, state_dir)
         if saved:
             by_round: dict[int, list] = {}
@@ -266,7 +257,7 @@ def kmeans(points: DataFrame, centers: Centers, tol: float = 0.1, max_rounds: in
     try:
         ran = 0
         while not converged and round_no < max_rounds and (round_budget is None or ran < round_budget):
-            rows, cost = _round(cached, current, tol, unroll)
+            rows, cost = _round(cached, current, tol)
             costs.append(cost)
             round_no += 1
             ran += 1
@@ -282,7 +273,7 @@ def kmeans(points: DataFrame, centers: Centers, tol: float = 0.1, max_rounds: in
             converged = n_moved == 0
         if not converged and round_no > 0:
             # The last round moved centers, so its counts belong to the old ones.
-            final = assign_nearest(cached, current, unroll=unroll).groupBy("cid").count().collect()
+            final = assign_nearest(cached, current).groupBy("cid").count().collect()
             counts = {int(r["cid"]): int(r["count"]) for r in final if r["cid"] is not None}
     finally:
         cached.unpersist()

@@ -96,8 +96,6 @@ def cluster_point_records(spark: SparkSession, records_path: str, points_path: s
         raise ValueError("k must be an integer of at least 1")
     if records_format not in RECORD_FORMATS:
         raise ValueError(f"records format must be one of {RECORD_FORMATS}")
-    if k > km.MAX_CENTERS:
-        raise ValueError(f"k must be at most {km.MAX_CENTERS}")
     paths = [records_path, points_path, centers_path]
     if any(not p for p in paths) or len({p.rstrip('/') for p in paths}) != 3:
         raise ValueError("records, points and centers paths must be given and distinct")

@@ -58,8 +58,8 @@ def totals_lines(totals: DataFrame) -> DataFrame:
 
 
 def scored_lines(scored: DataFrame) -> DataFrame:
-    """Scored corpus as ``probability TAB sentence`` text lines, in id order."""
-    return scored.orderBy("sid").select(F.concat(F.col("probability"), F.lit("\t"), F.col("sentence")).alias("value"))
+    """Scored corpus as ``probability TAB sentence`` text lines."""
+    return scored.select(F.concat(F.col("probability"), F.lit("\t"), F.col("sentence")).alias("value"))
 
 
 def report_lines(top: DataFrame) -> DataFrame:
@@ -94,16 +94,17 @@ def score_sentences(spark: SparkSession, records: DataFrame, out_dir: str) -> Da
     sentence). Returns ``(sid, sentence, n_tokens, log_score, probability)``.
     """
     out = out_dir.rstrip("/")
-    files.stage_parquet(spark, sent_ops.quarantine_sentence_records(records), f"{out}/quarantine")
-    sentences = files.stage_parquet(spark, sent_ops.parse_sentence_records(records), f"{out}/sentences")
+    mark = files.input_mark(spark, records)
+    files.stage_parquet(spark, sent_ops.quarantine_sentence_records(records), f"{out}/quarantine", mark=mark)
+    sentences = files.stage_parquet(spark, sent_ops.parse_sentence_records(records), f"{out}/sentences", mark=mark)
     corpus = score_corpus(sentences)
-    files.stage_text(spark, totals_lines(corpus.totals), f"{out}/totals")
-    files.stage_text(spark, index_ops.index_lines(index_ops.index_blocks(corpus.tokens)), f"{out}/index")
+    files.stage_text(spark, totals_lines(corpus.totals), f"{out}/totals", mark=mark)
+    files.stage_text(spark, index_ops.index_lines(index_ops.index_blocks(corpus.tokens)), f"{out}/index", mark=mark)
     with_prob = corpus.scores.select(
         "sid", "sentence", "n_tokens", "log_score", exact_product_col(F.col("factors")).alias("probability")
     )
-    stored = files.stage_parquet(spark, with_prob, f"{out}/scored_table")
-    files.stage_text(spark, scored_lines(stored), f"{out}/scored")
+    stored = files.stage_parquet(spark, with_prob, f"{out}/scored_table", mark=mark)
+    files.stage_text(spark, scored_lines(stored), f"{out}/scored", mark=mark)
     return stored.select("sid", "sentence", "n_tokens", "log_score", "probability")
 
 
@@ -112,17 +113,18 @@ def rank_sentences(spark: SparkSession, records: DataFrame, work: str, k: int =
 
     Stages under ``work``: ``quarantine/``, ``sentences/``, ``totals/``,
     ``index/``, ``scores/`` and ``top/``; each is reused on a rerun only if
-    its write finished.
+    its write finished for the same input files and ``k``.
     """
     out = work.rstrip("/")
-    files.stage_parquet(spark, sent_ops.quarantine_sentence_records(records), f"{out}/quarantine")
-    sentences = files.stage_parquet(spark, sent_ops.parse_sentence_records(records), f"{out}/sentences")
+    mark = files.input_mark(spark, records, k)
+    files.stage_parquet(spark, sent_ops.quarantine_sentence_records(records), f"{out}/quarantine", mark=mark)
+    sentences = files.stage_parquet(spark, sent_ops.parse_sentence_records(records), f"{out}/sentences", mark=mark)
     corpus = score_corpus(sentences)
-    files.stage_text(spark, totals_lines(corpus.totals), f"{out}/totals")
-    files.stage_text(spark, index_ops.index_lines(index_ops.index_blocks(corpus.tokens)), f"{out}/index")
-    scores = files.stage_parquet(spark, corpus.scores, f"{out}/scores")
+    files.stage_text(spark, totals_lines(corpus.totals), f"{out}/totals", mark=mark)
+    files.stage_text(spark, index_ops.index_lines(index_ops.index_blocks(corpus.tokens)), f"{out}/index", mark=mark)
+    scores = files.stage_parquet(spark, corpus.scores, f"{out}/scores", mark=mark)
     top = scoring.exact_top_k(scores, k, ["sid"])
-    return files.stage_parquet(spark, top.select(*REPORT_COLUMNS), f"{out}/top")
+    return files.stage_parquet(spark, top.select(*REPORT_COLUMNS), f"{out}/top", mark=mark)
 
 
 def rank_numbered_sentences(spark: SparkSession, input_path: str, report_path: str, k: int = 3,

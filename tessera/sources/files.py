@@ -6,6 +6,9 @@ A folder without it is the leftover of a stopped run and is replaced.
 
 from __future__ import annotations
 
+import hashlib
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -36,21 +39,48 @@ def write_parquet(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
-def stage_parquet(spark: SparkSession, df: DataFrame, path: str, reuse: bool = True) -> DataFrame:
+def input_mark(spark: SparkSession, df: DataFrame, *arguments: object) -> str:
+    """A digest of the files ``df`` reads (path, size, time) and of ``arguments``.
+
+    Stages written for one mark are not reused for another. Rows that come from
+    no file get a new mark each time.
+    """
+    parts = [repr(arguments)]
+    for name in sorted(df.inputFiles()) or [uuid.uuid4().hex]:
+        fs, path = _fs_path(spark, name)
+        status = fs.getFileStatus(path) if fs.exists(path) else None
+        parts.append(f"{name} {status.getLen()} {status.getModificationTime()}" if status else name)
+    return hashlib.sha256("\n".join(parts).encode()).hexdigest()
+
+
+def _finished(spark: SparkSession, path: str, mark: str | None) -> bool:
+    return is_committed(spark, path) and (mark is None or exists(spark, f"{path.rstrip('/')}/_for-{mark}"))
+
+
+def _set_mark(spark: SparkSession, path: str, mark: str | None) -> None:
+    if mark is not None:
+        fs, mark_path = _fs_path(spark, f"{path.rstrip('/')}/_for-{mark}")
+        fs.create(mark_path).close()
+
+
+def stage_parquet(spark: SparkSession, df: DataFrame, path: str, reuse: bool = True, mark: str | None = None) -> DataFrame:
     """Write ``df`` to ``path`` unless a finished copy is there; read it back.
 
     Reading the written folder back cuts the lineage, so later stages and
-    retries start from the stored rows instead of recomputing them.
+    retries start from the stored rows instead of recomputing them. With a
+    ``mark`` only a copy written for the same one counts.
     """
-    if not (reuse and is_committed(spark, path)):
+    if not (reuse and _finished(spark, path, mark)):
         write_parquet(df, path)
+        _set_mark(spark, path, mark)
     return spark.read.schema(df.schema).parquet(path)
 
 
-def stage_text(spark: SparkSession, lines: DataFrame, path: str, reuse: bool = True) -> None:
-    """Write text lines to ``path`` unless a finished copy is there."""
-    if not (reuse and is_committed(spark, path)):
+def stage_text(spark: SparkSession, lines: DataFrame, path: str, reuse: bool = True, mark: str | None = None) -> None:
+    """Write text lines to ``path`` unless a finished copy is there, as ``stage_parquet`` does."""
+    if not (reuse and _finished(spark, path, mark)):
         write_text_lines(lines, path)
+        _set_mark(spark, path, mark)
 
 
 def list_children(spark: SparkSession, path: str) -> list[str]:

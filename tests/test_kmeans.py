@@ -46,20 +46,20 @@ def test_rms_distance(spark):
     assert rows[(1, 0)] is None
 
 
-def test_unrolled_and_array_assignment_agree(spark):
+def test_thousands_of_centers(spark):
     rng = np.random.default_rng(1)
-    data = [(i, [float(x) for x in rng.normal(size=10)]) for i in range(300)]
-    df = spark.createDataFrame(data, "rec_key long, features array<double>")
-    centers = [(c, [float(x) for x in rng.normal(size=10)]) for c in range(km.UNROLL_CENTERS + 6)]
-    wide = sorted(tuple(r) for r in km.assign_nearest(df, centers, unroll=True).collect())
-    few = centers[:5]
-    narrow = sorted(tuple(r) for r in km.assign_nearest(df, few, unroll=True).collect())
-    assert narrow == sorted(tuple(r) for r in km.assign_nearest(df, few).collect())
-    P = np.array([d[1] for d in data])
-    for cs, got in ((centers, wide), (few, narrow)):
-        C = np.array([c[1] for c in cs])
-        dist = np.sqrt(((P[:, None, :] - C[None, :, :]) ** 2).sum(-1) / 10)
-        assert [g[1] for g in got] == list(dist.argmin(1))
+    P, C = rng.normal(size=(300, 10)), rng.normal(size=(5000, 10))
+    df = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(P)], "rec_key long, features array<double>")
+    got = {r["rec_key"]: r["cid"] for r in km.assign_nearest(df, [(c, v.tolist()) for c, v in enumerate(C)]).collect()}
+    assert got == {i: int(((C - p) ** 2).sum(axis=1).argmin()) for i, p in enumerate(P)}
+
+
+def test_saved_rounds_of_another_run_are_refused(spark, tmp_dir):
+    points = spark.createDataFrame([(i, [float(i)]) for i in range(6)], "rec_key long, features array<double>")
+    km.kmeans(points, [(0, [0.0]), (1, [5.0])], 0.1, 5, state_dir=tmp_dir + "/state")
+    for others, tol in ((points, 0.2), (points.filter("rec_key > 2"), 0.1)):
+        with pytest.raises(ValueError, match="another run"):
+            km.kmeans(others, [(0, [0.0]), (1, [5.0])], tol, 5, state_dir=tmp_dir + "/state")
 
 
 def _numpy_kmeans(P, C, tol, max_rounds, costs=None):
