@@ -71,7 +71,7 @@ def exact_copies(
     stages = Stages(docs.sparkSession, "exact_copies")
     text = F.coalesce(F.col(text_col), F.lit(""))
     key = F.unhex(F.sha2(text, 256)) if digest is None else digest
-    rows = docs.select(F.col(id_col).alias("id"), text.alias("text")).withColumn("digest", key if digest is None else digest)
+    rows = docs.select(F.col(id_col).alias("id"), text.alias("text"), key.alias("digest"))
     arrived = stages.store(
         docs.select(
             key.alias("digest"), F.col(id_col).alias("id"), F.input_file_name().alias("file"), F.sha2(text, 256).alias("text_sha256")
@@ -89,7 +89,7 @@ def exact_copies(
         mixed = rows.join(clashes, "digest", "left_semi").withColumn("text_sha256", F.sha2("text", 256))
         by_text = mixed.groupBy("text").agg(F.max("id").alias("keep_id"), F.count("*").alias("size"))
         apart = mixed.join(by_text, "text").select("id", "text_sha256", "keep_id", "size", "digest")
-        found = found.join(clashes, "digest", "left_anti").union(apart)
+        found = found.join(clashes, "digest", "left_anti").unionByName(apart)
     return found.select(
         F.col("id").alias(id_col), "text_sha256", "keep_id", F.col("size").alias("group_size"),
         F.col("id").eqNullSafe(F.col("keep_id")).alias("kept"),
