@@ -13,11 +13,3 @@ def rms_distance(a: Column, b: Column) -> Column:
     squares = F.zip_with(a, b, lambda x, y: (x - y) * (x - y))
     total = F.aggregate(squares, F.lit(0.0), lambda acc, v: acc + v)
     return F.when(F.size(a) == F.size(b), F.sqrt(total / F.size(a)))
-
-
-def rms_distance_to(a: Column, center: list[float]) -> Column:
-    """``rms_distance`` to a constant vector, unrolled so that it is code-generated."""
-    d = len(center)
-    terms = [(F.get(a, i) - F.lit(float(c))) * (F.get(a, i) - F.lit(float(c))) for i, c in enumerate(center)]
-    total = reduce(lambda x, y: x + y, terms)
-    return F.when(F.size(a) == F.lit(d), F.sqrt(total / F.lit(float(d))))
