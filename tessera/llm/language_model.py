@@ -1,19 +1,21 @@
-"""Score texts by prediction by partial matching over the bytes of their words.
+"""Score texts by prediction by partial matching, from whole words down to bytes.
 
-A trie of byte contexts is learned from all training words. It predicts each
-byte from the longest context it knows; an escape leads to the next shorter
-one, where bytes the longer context has seen are excluded. Contexts start at
-the word, so a word always costs the same and is worked out once per worker.
+The longest context is a word's own beginning: a word that the training texts
+hold is predicted whole, by how often they hold it. Any other word escapes to a
+trie of byte contexts learned from the training words, each counted once. The
+trie predicts each byte from the longest context it knows; an escape leads to
+the next shorter one, where bytes the longer context has seen are excluded.
 
-Trie nodes rarer than a fixed share of the corpus are left out, and so are
-words of the frequency table that every worker gets: both are bounded however
-large the corpus is. Rarer words are joined with their counts.
+Trie nodes rarer than a fixed share of all nodes are left out, and so are words
+of the frequency table that every worker gets: both are bounded however large
+the corpus is. Rarer words are joined with their counts, which are not.
 """
 
 from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -82,7 +84,6 @@ class Trie:
             self.contexts.append(context)
             left = (total - known + kinds) / (total + kinds)
             self.escapes.append(np.log10(left / np.maximum(1 - excluded, 1e-9)))
-            self.last = n
             self.counts = [*getattr(self, "counts", []), n]
 
     def _count(self, depth: int, grams: np.ndarray, default: np.ndarray) -> np.ndarray:
@@ -114,21 +115,19 @@ class Trie:
 
 
 def _learn_trie(counts: DataFrame) -> Trie:
-    """The trie of ``counts(word, n)``: only grams above a share of all bytes reach the driver."""
+    """The trie of the words of ``counts``: only grams above a share of all their bytes reach the driver."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             words = batch["word"].to_pylist()
             if not words:
                 continue
-            weights = np.repeat(batch["n"].to_numpy(), [len(w) + 1 for w in words])
             for depth, (packed, fits) in enumerate(_grams(words)):
-                keys, inverse = np.unique(packed[fits], return_inverse=True)
-                n = np.bincount(inverse, weights[fits]).astype(np.int64)
+                keys, n = np.unique(packed[fits], return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(np.full(len(keys), depth, np.int32)), pa.array(keys.view(np.int64)), pa.array(n)], ["depth", "gram", "n"])
 
-    size = counts.agg(F.sum(F.col("n") * (F.octet_length("word") + 1))).first()[0] or 0
-    grams = counts.mapInArrow(count, "depth int, gram bigint, n bigint").groupBy("depth", "gram").agg(F.sum("n").alias("n"))
+    size = counts.agg(F.sum(F.octet_length("word") + 1)).first()[0] or 0
+    grams = counts.select("word").mapInArrow(count, "depth int, gram bigint, n bigint").groupBy("depth", "gram").agg(F.sum("n").alias("n"))
     kept = grams.filter(F.col("n") > size / MAX_NODES).toArrow()
     depth, gram, n = (kept[c].to_numpy() for c in ("depth", "gram", "n"))
     return Trie([(gram[depth == d].view(np.uint64), n[depth == d]) for d in range(ORDER + 1)])
@@ -141,8 +140,8 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
     Tokens are the words between ASCII white space, with A-Z in lower case, and
     one end of text. ``base_score`` takes each token by its share of the
     training tokens, with half a count added to all and to one unseen.
-    ``score`` is the byte model's. Null texts are empty. Ids must be unique and
-    not null. Without training texts, ``score`` takes all bytes as equally likely.
+    ``score`` is the model's. Null texts are empty. Ids must be unique and not
+    null. Without training texts, ``score`` takes all bytes as equally likely.
     """
     stages = Stages(docs.sparkSession, "score_texts")
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.coalesce(held_out, F.lit(False)).alias("held_out"))
@@ -158,54 +157,61 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
     counts = docs.filter("not held_out").select("text").mapInArrow(counted, "word binary, n bigint")
     counts = stages.store(counts.groupBy("word").agg(F.sum("n").alias("n")), "counts")
     size = counts.agg(F.sum("n").alias("n"), F.count("*").alias("v")).first()
-    train, scale = size["n"] or 0, np.log10((size["n"] or 0) + 0.5 * (size["v"] + 1))
+    train, distinct = size["n"] or 0, size["v"]
+    # A word seen n times has n shares of the model, an escape to its bytes one for every distinct word.
+    base_total, total = float(np.log10(train + 0.5 * (distinct + 1))), float(np.log10(max(train + distinct, 1)))
+    escape = float(np.log10(max(distinct, 1))) - total
     frequent = counts.filter(F.col("n") > train / MAX_FREQUENT_WORDS).toArrow()
-    known = dict(zip(frequent["word"].to_pylist(), (np.log10(frequent["n"].to_numpy() + 0.5) - scale).tolist(), strict=True))
+    known = dict(zip(frequent["word"].to_pylist(), frequent["n"].to_pylist(), strict=True))
     shared = docs.sparkSession.sparkContext.broadcast((_learn_trie(counts), known))
 
     @F.arrow_udf("struct<n_tokens:bigint,n_frequent:bigint,base:double,score:double>")
-    def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        trie, frequent = shared.value
-        costs: dict[bytes, float] = {}
+    def frequent_words(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        count = shared.value[1].get
         for batch in batches:
-            rows = []
-            if len(costs) > CACHE_ENTRIES:
-                costs = {}
-            new: set[bytes] = {_TEXT_END}
-            for text in batch:
-                new.update(words_of(text.as_py()))
-            missing = [w for w in new if w not in costs]
-            for at in range(0, len(missing), 100_000):
-                some = missing[at : at + 100_000]
-                costs.update(zip(some, trie.score(some).tolist(), strict=True))
+            sizes, times = [], []
             for text in batch:
                 words = [*words_of(text.as_py()), _TEXT_END]
-                base = [x for x in map(frequent.get, words) if x is not None]
-                rows.append((len(words), len(base), sum(base), sum(map(costs.__getitem__, words))))
-            columns = [pa.array(x, kind) for x, kind in zip(zip(*rows, strict=True), (pa.int64(), pa.int64(), pa.float64(), pa.float64()), strict=True)]
+                sizes.append(len(words))
+                times.append(np.fromiter(map(count, words, repeat(0)), np.float64, len(words)))
+            rows = [(np.count_nonzero(n), np.log10(n[n > 0] + 0.5).sum(), np.log10(n[n > 0]).sum()) for n in times]
+            found, base, score = np.array(rows, np.float64).reshape(-1, 3).T
+            columns = [pa.array(sizes, pa.int64()), pa.array(found.astype(np.int64)), pa.array(base - found * base_total), pa.array(score - found * total)]
             yield pa.StructArray.from_arrays(columns, ["n_tokens", "n_frequent", "base", "score"])
 
-    @F.arrow_udf("array<struct<word:binary,times:int>>")
+    @F.arrow_udf("array<struct<word:binary,times:int,spelled:double>>")
     def rare_words(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        frequent = shared.value[1]
+        trie, frequent = shared.value
+        costs: dict[bytes, float] = {}
         for batch in batches:
+            if len(costs) > CACHE_ENTRIES:
+                costs = {}
             ends, words, times = [0], [], []
             for text in batch:
                 n = Counter(w for w in [*words_of(text.as_py()), _TEXT_END] if w not in frequent)
                 words += n.keys()
                 times += n.values()
                 ends.append(len(words))
-            pairs = pa.StructArray.from_arrays([pa.array(words, pa.binary()), pa.array(times, pa.int32())], ["word", "times"])
-            yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pairs)
+            missing = list({w for w in words if w not in costs})
+            for at in range(0, len(missing), 100_000):
+                some = missing[at : at + 100_000]
+                costs.update(zip(some, trie.score(some).tolist(), strict=True))
+            spelled = pa.array(map(costs.__getitem__, words), pa.float64())
+            columns = [pa.array(words, pa.binary()), pa.array(times, pa.int32()), spelled]
+            yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.StructArray.from_arrays(columns, ["word", "times", "spelled"]))
 
     rare = docs.select("id", F.inline(rare_words("text"))).join(counts, "word", "left")
-    share = F.log10(F.coalesce("n", F.lit(0)) + 0.5) - float(scale)
+    seen = F.col("n").isNotNull()
+    base = F.log10(F.coalesce("n", F.lit(0)) + 0.5) - base_total
+    cost = F.when(seen, F.log10("n") - total).otherwise(F.col("spelled") + escape)
     rare = rare.groupBy("id").agg(
-        F.sum(F.when(F.col("n").isNotNull(), F.col("times")).otherwise(0)).alias("n_rare"), F.sum(F.col("times") * share).alias("rare")
+        F.sum(F.when(seen, F.col("times")).otherwise(0)).alias("n_rare"),
+        F.sum(F.col("times") * base).alias("rare_base"), F.sum(F.col("times") * cost).alias("rare_score"),
     )
-    scored = docs.select("id", "held_out", score("text").alias("s")).select("id", "held_out", "s.*")
+    scored = docs.select("id", "held_out", frequent_words("text").alias("s")).select("id", "held_out", "s.*")
     return scored.join(rare, "id", "left").select(
         F.col("id").alias(id_col), "held_out", "n_tokens",
         (F.col("n_frequent") + F.coalesce("n_rare", F.lit(0))).alias("n_known"), F.lit(train).cast("long").alias("train_tokens"),
-        (F.col("base") + F.coalesce("rare", F.lit(0.0))).alias("base_score"), "score",
+        (F.col("base") + F.coalesce("rare_base", F.lit(0.0))).alias("base_score"),
+        (F.col("score") + F.coalesce("rare_score", F.lit(0.0))).alias("score"),
     )
