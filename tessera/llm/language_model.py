@@ -28,7 +28,7 @@ from tessera.llm.common import Stages
 ORDER = 6
 #: Nodes kept of each depth, and words in the frequency table, at most.
 MAX_NODES = 150_000
-MAX_FREQUENT_WORDS = 300_000
+MAX_FREQUENT_WORDS = 1_000_000
 CACHE_ENTRIES = 600_000
 
 _WORD_END = b" "
@@ -82,7 +82,7 @@ class Trie:
             self.keys.append(keys)
             self.seen.append(np.log10(n / (total + kinds)[context_of]))
             self.contexts.append(context)
-            left = (total - known + kinds) / (total + kinds)
+            left = np.maximum(total - known + kinds, 1) / np.maximum(total + kinds, 1)
             self.escapes.append(np.log10(left / np.maximum(1 - excluded, 1e-9)))
             self.counts = [*getattr(self, "counts", []), n]
 
@@ -165,42 +165,42 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
     known = dict(zip(frequent["word"].to_pylist(), frequent["n"].to_pylist(), strict=True))
     shared = docs.sparkSession.sparkContext.broadcast((_learn_trie(counts), known))
 
-    @F.arrow_udf("struct<n_tokens:bigint,n_frequent:bigint,base:double,score:double>")
-    def frequent_words(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        count = shared.value[1].get
-        for batch in batches:
-            sizes, times = [], []
-            for text in batch:
-                words = [*words_of(text.as_py()), _TEXT_END]
-                sizes.append(len(words))
-                times.append(np.fromiter(map(count, words, repeat(0)), np.float64, len(words)))
-            rows = [(np.count_nonzero(n), np.log10(n[n > 0] + 0.5).sum(), np.log10(n[n > 0]).sum()) for n in times]
-            found, base, score = np.array(rows, np.float64).reshape(-1, 3).T
-            columns = [pa.array(sizes, pa.int64()), pa.array(found.astype(np.int64)), pa.array(base - found * base_total), pa.array(score - found * total)]
-            yield pa.StructArray.from_arrays(columns, ["n_tokens", "n_frequent", "base", "score"])
-
-    @F.arrow_udf("array<struct<word:binary,times:int,spelled:double>>")
-    def rare_words(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    @F.arrow_udf(
+        "struct<n_tokens:bigint,n_frequent:bigint,base:double,score:double,rare:array<struct<word:binary,times:int,spelled:double>>>"
+    )
+    def score(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         trie, frequent = shared.value
         costs: dict[bytes, float] = {}
-        for batch in batches:
+        for texts, new in batches:
             if len(costs) > CACHE_ENTRIES:
                 costs = {}
-            ends, words, times = [0], [], []
-            for text in batch:
-                n = Counter(w for w in [*words_of(text.as_py()), _TEXT_END] if w not in frequent)
-                words += n.keys()
-                times += n.values()
-                ends.append(len(words))
-            missing = list({w for w in words if w not in costs})
+            rows, ends, rare, times, unsure = [], [0], [], [], []
+            for text, may_be_unseen in zip(texts, new.to_pylist(), strict=True):
+                words = [*words_of(text.as_py()), _TEXT_END]
+                n = np.fromiter(map(frequent.get, words, repeat(0)), np.float64, len(words))
+                others = Counter(map(words.__getitem__, np.flatnonzero(n == 0).tolist()))
+                n = n[n > 0]
+                rows.append((len(words), len(n), np.log10(n + 0.5).sum() - len(n) * base_total, np.log10(n).sum() - len(n) * total))
+                rare += others.keys()
+                times += others.values()
+                unsure += [may_be_unseen] * len(others)
+                ends.append(len(rare))
+            missing = list({w for w, may_be_unseen in zip(rare, unsure, strict=True) if may_be_unseen and w not in costs})
             for at in range(0, len(missing), 100_000):
                 some = missing[at : at + 100_000]
                 costs.update(zip(some, trie.score(some).tolist(), strict=True))
-            spelled = pa.array(map(costs.__getitem__, words), pa.float64())
-            columns = [pa.array(words, pa.binary()), pa.array(times, pa.int32()), spelled]
-            yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.StructArray.from_arrays(columns, ["word", "times", "spelled"]))
-
-    rare = docs.select("id", F.inline(rare_words("text"))).join(counts, "word", "left")
+            spelled = [costs[w] if may_be_unseen else None for w, may_be_unseen in zip(rare, unsure, strict=True)]
+            words = pa.StructArray.from_arrays(
+                [pa.array(rare, pa.binary()), pa.array(times, pa.int32()), pa.array(spelled, pa.float64())], ["word", "times", "spelled"]
+            )
+            columns = [pa.array(x, kind) for x, kind in zip(zip(*rows, strict=True), (pa.int64(), pa.int64(), pa.float64(), pa.float64()), strict=True)]
+            columns.append(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), words))
+            yield pa.StructArray.from_arrays(columns, ["n_tokens", "n_frequent", "base", "score", "rare"])
+
+    # Only a text that was held out can have a word that no training text has.
+    scored = docs.select("id", "held_out", score("text", "held_out").alias("s")).select("id", "held_out", "s.*")
+    scored = stages.store(scored, "scored")
+    rare = scored.select("id", F.inline("rare")).join(counts, "word", "left")
     seen = F.col("n").isNotNull()
     base = F.log10(F.coalesce("n", F.lit(0)) + 0.5) - base_total
     cost = F.when(seen, F.log10("n") - total).otherwise(F.col("spelled") + escape)
@@ -208,7 +208,6 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
         F.sum(F.when(seen, F.col("times")).otherwise(0)).alias("n_rare"),
         F.sum(F.col("times") * base).alias("rare_base"), F.sum(F.col("times") * cost).alias("rare_score"),
     )
-    scored = docs.select("id", "held_out", frequent_words("text").alias("s")).select("id", "held_out", "s.*")
     return scored.join(rare, "id", "left").select(
         F.col("id").alias(id_col), "held_out", "n_tokens",
         (F.col("n_frequent") + F.coalesce("n_rare", F.lit(0))).alias("n_known"), F.lit(train).cast("long").alias("train_tokens"),
