@@ -89,6 +89,26 @@ def posting_counts(tokens: DataFrame, id_col: str = "sid") -> DataFrame:
     )
 
 
+def find_phrases(sentences: DataFrame, phrases: DataFrame, id_col: str = "sid", phrase_col: str = "probe_id") -> DataFrame:
+    """``(phrase, id, pos)`` wherever all words of a phrase stand next to each other in order.
+
+    Both tables hold an id and ``text``. Sentences are looked at only where
+    the phrase's rarest word stands. Null and blank phrases are found nowhere.
+    """
+    tokens = sentences.select(id_col, F.posexplode(words(F.col("text"))).alias("pos", "word"))
+    wanted = phrases.select(phrase_col, words(F.col("text")).alias("_phrase")).where(F.size("_phrase") > 0)
+    placed = wanted.select(phrase_col, F.posexplode("_phrase").alias("_offset", "word"))
+    counts = lookup_words(tokens, phrases).groupBy("word").agg(F.count(F.lit(1)).alias("_n"))
+    rarest = placed.join(counts, "word", "left").groupBy(phrase_col).agg(
+        F.min(F.struct(F.coalesce("_n", F.lit(0)).alias("n"), "_offset", "word")).alias("_r")
+    )
+    rarest = rarest.where(F.col("_r.n") > 0).join(wanted, phrase_col).select(phrase_col, "_phrase", "_r._offset", "_r.word")
+    starts = tokens.join(rarest, "word").select(phrase_col, id_col, "_phrase", (F.col("pos") - F.col("_offset")).alias("pos"))
+    texts = sentences.select(id_col, words(F.col("text")).alias("_words"))
+    there = F.slice("_words", F.col("pos") + 1, F.size("_phrase"))
+    return starts.where(F.col("pos") >= 0).join(texts, id_col).where(there == F.col("_phrase")).select(phrase_col, id_col, "pos")
+
+
 def _asked_words(texts: DataFrame) -> DataFrame:
     return texts.select(F.explode(words(F.col("text"))).alias("word")).distinct()
 

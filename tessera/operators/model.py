@@ -34,11 +34,11 @@ def position_sentence_counts(tokens: DataFrame) -> DataFrame:
 def word_probabilities(counts: DataFrame, totals: DataFrame) -> DataFrame:
     """``(word, pos, n_word, n_sentences, prob)``, prob in single precision.
 
-    ``totals`` has one row per position, so it is small; adaptive execution
-    broadcasts it once its measured size is under the broadcast threshold and
-    keeps a shuffle join otherwise.
+    ``totals`` is broadcast: it has one small row for each word of the longest
+    sentence, which a task holds as a whole anyway. A shuffle by position would
+    put most of the model into the tasks of the first few dozen positions.
     """
-    return counts.join(totals, "pos").select(
+    return counts.join(F.broadcast(totals), "pos").select(
         "word",
         "pos",
         "n_word",
@@ -73,7 +73,4 @@ def merge_counts(stored: DataFrame, new_tokens: DataFrame) -> DataFrame:
 
 def model_from_counts(counts: DataFrame) -> DataFrame:
     """``(word, pos, n_word, n_sentences, prob)``; totals are the per-position sums."""
-    totals = counts.groupBy("pos").agg(F.sum("n_word").cast("long").alias("n_sentences"))
-    return counts.join(totals, "pos").select(
-        "word", "pos", "n_word", "n_sentences", float32_ratio(F.col("n_word"), F.col("n_sentences")).alias("prob")
-    )
+    return word_probabilities(counts, position_counts_from(counts))

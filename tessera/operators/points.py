@@ -48,17 +48,22 @@ def point_rejects(parsed: DataFrame) -> DataFrame:
 
 def point_status_counts(parsed: DataFrame) -> DataFrame:
     """Rows per status, always all five statuses."""
-    spark = parsed.sparkSession
-    statuses = spark.createDataFrame(
+    return _every_status(parsed.groupBy("status").agg(F.count(F.lit(1)).alias("n_records")))
+
+
+def point_status_keys(parsed: DataFrame) -> DataFrame:
+    """Rows and distinct keys per status, always all five statuses."""
+    per_key = parsed.groupBy("status", "rec_key").agg(F.count(F.lit(1)).alias("_n"))
+    return _every_status(per_key.groupBy("status").agg(F.sum("_n").alias("n_records"), F.count("rec_key").alias("n_keys")))
+
+
+def _every_status(counts: DataFrame) -> DataFrame:
+    """``counts`` with a row for each status, in the order they are tested; zeros where it has none."""
+    statuses = counts.sparkSession.createDataFrame(
         list(enumerate((STATUS_OK,) + RECORD_REASONS)), "_o int, status string"
     )
-    counts = parsed.groupBy("status").agg(F.count(F.lit(1)).alias("n_records"))
-    return (
-        statuses.join(counts, "status", "left")
-        .select("status", F.coalesce("n_records", F.lit(0)).cast("long").alias("n_records"), "_o")
-        .orderBy("_o")
-        .drop("_o")
-    )
+    numbers = [F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in counts.columns if c != "status"]
+    return statuses.join(counts, "status", "left").select("status", *numbers, "_o").orderBy("_o").drop("_o")
 
 
 def to_families(features: Column) -> tuple[Column, Column]:

@@ -75,6 +75,30 @@ def exact_top_k(scored: DataFrame, k: int, tie_cols: list[str], id_col: str = "s
         kept.unpersist()
 
 
+def top_k_by_length(scored: DataFrame, k: int, id_col: str = "sid") -> DataFrame:
+    """The ``k`` most probable rows of each band of length, ties to the lower id.
+
+    Bands of ``n_tokens`` double in width: 1, 2 to 3, 4 to 7 and so on. As in
+    ``exact_top_k``, log scores narrow each band down to its candidates, and
+    exact products are computed for those alone. Ranks up to ``k`` are cut off
+    in every partition first, so a common length does not go to one task.
+    ``scored`` is read twice: pass a stored table.
+    """
+    if k < 1:
+        raise ValueError("k must be at least 1")
+    banded = scored.withColumn("min_tokens", F.expr("shiftleft(1L, length(bin(n_tokens)) - 1)")).withColumn(
+        "max_tokens", F.col("min_tokens") * 2 - 1
+    )
+    lower = banded.select("min_tokens", (F.col("log_score") - F.col("n_tokens")).alias("_lb"))
+    by_bound = F.row_number().over(Window.partitionBy("min_tokens").orderBy(F.desc("_lb")))
+    cutoffs = lower.withColumn("_r", by_bound).where(F.col("_r") <= k).groupBy("min_tokens").agg(F.min("_lb").alias("_cut"))
+    # At most one row for each bit of a length.
+    candidates = banded.join(F.broadcast(cutoffs), "min_tokens").where(F.col("log_score") + F.col("n_tokens") >= F.col("_cut"))
+    exact = candidates.withColumn("probability", exact_product_col(F.col("factors"))).drop("factors", "_cut")
+    rank = F.row_number().over(Window.partitionBy("min_tokens").orderBy(F.desc("probability"), id_col))
+    return exact.withColumn("rank", rank).where(F.col("rank") <= k)
+
+
 def top_k_by_log_score(scores: DataFrame, k: int, id_col: str = "sid") -> DataFrame:
     """The ``k`` highest log scores, ties to the lower id, with ``rank``."""
     best = scores.orderBy(F.desc("log_score"), id_col).limit(k)

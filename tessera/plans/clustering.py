@@ -37,6 +37,17 @@ def write_centers_table(centers: DataFrame, path: str) -> None:
     files.write_parquet(centers_table(centers), path)
 
 
+def load_sequence_files(spark: SparkSession, path: str, points_path: str, quarantine_path: str) -> DataFrame:
+    """Load SequenceFiles into the points table; returns ``(status, n_records, n_keys)``.
+
+    The table is replaced as a whole, and rejected records are quarantined
+    with their reason.
+    """
+    records = read_sequence_records(spark, path).withColumn("source_file", F.lit(path))
+    load_points_table(spark, records, points_path, quarantine_path)
+    return pts.point_status_keys(pts.parse_points(records))
+
+
 def load_points_table(spark: SparkSession, records: DataFrame, points_path: str, quarantine_path: str,
                       min_rows: int = 0) -> DataFrame:
     """Parse records, quarantine rejects and replace the points table; returns it read back.

@@ -95,12 +95,12 @@ def sentence_log_scores(spark: SparkSession, root: str) -> DataFrame:
 
 def exact_sentence_probabilities(spark: SparkSession, root: str) -> DataFrame:
     """``(sid, probability)``: the exact product in plain decimal."""
-    return scoring.exact_probabilities(_corpus(spark, root).scores)
+    return scoring.exact_probabilities(scoring.sentence_factors(_corpus(spark, root).scored_tokens))
 
 
 def sentence_log10_probabilities(spark: SparkSession, root: str) -> DataFrame:
     """``(sid, n_tokens, log10_probability)`` of the exact product."""
-    return scoring.log10_probabilities(_corpus(spark, root).scores)
+    return scoring.log10_probabilities(scoring.sentence_factors(_corpus(spark, root).scored_tokens))
 
 
 def _top(spark: SparkSession, root: str, k: int) -> DataFrame:
@@ -124,6 +124,17 @@ def top_sentences_by_log_score(spark: SparkSession, root: str) -> DataFrame:
     return top.select("rank", "sid", "sentence", "n_tokens", "log_score")
 
 
+def rank_sentences_by_length_band(spark: SparkSession, root: str) -> DataFrame:
+    """The three most probable sentences of each band of length: short ones dominate the plain ranking."""
+    scores = files.stage_parquet(spark, _corpus(spark, root).scores, work_dir(spark, "length_bands"), reuse=False)
+    return scoring.top_k_by_length(scores, 3).select("min_tokens", "max_tokens", *ranking.REPORT_COLUMNS)
+
+
+def find_phrases_in_corpus(spark: SparkSession, root: str) -> DataFrame:
+    """``(probe_id, sid, pos)`` wherever a probe sentence stands in the numbered corpus."""
+    return index_ops.find_phrases(_sentences(spark, root), read_table(spark, root, "probe_sentences"))
+
+
 def score_sentences_job(spark: SparkSession, root: str) -> DataFrame:
     """Whole scoring job; outputs go to a fresh work folder."""
     return ranking.score_sentences(spark, _records(spark, root), work_dir(spark, "score_sentences"))
@@ -238,7 +249,7 @@ def rank_corpus_lines(spark: SparkSession, root: str) -> DataFrame:
 def merge_new_lines_into_counts(spark: SparkSession, root: str) -> DataFrame:
     """Stored counts of lines landed before 2026-04-15 UTC, updated with the later lines."""
     lines = read_table(spark, root, "corpus_lines")
-    return ranking.merge_new_lines(spark, lines, "2026-04-15 00:00:00", work_dir(spark, "merge_counts"))
+    return ranking.merge_new_lines(spark, lines, "2026-04-15 00:00:00+00:00", work_dir(spark, "merge_counts"))
 
 
 # Reference SQL (DuckDB dialect) for the queries whose result plain SQL can

@@ -91,6 +91,16 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(st.getPath().getName()) for st in fs.listStatus(hpath))
 
 
+def data_files(spark: SparkSession, path: str) -> list[str]:
+    """The files of a folder, or of what a glob names, by name; hidden ones are left out."""
+    fs, hpath = _fs_path(spark, path)
+    found = fs.globStatus(hpath)
+    if not found:
+        raise FileNotFoundError(path)
+    entries = [e for f in found for e in (fs.listStatus(f.getPath()) if f.isDirectory() else [f])]
+    return sorted(str(e.getPath()) for e in entries if e.isFile() and e.getPath().getName()[0] not in "._")
+
+
 def batch_path(base: str, batch_id: int) -> str:
     """The folder of micro-batch ``batch_id`` under ``base``."""
     return f"{base.rstrip('/')}/batch-{batch_id:012d}"

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from tessera.sources.files import data_files
+
 SEQUENCE_SCHEMA = T.StructType(
     [
         T.StructField("rec_key", T.LongType()),
@@ -17,12 +19,14 @@ SEQUENCE_SCHEMA = T.StructType(
 def read_sequence_records(spark: SparkSession, path: str) -> DataFrame:
     """Read ``SequenceFile<LongWritable, Text>`` files as ``(rec_key, line, seq)``.
 
-    ``seq`` is the record's position in read order: file order within each
-    file, files in the order the file system lists them. A later record of
-    the same key wins when the points table is loaded. SequenceFiles have no
-    DataFrame reader, so this is the one RDD step; rows become a DataFrame at
-    once.
+    ``seq`` is the record's position in read order: files by name, then the
+    order within each file. A later record of the same key wins when the
+    points table is loaded. SequenceFiles have no DataFrame reader, so this is
+    the one RDD step; rows become a DataFrame at once.
     """
-    rdd = spark.sparkContext.sequenceFile(path, "org.apache.hadoop.io.LongWritable", "org.apache.hadoop.io.Text")
+    paths = data_files(spark, path)
+    if not paths:
+        return spark.createDataFrame([], SEQUENCE_SCHEMA)
+    rdd = spark.sparkContext.sequenceFile(",".join(p.replace(",", "\\,") for p in paths), "org.apache.hadoop.io.LongWritable", "org.apache.hadoop.io.Text")
     indexed = rdd.zipWithIndex().map(lambda kv: (int(kv[0][0]), kv[0][1], int(kv[1])))
     return spark.createDataFrame(indexed, SEQUENCE_SCHEMA)
