@@ -78,22 +78,21 @@ ASSIGNED_SCHEMA = T.StructType(
 
 def assign_points(spark: SparkSession, source: str, centers: km.Centers, out_dir: str, checkpoint: str,
                   max_files_per_trigger: int | None = None) -> DataFrame:
-    """Assign ok records to fixed centers as they arrive (exactly-once file sink).
+    """Assign ok records to fixed centers as they arrive, quarantine rejects.
 
     Returns, per key, the assignment of its latest ok record.
     """
+    assigned_dir, rejects_dir = f"{out_dir}/assigned", f"{out_dir}/rejects"
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        parsed = pts.parse_points(batch).persist()
+        files.write_parquet(pts.point_rejects(parsed), files.batch_path(rejects_dir, batch_id))
+        assigned = km.assign_nearest(parsed.where(F.col("status") == pts.STATUS_OK), centers, keep=["seq"])
+        files.write_parquet(assigned.select(*ASSIGNED_SCHEMA.names), files.batch_path(assigned_dir, batch_id))
+        parsed.unpersist()
+
     stream = file_stream(spark, source, SCHEMAS["point_records"], max_files_per_trigger)
-    ok = pts.parse_points(stream).where(F.col("status") == pts.STATUS_OK)
-    assigned = km.assign_nearest(ok, centers, keep=["seq"])
-    query = (
-        assigned.select(*ASSIGNED_SCHEMA.names)
-        .writeStream.format("parquet")
-        .option("path", f"{out_dir}/assigned")
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    log = spark.read.schema(ASSIGNED_SCHEMA).parquet(f"{out_dir}/assigned")
+    run_micro_batches(stream, process, checkpoint)
+    log = files.read_batches(spark, assigned_dir, ASSIGNED_SCHEMA)
     latest = log.groupBy("rec_key").agg(F.max_by(F.struct("seq", "cid", "distance"), "seq").alias("a"))
     return latest.select("rec_key", "a.seq", "a.cid", "a.distance")
