@@ -115,6 +115,6 @@ def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def document_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """How likely every document is under a byte model of four fifths of the corpus."""
+    """How likely every document is under a model of four fifths of the corpus."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 1
     return score_texts(_read(spark, sf_dir, "documents"), held_out)
