@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tessera.llm import byte_pairs
+from tessera.llm import byte_pairs, language_model
 from tessera.llm.benchmark_overlap import benchmark_overlap
 from tessera.llm.exact_copies import exact_copies
 from tessera.llm.host_reputation import judge_pages
@@ -173,6 +173,39 @@ def test_scores_are_probabilities_learned_from_training_texts(docs):
         assert got[i]["train_tokens"] == total and got[i]["score"] < 0
 
 
+def _partial_matching(train, texts):
+    """Scores by the plain recursive definition, over bytes and up to six before each."""
+    running = lambda t: b"\xff" * 6 + b" ".join((t or "").encode().lower().split()) + b"\n"
+    seen = defaultdict(Counter)
+    for data in map(running, train):
+        for i in range(6, len(data)):
+            for depth in range(7):
+                seen[data[i - depth : i]][data[i]] += 1
+
+    def p(context, byte):
+        shorter = (lambda b: p(context[1:], b)) if context else lambda b: 1 / 256
+        n = seen.get(context)
+        if not n:
+            return shorter(byte)
+        size = n.total() + len(n)
+        return n[byte] / size if byte in n else len(n) / size * shorter(byte) / (1 - sum(map(shorter, n)))
+
+    return [sum(np.log10(p(d[i - 6 : i], d[i])) for i in range(6, len(d))) for d in map(running, texts)]
+
+
+def test_scores_depend_on_the_order_of_words(spark):
+    text = " ".join(f"{a} {b}" for a, b in zip(_WORDS[:60], _WORDS[60:120], strict=True))
+    rows = [(0, text), (1, " ".join(sorted(text.split(), key=lambda w: w[::-1]))), (2, text)]
+    got = _by_id(score_texts(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") > 0))
+    assert got[1]["base_score"] == pytest.approx(got[2]["base_score"]) and got[1]["score"] < got[2]["score"] - 1
+
+
+def test_scores_equal_partial_matching_over_running_text(docs):
+    got = _by_id(score_texts(docs, F.col("doc_id") % 5 == 1))
+    want = _partial_matching([t for i, t in enumerate(_TEXTS) if i % 5 != 1], _TEXTS)
+    assert [got[i]["score"] for i in range(len(_TEXTS))] == pytest.approx(want, rel=1e-5)
+
+
 def test_empty_tables_give_empty_results(spark, docs):
     none = docs.limit(0)
     labels = spark.createDataFrame([], "doc_id long, bad boolean")
