@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tessera.llm.common import Stages, broadcast_if_small
 from tessera.llm.hashing import run_hashes, sliding_hashes, sums
 
-#: Bits of an anchor's rank that hold its position: texts of up to 256 MB.
+#: Bits of an anchor's rank that hold its position in a block; longer texts have several.
 _POSITION_BITS = 28
 
 
@@ -44,9 +44,14 @@ def anchors(text: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarra
         return none, none, none, none
     total = sums(np.frombuffer(text, np.uint8))
     hashes = sliding_hashes(total, inner)
-    low = np.uint64((1 << _POSITION_BITS) - 1)
-    ranked = (hashes & ~low) | np.arange(len(hashes), dtype=np.uint64)
-    chosen = (_sliding_min(ranked, length - inner + 1) & low).astype(np.int64)
+    low, width = np.uint64((1 << _POSITION_BITS) - 1), length - inner + 1
+    chosen = []
+    # Blocks overlap, so that each string has all its runs in one.
+    for at in range(0, len(hashes) - width + 1, (1 << _POSITION_BITS) - width + 1):
+        block = hashes[at : at + (1 << _POSITION_BITS)]
+        ranked = (block & ~low) | np.arange(len(block), dtype=np.uint64)
+        chosen.append((_sliding_min(ranked, width) & low).astype(np.int64) + at)
+    chosen = np.concatenate(chosen)
     first = np.flatnonzero(np.diff(chosen, prepend=-1))
     last = np.append(first[1:], len(chosen)) - 1
     at = chosen[first]

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tessera.llm import byte_pairs, language_model
+from tessera.llm import byte_pairs, repeats
 from tessera.llm.benchmark_overlap import benchmark_overlap
 from tessera.llm.exact_copies import exact_copies
 from tessera.llm.host_reputation import judge_pages
@@ -130,6 +130,13 @@ def test_repeated_strings_are_cut_out(docs):
         assert got[n]["n_removed"] == gone.sum() and got[n]["n_spans"] == np.sum(np.diff(gone.astype(int), prepend=0) == 1)
 
 
+def test_anchors_do_not_depend_on_the_size_of_blocks(monkeypatch):
+    text = " ".join(_prose(100) for _ in range(20)).encode()
+    whole = repeats.anchors(text, 50)
+    monkeypatch.setattr(repeats, "_POSITION_BITS", 10)
+    assert all(np.array_equal(a, b) for a, b in zip(whole, repeats.anchors(text, 50), strict=True))
+
+
 def test_shards_fit_and_rows_of_one_id_part(spark):
     docs = spark.createDataFrame([(i if i < 50 else 7, "x" * (i % 9) if i else None) for i in range(150)], "doc_id long, text string")
     rows = assign_shards(docs, 40).collect()
