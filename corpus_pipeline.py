@@ -17,31 +17,42 @@ from tessera.llm.queries import document_labels
 from tessera.sources.tables import table_path
 
 
-def _without(docs: DataFrame, dropped: DataFrame, name: str) -> DataFrame:
-    """``docs`` without the ids of ``dropped``; a null id always stays."""
-    dropped = Stages(docs.sparkSession, name).store(dropped.select("doc_id"), "dropped")
-    return docs.join(broadcast_if_small(dropped), "doc_id", "left_anti").select(docs.columns)
+def _with_keys(docs: DataFrame, name: str) -> tuple[Stages, DataFrame]:
+    """``docs``, stored with a ``row_key`` that no two rows share, in the order of their ids."""
+    stages = Stages(docs.sparkSession, name)
+    key = F.struct("doc_id", F.monotonically_increasing_id().alias("number"))
+    return stages, stages.store(docs.withColumn("row_key", key), "rows")
+
+
+def _without(stages: Stages, rows: DataFrame, dropped: DataFrame) -> DataFrame:
+    """``rows`` without those whose keys ``dropped`` has, and without keys."""
+    dropped = stages.store(dropped.select("row_key"), "dropped")
+    return rows.join(broadcast_if_small(dropped), "row_key", "left_anti").drop("row_key")
 
 
 def drop_bad(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier does not reject."""
-    return _without(docs, judge_quality(docs, document_labels(spark, sf_dir)).filter("rejected"), "drop_bad")
+    stages, rows = _with_keys(docs, "drop_bad")
+    return _without(stages, rows, judge_quality(rows, document_labels(spark, sf_dir), key_col="row_key").filter("rejected"))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each text."""
-    return _without(docs, exact_copies(docs).filter("not kept"), "drop_exact_copies")
+    stages, rows = _with_keys(docs, "drop_exact_copies")
+    return _without(stages, rows, exact_copies(rows, id_col="row_key").filter("not kept"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group whose texts share four fifths of their five-word shingles."""
-    return _without(docs, near_copies(docs, percent=80).filter("not kept"), "drop_near_copies")
+    stages, rows = _with_keys(docs, "drop_near_copies")
+    return _without(stages, rows, near_copies(rows, percent=80, id_col="row_key").filter("not kept"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents of which less than a twentieth repeats benchmark items."""
-    found = benchmark_overlap(docs, spark.read.parquet(table_path(sf_dir, "benchmark")))
-    return _without(docs, found.filter("n_hit > 0 and 20 * n_hit >= n_words"), "drop_contaminated")
+    stages, rows = _with_keys(docs, "drop_contaminated")
+    found = benchmark_overlap(rows, spark.read.parquet(table_path(sf_dir, "benchmark")), id_col="row_key")
+    return _without(stages, rows, found.filter("n_hit > 0 and 20 * n_hit >= n_words"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -79,7 +79,8 @@ def _logit(share: Column) -> Column:
 
 
 def judge_quality(
-    docs: DataFrame, labels: DataFrame, site_col: str = "source", section_col: str = "lang", id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame, labels: DataFrame, site_col: str = "source", section_col: str = "lang", id_col: str = "doc_id", text_col: str = "text",
+    key_col: str | None = None,
 ) -> DataFrame:
     """``(id, evidence, section_share, bad_probability, rejected)`` for every row of ``docs``.
 
@@ -87,10 +88,13 @@ def judge_quality(
     ignored. A document is rejected if it is more likely bad than not. Null
     texts are empty, null sites and sections are groups of their own, and
     repeated rows give a row each. Without labels of both kinds nothing stands
-    out, and all documents get the labels' overall share.
+    out, and all documents get the labels' overall share. ``key_col`` names a
+    column to return instead of the id.
     """
     stages = Stages(docs.sparkSession, "judge_quality")
-    docs = docs.select(*(F.col(c).alias(to) for c, to in ((id_col, "id"), (text_col, "text"), (site_col, "site"), (section_col, "section"))))
+    key_col = key_col or id_col
+    names = ((id_col, "id"), (key_col, "key"), (text_col, "text"), (site_col, "site"), (section_col, "section"))
+    docs = docs.select(*(F.col(c).alias(to) for c, to in names))
 
     @F.arrow_udf("array<int>")
     def slots(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -123,7 +127,7 @@ def judge_quality(
                 out.append(intercept + sum(by_slot[x] for x in present if x in by_slot))
             yield pa.array(out, pa.float64())
 
-    scored = stages.store(docs.select("id", "site", "section", evidence("text").alias("evidence")), "scored")
+    scored = stages.store(docs.select("key", "site", "section", evidence("text").alias("evidence")), "scored")
     likely = 1 / (1 + F.exp(-F.col("evidence")))
     sections = stages.store(scored.groupBy("site", "section").agg(F.count("*").alias("n"), F.sum(likely).alias("bad")), "sections")
     sites = stages.store(sections.groupBy("site").agg(F.sum("n").alias("n"), F.sum("bad").alias("bad")), "sites")
@@ -141,5 +145,5 @@ def judge_quality(
     posterior = F.col("evidence") + _logit(F.col("section_share")) - _logit(F.lit(overall))
     joined = scored.join(sections, F.col("site").eqNullSafe(F.col("s")) & F.col("section").eqNullSafe(F.col("t")))
     return joined.withColumn("bad_probability", 1 / (1 + F.exp(-posterior))).select(
-        F.col("id").alias(id_col), "evidence", "section_share", "bad_probability", (F.col("bad_probability") > 0.5).alias("rejected")
+        F.col("key").alias(key_col), "evidence", "section_share", "bad_probability", (F.col("bad_probability") > 0.5).alias("rejected")
     )

@@ -4,6 +4,7 @@ import os
 import re
 from collections import Counter, defaultdict
 
+import corpus_pipeline
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -137,6 +138,19 @@ def test_anchors_do_not_depend_on_the_size_of_blocks(monkeypatch):
     assert all(np.array_equal(a, b) for a, b in zip(whole, repeats.anchors(text, 50), strict=True))
 
 
+def test_pipeline_stages_drop_rows_not_ids(spark, tmp_dir):
+    """Ids repeat or are missing here; every row is judged by itself."""
+    a, b, c = (_prose(40) for _ in range(3))
+    rows = [(7, a), (7, b), (9, b), (9, b), (None, c), (None, c)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    for stage in (corpus_pipeline.drop_exact_copies, corpus_pipeline.drop_near_copies):
+        left = [tuple(r) for r in stage(spark, docs, tmp_dir).collect()]
+        assert len(left) == 3 and {t for _, t in left} == {a, b, c} and (7, a) in left and (None, c) in left
+    spark.createDataFrame([(1, c)], "item_id long, text string").write.parquet(f"{tmp_dir}/benchmark.parquet")
+    left = corpus_pipeline.drop_contaminated(spark, docs, tmp_dir).collect()
+    assert sorted(tuple(r) for r in left) == sorted(rows[:4])
+
+
 def test_shards_fit_and_rows_of_one_id_part(spark):
     docs = spark.createDataFrame([(i if i < 50 else 7, "x" * (i % 9) if i else None) for i in range(150)], "doc_id long, text string")
     rows = assign_shards(docs, 40).collect()
