@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tessera.llm import byte_pairs, repeats
+from tessera.llm import byte_pairs, language_model, repeats
 from tessera.llm.benchmark_overlap import benchmark_overlap
 from tessera.llm.exact_copies import exact_copies
 from tessera.llm.host_reputation import judge_pages
@@ -221,7 +221,10 @@ def test_scores_depend_on_the_order_of_words(spark):
     assert got[1]["base_score"] == pytest.approx(got[2]["base_score"]) and got[1]["score"] < got[2]["score"] - 1
 
 
-def test_scores_equal_partial_matching_over_running_text(docs):
+@pytest.mark.parametrize("frequent", [0, 300, 4_000_000])
+def test_scores_equal_partial_matching_over_running_text(docs, monkeypatch, frequent):
+    """Also if workers get few grams or none: the others count as much."""
+    monkeypatch.setattr(language_model, "MAX_FREQUENT_GRAMS", frequent)
     got = _by_id(score_texts(docs, F.col("doc_id") % 5 == 1))
     want = _partial_matching([t for i, t in enumerate(_TEXTS) if i % 5 != 1], _TEXTS)
     assert [got[i]["score"] for i in range(len(_TEXTS))] == pytest.approx(want, rel=1e-5)
