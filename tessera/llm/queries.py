@@ -9,14 +9,18 @@ from pyspark.sql import functions as F
 
 from tessera.llm import byte_pairs
 from tessera.llm.benchmark_overlap import benchmark_overlap
+from tessera.llm.centroids import cluster_vectors
 from tessera.llm.exact_copies import exact_copies
 from tessera.llm.host_reputation import judge_pages
 from tessera.llm.language_model import score_texts
+from tessera.llm.main_text import extract_main_text
 from tessera.llm.near_copies import near_copies
 from tessera.llm.quality import judge_quality
 from tessera.llm.repeats import remove_repeats
 from tessera.llm.shards import assign_shards
 from tessera.llm.token_counts import token_counts
+from tessera.llm.vectors import as_integers
+from tessera.llm.whitening import whiten
 from tessera.sources.tables import table_path
 
 #: Longest text, in tokens, that a training sequence takes whole.
@@ -118,3 +122,26 @@ def document_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How likely every document is under a model of four fifths of the corpus."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 1
     return score_texts(_read(spark, sf_dir, "documents"), held_out)
+
+
+def page_main_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The main text of every page, and its length in characters."""
+    texts = extract_main_text(_read(spark, sf_dir, "pages").select("page_id", "url", "html"))
+    return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def whitened_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every embedding along the eight strongest components, in units of their standard deviation.
+
+    Entries become whole numbers, in steps of 1/1024, so that all sums are exact.
+    """
+    vectors = _read(spark, sf_dir, "embeddings").select("vec_id", as_integers(F.col("embedding"), 1024, 100_000).alias("vector"))
+    return whiten(vectors).withColumn("deviation", F.col("deviation").cast("long"))
+
+
+def embedding_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Forty clusters of the 64-dimensional embeddings, with a digest of each vector's centroid."""
+    vectors = _read(spark, sf_dir, "embeddings").filter(F.size("embedding") == 64)
+    found = cluster_vectors(vectors.select("vec_id", as_integers(F.col("embedding"), 256).alias("vector")))
+    centroid = F.array_join(F.col("centroid").cast("array<string>"), ",")
+    return found.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", F.sha2(centroid, 256).alias("centroid_sha256"))
