@@ -10,21 +10,25 @@ from __future__ import annotations
 
 import base64
 from collections.abc import Iterator
+from hashlib import md5
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.pieces import MAX_CACHED_CHARS, SPLIT_PATTERN, by_size, cut
+from tessera.llm.pieces import SPLIT_PATTERN, blocks
 
-#: Pieces a worker remembers before it starts anew.
-CACHE_ENTRIES = 1_000_000
+#: Bytes of words, with their ids, that a worker remembers.
+CACHE_BYTES = 80_000_000
 #: Longer words would take a round for every byte; the tokenizer library encodes them.
 MAX_QUERY_BYTES = 64
-_WORDS_AT_ONCE = 50_000
-_CHARS_AT_ONCE = 16_000_000
-_TOKENS_AT_ONCE = 1_000_000
+_WORDS_AT_ONCE = 25_000
+_CHARS_AT_ONCE = 2_000_000
+_TOKENS_AT_ONCE = 500_000
+#: What an entry of the cache takes beside its characters and ids.
+_ENTRY_BYTES = 200
 
 # The best pair of a word is the one with the lowest merged id, then the leftmost: merged id * 128 + place.
 _BEST = """(SELECT min(m.made * 128 + p.place)
@@ -54,14 +58,11 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, f)}
 
 
-def _connect():
-    import duckdb
+class Codec:
+    """One worker's encoder and decoder: a DuckDB connection and the ids of words met before."""
 
-    return duckdb.connect(config={"threads": 1, "memory_limit": "400MB"})
-
-
-class _Encoder:
     def __init__(self, ranks: dict[bytes, int]):
+        import duckdb
         import regex
         import tiktoken
 
@@ -74,11 +75,17 @@ class _Encoder:
             if token[:i] in ranks and token[i:] in ranks
         ]
         found = np.array(pairs, dtype=np.int64).reshape(-1, 2)
-        self.sql = _connect()
+        self.sql = duckdb.connect(config={"threads": 1, "memory_limit": "200MB"})
         self.sql.register("pairs", pa.table({"pair": found[:, 0], "made": found[:, 1]}))
         self.sql.execute("CREATE TABLE merges AS SELECT * FROM pairs")
+        chars = [token.decode("latin-1") for token in ranks]
+        self.sql.register("entries", pa.table({"id": pa.array(ranks.values(), pa.int32()), "chars": chars}))
+        self.sql.execute("CREATE TABLE vocabulary AS SELECT * FROM entries")
+        self.sql.unregister("pairs")
+        self.sql.unregister("entries")
         self.byte_ids = np.array([ranks[bytes([b])] for b in range(256)], dtype=np.int64)
         self.known: dict[str, bytes] = {}
+        self.known_bytes = 0
 
     def contract(self, words: list[bytes]) -> list[bytes]:
         """Token ids of each word, as the bytes of an int32 array."""
@@ -86,47 +93,89 @@ class _Encoder:
         ids = self.byte_ids[np.frombuffer(b"".join(words), dtype=np.uint8)]
         self.sql.register("words", pa.table({"word": np.arange(len(words)), "ids": pa.ListArray.from_arrays(ends, ids)}))
         out = self.sql.sql(_CONTRACT).to_arrow_table()["ids"].combine_chunks()
+        self.sql.unregister("words")
         flat = out.flatten().to_numpy().astype(np.int32).tobytes()
         ends = np.cumsum([0, *out.value_lengths().to_pylist()]) * 4
         return [flat[a:b] for a, b in zip(ends[:-1], ends[1:], strict=True)]
 
-    def encode_pieces(self, pieces: list[str]) -> list[bytes]:
-        """Ids of pieces that each start and end where a pre-token does."""
-        words = [self.words.findall(p) for p in pieces]
-        ids: dict[str, bytes] = {}
-        short: dict[str, bytes] = {}
-        for word in {w for ws in words for w in ws}:
-            if len(data := word.encode()) <= MAX_QUERY_BYTES:
-                short[word] = data
-            else:
-                ids[word] = np.array(self.library.encode_ordinary(word), dtype=np.int32).tobytes()
-        names = list(short)
-        for at in range(0, len(names), _WORDS_AT_ONCE):
-            some = names[at : at + _WORDS_AT_ONCE]
-            ids.update(zip(some, self.contract([short[w] for w in some]), strict=True))
-        return [b"".join([ids[w] for w in ws]) for ws in words]
-
-    def encode(self, texts: list[str]) -> Iterator[bytes]:
+    def learn(self, words: list[str]) -> None:
+        """Remember the ids of new words."""
+        short = [w for w in words if len(w.encode()) <= MAX_QUERY_BYTES]
+        for at in range(0, len(short), _WORDS_AT_ONCE):
+            some = short[at : at + _WORDS_AT_ONCE]
+            self.known.update(zip(some, self.contract([w.encode() for w in some]), strict=True))
+        for word in words:
+            if word not in self.known:
+                self.known[word] = np.array(self.library.encode_ordinary(word), dtype=np.int32).tobytes()
+            self.known_bytes += len(word) + len(self.known[word]) + _ENTRY_BYTES
+
+    def forget(self) -> None:
+        """Make room in a full cache: the half that was met first, which has the most frequent words, stays."""
+        for word in list(self.known)[len(self.known) // 2 :]:
+            self.known_bytes -= len(word) + len(self.known.pop(word)) + _ENTRY_BYTES
+
+    def encode(self, texts: list[str]) -> list[bytes]:
         """Token ids of each text, as the bytes of an int32 array.
 
-        All pieces that are not known yet are encoded together: each query has a fixed cost.
+        All words that are not known yet are encoded together: each query has a fixed cost.
         """
-        if len(self.known) > CACHE_ENTRIES:
-            self.known = {}
-        missing: set[str] = set()
-        firsts = []
-        for text in texts:
-            first, *others = cut(text)
-            firsts.append(first)
-            missing.update(others)
-        missing.difference_update(self.known)
-        pieces = list(missing)
-        ids = self.encode_pieces([" " + p for p in pieces] + firsts)
-        self.known.update(zip(pieces, ids, strict=False))
-        for start, text in zip(ids[len(pieces) :], texts, strict=True):
-            yield start + b"".join(map(self.known.__getitem__, cut(text)[1:]))
-        for piece in [p for p in self.known if len(p) > MAX_CACHED_CHARS]:
-            del self.known[piece]
+        words = list(map(self.words.findall, texts))
+        self.learn(list(set().union(*words).difference(self.known)))
+        ids = [b"".join(map(self.known.__getitem__, some)) for some in words]
+        while self.known_bytes > CACHE_BYTES:
+            self.forget()
+        return ids
+
+    def encode_batch(self, batch: pa.Array) -> pa.ListArray:
+        """Token ids of a column of texts."""
+        ids: list[bytes] = []
+        sizes = np.zeros(len(batch) + 1, np.int32)
+        for rows, texts in blocks((x.as_py() for x in batch), _CHARS_AT_ONCE):
+            found = self.encode(texts)
+            np.add.at(sizes, np.array(rows) + 1, [len(x) // 4 for x in found])
+            ids.append(b"".join(found))
+        return pa.ListArray.from_arrays(pa.array(np.cumsum(sizes, dtype=np.int32)), pa.array(np.frombuffer(b"".join(ids), dtype=np.int32)))
+
+    def concatenate(self, batch: pa.Array) -> list[bytes]:
+        """The bytes of each array of token ids, from one query."""
+        sizes = batch.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
+        ids = batch.flatten()
+        full = np.flatnonzero(sizes)
+        out: list[bytes] = [b""] * len(sizes)
+        if len(full):
+            self.sql.register("tokens", pa.table({"doc": np.repeat(full, sizes[full]), "pos": np.arange(len(ids)), "id": ids}))
+            found = self.sql.sql(_DECODE).to_arrow_table()
+            self.sql.unregister("tokens")
+            if sum(found["n"].to_pylist()) < len(ids):
+                raise ValueError("a token id is not in the vocabulary")
+            for doc, data in zip(found["doc"].to_pylist(), found["chars"].to_pylist(), strict=True):
+                out[doc] = data.encode("latin-1")
+        return out
+
+    def decode_batch(self, batch: pa.Array) -> pa.Array:
+        """The bytes of a column of arrays of token ids."""
+        ends = np.cumsum(batch.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))
+        cuts = np.flatnonzero(np.diff(ends // _TOKENS_AT_ONCE, prepend=0))
+        out: list[bytes] = []
+        for a, b in zip([0, *cuts], [*cuts, len(batch)], strict=True):
+            out += self.concatenate(batch.slice(a, b - a))
+        return pa.array(out, pa.binary())
+
+
+#: The codec of this process, under its vocabulary's digest: tasks that follow in the same worker find it filled.
+_codecs: dict[str, Codec] = {}
+
+
+def worker_codec(digest: str, ranks: Broadcast) -> Codec:
+    """This process's codec for the vocabulary with that digest; another vocabulary's is given up."""
+    if digest not in _codecs:
+        _codecs.clear()
+        _codecs[digest] = Codec(ranks.value)
+    return _codecs[digest]
+
+
+def _share(spark: SparkSession, ranks: dict[bytes, int]) -> tuple[str, Broadcast]:
+    return md5(repr(sorted(ranks.items())).encode()).hexdigest(), spark.sparkContext.broadcast(ranks)
 
 
 def encode(spark: SparkSession, text: Column, ranks: dict[bytes, int]) -> Column:
@@ -135,17 +184,11 @@ def encode(spark: SparkSession, text: Column, ranks: dict[bytes, int]) -> Column
     No special tokens are added or recognized. Null and empty texts give an
     empty array.
     """
-    shared = spark.sparkContext.broadcast(ranks)
+    shared = _share(spark, ranks)
 
     @F.arrow_udf("array<int>")
     def tokens(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = _Encoder(shared.value)
-        for batch in batches:
-            ids: list[bytes] = []
-            for texts in by_size((x.as_py() for x in batch), _CHARS_AT_ONCE):
-                ids += encoder.encode(texts)
-            ends = np.cumsum([0, *(len(x) // 4 for x in ids)]).astype(np.int32)
-            yield pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(ids), dtype=np.int32)))
+        yield from map(worker_codec(*shared).encode_batch, batches)
 
     return tokens(text)
 
@@ -155,34 +198,24 @@ def decode(spark: SparkSession, tokens: Column, ranks: dict[bytes, int]) -> Colu
 
     An id outside the vocabulary is an error.
     """
-    shared = spark.sparkContext.broadcast(ranks)
-
-    def concatenate(sql, batch: pa.Array) -> list[bytes]:
-        sizes = batch.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
-        ids = batch.flatten()
-        full = np.flatnonzero(sizes)
-        out: list[bytes] = [b""] * len(sizes)
-        if len(full):
-            sql.register("tokens", pa.table({"doc": np.repeat(full, sizes[full]), "pos": np.arange(len(ids)), "id": ids}))
-            found = sql.sql(_DECODE).to_arrow_table()
-            if sum(found["n"].to_pylist()) < len(ids):
-                raise ValueError("a token id is not in the vocabulary")
-            for doc, data in zip(found["doc"].to_pylist(), found["chars"].to_pylist(), strict=True):
-                out[doc] = data.encode("latin-1")
-        return out
+    shared = _share(spark, ranks)
 
     @F.arrow_udf("binary")
     def text_bytes(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        sql = _connect()
-        chars = [token.decode("latin-1") for token in shared.value]
-        sql.register("entries", pa.table({"id": pa.array(shared.value.values(), pa.int32()), "chars": chars}))
-        sql.execute("CREATE TABLE vocabulary AS SELECT * FROM entries")
-        for batch in batches:
-            ends = np.cumsum(batch.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))
-            cuts = np.flatnonzero(np.diff(ends // _TOKENS_AT_ONCE, prepend=0))
-            out: list[bytes] = []
-            for a, b in zip([0, *cuts], [*cuts, len(batch)], strict=True):
-                out += concatenate(sql, batch.slice(a, b - a))
-            yield pa.array(out, pa.binary())
+        yield from map(worker_codec(*shared).decode_batch, batches)
 
     return text_bytes(tokens)
+
+
+def round_trip(spark: SparkSession, text: Column, ranks: dict[bytes, int]) -> Column:
+    """``struct<ids:array<int>, decoded:binary>``: ``encode`` and ``decode`` by the same worker."""
+    shared = _share(spark, ranks)
+
+    @F.arrow_udf("struct<ids:array<int>,decoded:binary>")
+    def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        codec = worker_codec(*shared)
+        for batch in batches:
+            ids = codec.encode_batch(batch)
+            yield pa.StructArray.from_arrays([ids, codec.decode_batch(ids)], ["ids", "decoded"])
+
+    return both(text)

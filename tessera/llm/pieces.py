@@ -41,3 +41,31 @@ def by_size(texts: Iterable[str | None], max_chars: int) -> Iterator[list[str]]:
             group, size = [], 0
     if group:
         yield group
+
+
+def blocks(texts: Iterable[str | None], max_chars: int) -> Iterator[tuple[list[int], list[str]]]:
+    """Texts in lists of about ``max_chars`` characters, with the place of each.
+
+    A longer text is cut where a pre-token starts, so it can come in several
+    parts. Null becomes empty.
+    """
+    rows: list[int] = []
+    parts: list[str] = []
+    size = 0
+    for row, text in enumerate(texts):
+        text = text or ""
+        at = 0
+        while at < len(text) or not text:
+            found = _CUT.search(text, at + max_chars)
+            end = found.start() if found else len(text)
+            rows.append(row)
+            parts.append(text[at:end])
+            size += end - at
+            if size >= max_chars:
+                yield rows, parts
+                rows, parts, size = [], [], 0
+            at = end
+            if not text:
+                break
+    if parts:
+        yield rows, parts

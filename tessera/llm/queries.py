@@ -79,11 +79,11 @@ def page_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
 def document_token_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Encode every document and decode it again; digests of the token ids and of the decoded bytes."""
     ranks = byte_pairs.read_ranks(_tokenizer("byte_bpe_50k.tiktoken"))
-    ids = _read(spark, sf_dir, "documents").select("doc_id", byte_pairs.encode(spark, F.col("text"), ranks).alias("ids"))
-    return ids.withColumn("decoded", byte_pairs.decode(spark, F.col("ids"), ranks)).select(
-        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
+    found = _read(spark, sf_dir, "documents").select("doc_id", byte_pairs.round_trip(spark, F.col("text"), ranks).alias("r"))
+    return found.select(
+        "doc_id", F.size("r.ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("r.ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("r.decoded", 256).alias("decoded_sha256"),
     )
 
 

@@ -11,15 +11,18 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Iterator
+from hashlib import md5
+from itertools import islice
 
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm.pieces import MAX_CACHED_CHARS, by_size, cut
 
-#: Entries a worker remembers before it starts again from the frequent ones.
-CACHE_ENTRIES = 400_000
+#: Entries a worker remembers before it forgets the half that it met last.
+CACHE_ENTRIES = 300_000
 _CHARS_AT_ONCE = 1_000_000
 
 
@@ -58,7 +61,6 @@ class _Lengths:
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         special = [t["content"] for t in json.loads(tokenizer_json)["added_tokens"]]
         self.special = re.compile("|".join(map(re.escape, sorted(special, key=len, reverse=True)))) if special else None
-        self.frequent = frequent
         self.known = dict(frequent)
 
     def encode(self, texts: list[str]) -> list[int]:
@@ -66,7 +68,7 @@ class _Lengths:
 
     def count(self, texts: list[str]) -> list[int]:
         if len(self.known) > CACHE_ENTRIES:
-            self.known = dict(self.frequent)
+            self.known = dict(islice(self.known.items(), CACHE_ENTRIES // 2))
         totals, firsts, owners, rest = [0] * len(texts), [], [], []
         for i, text in enumerate(texts):
             parts = [text]
@@ -93,6 +95,18 @@ class _Lengths:
         return totals
 
 
+#: The lengths this process knows, under its tokenizer's digest, for all tasks that it runs.
+_known: dict[str, _Lengths] = {}
+
+
+def worker_lengths(digest: str, shared: Broadcast) -> _Lengths:
+    """This process's lengths for the tokenizer with that digest; another tokenizer's are given up."""
+    if digest not in _known:
+        _known.clear()
+        _known[digest] = _Lengths(*shared.value)
+    return _known[digest]
+
+
 def token_counts(
     docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -107,10 +121,11 @@ def token_counts(
         tokenizer_json = f.read()
     _check(json.loads(tokenizer_json))
     shared = docs.sparkSession.sparkContext.broadcast((tokenizer_json, frequent_lengths(tokenizer_json)))
+    digest = md5(tokenizer_json.encode()).hexdigest()
 
     @F.arrow_udf("long")
     def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        lengths = _Lengths(*shared.value)
+        lengths = worker_lengths(digest, shared)
         for batch in batches:
             counts: list[int] = []
             for texts in by_size((x.as_py() for x in batch), _CHARS_AT_ONCE):
