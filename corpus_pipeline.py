@@ -58,10 +58,9 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document, and whether they decode to its text."""
     ranks = byte_pairs.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
-    tokens = docs.select("doc_id", "lang", "source", "text", byte_pairs.encode(spark, F.col("text"), ranks).alias("token_ids"))
-    decoded = byte_pairs.decode(spark, F.col("token_ids"), ranks)
-    same = decoded == F.coalesce("text", F.lit("")).cast("binary")
-    return tokens.select("doc_id", "lang", "source", "token_ids", F.size("token_ids").alias("n_tokens"), same.alias("decodes"))
+    found = docs.select("doc_id", "lang", "source", "text", byte_pairs.round_trip(spark, F.col("text"), ranks).alias("r"))
+    same = F.col("r.decoded") == F.coalesce("text", F.lit("")).cast("binary")
+    return found.select("doc_id", "lang", "source", F.col("r.ids").alias("token_ids"), F.size("r.ids").alias("n_tokens"), same.alias("decodes"))
 
 
 STAGES = [
