@@ -9,16 +9,16 @@ Decoding joins tokens with the vocabulary and concatenates their bytes in order.
 from __future__ import annotations
 
 import base64
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from hashlib import md5
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.pieces import SPLIT_PATTERN, blocks
+from tessera.llm.workers import kept, worker_task
 
 #: Bytes of words, with their ids, that a worker remembers.
 CACHE_BYTES = 80_000_000
@@ -162,20 +162,11 @@ class Codec:
         return pa.array(out, pa.binary())
 
 
-#: The codec of this process, under its vocabulary's digest: tasks that follow in the same worker find it filled.
-_codecs: dict[str, Codec] = {}
-
-
-def worker_codec(digest: str, ranks: Broadcast) -> Codec:
-    """This process's codec for the vocabulary with that digest; another vocabulary's is given up."""
-    if digest not in _codecs:
-        _codecs.clear()
-        _codecs[digest] = Codec(ranks.value)
-    return _codecs[digest]
-
-
-def _share(spark: SparkSession, ranks: dict[bytes, int]) -> tuple[str, Broadcast]:
-    return md5(repr(sorted(ranks.items())).encode()).hexdigest(), spark.sparkContext.broadcast(ranks)
+def _share(spark: SparkSession, ranks: dict[bytes, int]) -> tuple[str, Callable[[], Codec]]:
+    """A name for the vocabulary, and this process's codec for it, which later tasks of the worker find filled."""
+    name = "byte pairs " + md5(repr(sorted(ranks.items())).encode()).hexdigest()
+    shared = spark.sparkContext.broadcast(ranks)
+    return name, lambda: kept(name, lambda: Codec(shared.value))
 
 
 def encode(spark: SparkSession, text: Column, ranks: dict[bytes, int]) -> Column:
@@ -184,11 +175,12 @@ def encode(spark: SparkSession, text: Column, ranks: dict[bytes, int]) -> Column
     No special tokens are added or recognized. Null and empty texts give an
     empty array.
     """
-    shared = _share(spark, ranks)
+    name, codec = _share(spark, ranks)
 
     @F.arrow_udf("array<int>")
+    @worker_task(name)
     def tokens(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        yield from map(worker_codec(*shared).encode_batch, batches)
+        yield from map(codec().encode_batch, batches)
 
     return tokens(text)
 
@@ -198,24 +190,26 @@ def decode(spark: SparkSession, tokens: Column, ranks: dict[bytes, int]) -> Colu
 
     An id outside the vocabulary is an error.
     """
-    shared = _share(spark, ranks)
+    name, codec = _share(spark, ranks)
 
     @F.arrow_udf("binary")
+    @worker_task(name)
     def text_bytes(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        yield from map(worker_codec(*shared).decode_batch, batches)
+        yield from map(codec().decode_batch, batches)
 
     return text_bytes(tokens)
 
 
 def round_trip(spark: SparkSession, text: Column, ranks: dict[bytes, int]) -> Column:
     """``struct<ids:array<int>, decoded:binary>``: ``encode`` and ``decode`` by the same worker."""
-    shared = _share(spark, ranks)
+    name, codec = _share(spark, ranks)
 
     @F.arrow_udf("struct<ids:array<int>,decoded:binary>")
+    @worker_task(name)
     def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        codec = worker_codec(*shared)
+        own = codec()
         for batch in batches:
-            ids = codec.encode_batch(batch)
-            yield pa.StructArray.from_arrays([ids, codec.decode_batch(ids)], ["ids", "decoded"])
+            ids = own.encode_batch(batch)
+            yield pa.StructArray.from_arrays([ids, own.decode_batch(ids)], ["ids", "decoded"])
 
     return both(text)

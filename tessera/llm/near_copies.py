@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 from tessera.llm.common import Stages, broadcast_if_small
 from tessera.llm.components import components
 from tessera.llm.hashing import mix, run_hashes, sums
+from tessera.llm.workers import worker_task
 
 SHINGLE_WORDS = 5
 #: A pair of similarity 0.85 shares no band with a probability of 4e-7, one of 0.8 with 5e-5.
@@ -71,6 +72,7 @@ _SIGNED = T.StructType().add("n", T.LongType()).add("set", T.BinaryType()).add("
 
 
 @F.arrow_udf(_SIGNED)
+@worker_task()
 def _signature(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     from hashlib import md5
 
@@ -85,6 +87,7 @@ def _signature(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
 
 
 @F.arrow_udf(T.ArrayType(T.LongType()))
+@worker_task()
 def _shingle_sets(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     for batch in batches:
         yield _longs([shingles(text.as_py() or "") for text in batch])

@@ -20,11 +20,12 @@ from pyspark.sql import functions as F
 
 from tessera.llm.common import Stages, broadcast_if_small
 from tessera.llm.host_reputation import prior_strength
+from tessera.llm.workers import worker_task
 
 #: Labelled documents the classifier is fitted on, at most. Everything else covers all documents.
 MAX_TRAINING_DOCS = 20_000
 _SLOTS = 1 << 20
-_CACHE_ENTRIES = 500_000
+_CACHE_ENTRIES = 300_000
 #: Standard deviations by which a feature's share of bad documents must stand out to be used.
 _SIGNIFICANT = 5.0
 _EDGES = re.compile(r"^\W+|\W+$")
@@ -97,6 +98,7 @@ def judge_quality(
     docs = docs.select(*(F.col(c).alias(to) for c, to in names))
 
     @F.arrow_udf("array<int>")
+    @worker_task()
     def slots(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             yield pa.array([sorted({_slot(w) for w in features(x.as_py())}) for x in batch], pa.list_(pa.int32()))
@@ -111,6 +113,7 @@ def judge_quality(
     shared = docs.sparkSession.sparkContext.broadcast(dict(zip(heavy.tolist(), weights[heavy].tolist(), strict=True)))
 
     @F.arrow_udf("double")
+    @worker_task()
     def evidence(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         class Slots(dict):
             def __missing__(self, word: str) -> int:

@@ -15,11 +15,11 @@ from hashlib import md5
 from itertools import islice
 
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm.pieces import MAX_CACHED_CHARS, by_size, cut
+from tessera.llm.workers import kept, worker_task
 
 #: Entries a worker remembers before it forgets the half that it met last.
 CACHE_ENTRIES = 300_000
@@ -95,18 +95,6 @@ class _Lengths:
         return totals
 
 
-#: The lengths this process knows, under its tokenizer's digest, for all tasks that it runs.
-_known: dict[str, _Lengths] = {}
-
-
-def worker_lengths(digest: str, shared: Broadcast) -> _Lengths:
-    """This process's lengths for the tokenizer with that digest; another tokenizer's are given up."""
-    if digest not in _known:
-        _known.clear()
-        _known[digest] = _Lengths(*shared.value)
-    return _known[digest]
-
-
 def token_counts(
     docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -121,11 +109,12 @@ def token_counts(
         tokenizer_json = f.read()
     _check(json.loads(tokenizer_json))
     shared = docs.sparkSession.sparkContext.broadcast((tokenizer_json, frequent_lengths(tokenizer_json)))
-    digest = md5(tokenizer_json.encode()).hexdigest()
+    name = "token counts " + md5(tokenizer_json.encode()).hexdigest()
 
     @F.arrow_udf("long")
+    @worker_task(name)
     def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        lengths = worker_lengths(digest, shared)
+        lengths = kept(name, lambda: _Lengths(*shared.value))
         for batch in batches:
             counts: list[int] = []
             for texts in by_size((x.as_py() for x in batch), _CHARS_AT_ONCE):

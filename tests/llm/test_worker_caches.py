@@ -6,7 +6,7 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import functions as F
 
-from tessera.llm import byte_pairs
+from tessera.llm import byte_pairs, workers
 
 _RANKS = byte_pairs.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
 
@@ -17,12 +17,19 @@ def test_later_tasks_find_the_codec_of_earlier_ones(spark):
 
     @F.arrow_udf("long")
     def remembered(column: pa.Array) -> pa.Array:
-        known = sum(len(codec.known) for codec in byte_pairs._codecs.values())
+        known = sum(len(codec.known) for codec in workers._kept.values())
         return pa.array([known] * len(column), pa.int64())
 
     assert texts.agg(F.max(remembered("text"))).first()[0] > 0
 
 
+def test_a_task_drops_what_other_operators_kept():
+    assert workers.kept("a", lambda: [1]) is workers.kept("a", lambda: [2])
+    workers.kept("b", lambda: [3])
+    assert list(workers.worker_task("a")(iter)([4, 5])) == [4, 5]
+    assert list(workers._kept) == ["a"]
+
+
 def test_a_full_cache_keeps_its_older_half(monkeypatch):
     monkeypatch.setattr(byte_pairs, "CACHE_BYTES", 5000)
     codec = byte_pairs.Codec(_RANKS)
