@@ -45,6 +45,11 @@ def _centers_literal(centers: Centers) -> Column:
     return F.from_json(F.lit(rows), "array<struct<cid:int,f:array<double>>>")
 
 
+def _nearest_of(features: Column, centers: Column) -> Column:
+    scored = F.transform(centers, lambda c: F.struct(rms_distance(features, c["f"]).alias("distance"), c["cid"].alias("cid")))
+    return F.array_min(F.filter(scored, lambda s: s["distance"].isNotNull()))
+
+
 def nearest(features: Column, centers: Centers) -> Column:
     """struct(distance, cid) of the nearest center; ties to the lowest cid.
 
@@ -52,8 +57,7 @@ def nearest(features: Column, centers: Centers) -> Column:
     """
     if not centers:
         raise ValueError("no centers")
-    scored = F.transform(_centers_literal(centers), lambda c: F.struct(rms_distance(features, c["f"]).alias("distance"), c["cid"].alias("cid")))
-    return F.array_min(F.filter(scored, lambda s: s["distance"].isNotNull()))
+    return _nearest_of(features, _centers_literal(centers))
 
 
 def center_distances(points: DataFrame, centers: Centers) -> DataFrame:
@@ -280,6 +284,59 @@ def kmeans(points: DataFrame, centers: Centers, tol: float = 0.1, max_rounds: in
     return KMeansRun(current, counts, round_no, converged, history, costs)
 
 
+def _shared_round(points: DataFrame, runs: dict[int, Centers]) -> dict[int, list[tuple[int, list[float], int, float]]]:
+    """``(cid, mean, n_points, sse)`` of each run's non-empty clusters, from one scan of the points.
+
+    Every run assigns each point to the nearest of its own centers. Partial
+    sums are keyed by run and cluster, so one row for each center of each run
+    leaves a task.
+    """
+    dim = len(next(iter(runs.values()))[0][1])
+    literal = json.dumps([{"run": run, "c": [{"cid": cid, "f": vec} for cid, vec in centers]} for run, centers in runs.items()])
+    parsed = F.from_json(F.lit(literal), "array<struct<run:int,c:array<struct<cid:int,f:array<double>>>>>")
+    best = F.transform(parsed, lambda r: F.struct(r["run"].alias("run"), _nearest_of(F.col("features"), r["c"]).alias("near")))
+    assigned = points.select("features", F.inline(best)).where(F.col("near").isNotNull())
+    means = [F.avg(F.get(F.col("features"), i)) for i in range(dim)]
+    sse = F.sum(F.col("near.distance") * F.col("near.distance"))
+    found: dict[int, list[tuple[int, list[float], int, float]]] = {run: [] for run in runs}
+    for run, cid, n, cost, *mean in assigned.groupBy("run", "near.cid").agg(F.count(F.lit(1)), sse, *means).collect():
+        found[run].append((cid, mean, n, cost))
+    return found
+
+
+def kmeans_many(points: DataFrame, starts: dict[int, Centers], tol: float = 0.1, max_rounds: int = 100) -> dict[int, KMeansRun]:
+    """Several clusterings of the same points at once; each gives what ``kmeans`` would give it.
+
+    All runs that are still moving share one scan a round. ``costs`` ends with
+    the cost of the final centers, and ``n_points`` has every center.
+    """
+    if not all(starts.values()):
+        raise ValueError("k must be at least 1")
+    done = {run: KMeansRun(sorted(centers), {}, 0, False) for run, centers in starts.items()}
+    cached = points.select("features").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        # One scan more than there are rounds: it counts the points of runs that never settled.
+        for round_no in range(1, max_rounds + 2):
+            moving = {run: state.centers for run, state in done.items() if not state.converged}
+            if not moving:
+                break
+            for run, clusters in _shared_round(cached, moving).items():
+                state = done[run]
+                means = {cid: mean for cid, mean, _, _ in clusters}
+                state.n_points = {cid: 0 for cid, _ in state.centers} | {cid: n for cid, _, n, _ in clusters}
+                state.costs.append(float(sum(cost for *_, cost in clusters)))
+                if round_no > max_rounds:
+                    continue
+                shifts = {cid: _rms(means[cid], old) for cid, old in state.centers if cid in means}
+                moved = {cid for cid, shift in shifts.items() if shift is not None and shift > tol}
+                state.centers = [(cid, means[cid] if cid in moved else old) for cid, old in state.centers]
+                state.rounds, state.converged = round_no, not moved
+                state.history.append((round_no, len(moved)))
+    finally:
+        cached.unpersist()
+    return done
+
+
 def init_centers(points: DataFrame, k: int, seed: int = 100) -> DataFrame:
     """``(cid, rec_key, features)``: the ``k`` points with the smallest MD5 of ``seed:rec_key``.
 

@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from tessera.functions.text import float32_ratio
 
+#: (word, position) pairs whose probabilities are broadcast, at most.
+MAX_FREQUENT_PAIRS = 100_000
+
 
 def word_position_counts(tokens: DataFrame, id_col: str = "sid") -> DataFrame:
     """``(word, pos, n_word)``: sentences with ``word`` at ``pos``.
@@ -53,22 +56,32 @@ def build_model(tokens: DataFrame) -> DataFrame:
     return word_probabilities(counts, position_counts_from(counts))
 
 
+def frequent_pairs(model: DataFrame, at_most: int = MAX_FREQUENT_PAIRS) -> DataFrame:
+    """``(word, pos, prob)`` of the pairs that have at least one in ``at_most`` of all occurrences.
+
+    There cannot be more than ``at_most`` such pairs, however large the corpus.
+    """
+    occurrences = model.agg(F.sum("n_word")).scalar()
+    return model.where(F.col("n_word") * F.lit(at_most) >= occurrences).select("word", "pos", "prob")
+
+
 def score_tokens(tokens: DataFrame, model: DataFrame, id_col: str = "sid") -> DataFrame:
-    """Every occurrence with its (word, pos) probability; inner join on (word, pos).
+    """Every occurrence with its (word, pos) probability, which ``model`` has for all of them.
 
-    No broadcast hint: the model grows with the vocabulary. A hot (word, pos)
-    key is split by adaptive skew-join handling.
+    Frequent pairs are broadcast, so their occurrences, most of the corpus, are
+    not shuffled and a first word that all sentences share fills no task. The
+    rest is joined by shuffle; none of its pairs is large.
     """
-    return tokens.join(model.select("word", "pos", "prob"), ["word", "pos"]).select(id_col, "pos", "word", "prob")
+    frequent = F.broadcast(frequent_pairs(model))
+    common = tokens.join(frequent, ["word", "pos"])
+    rest = tokens.join(frequent, ["word", "pos"], "left_anti").join(model.select("word", "pos", "prob"), ["word", "pos"])
+    return common.unionByName(rest).select(id_col, "pos", "word", "prob")
 
 
-def merge_counts(stored: DataFrame, new_tokens: DataFrame) -> DataFrame:
-    """Add the (word, pos) counts of new tokens to stored counts (an upsert by key)."""
-    added = word_position_counts(new_tokens).withColumnRenamed("n_word", "_add")
-    merged = stored.join(added, ["word", "pos"], "full")
-    return merged.select(
-        "word", "pos", (F.coalesce("n_word", F.lit(0)) + F.coalesce("_add", F.lit(0))).cast("long").alias("n_word")
-    )
+def add_by_key(stored: DataFrame, new: DataFrame, keys: list[str], count: str) -> DataFrame:
+    """Stored counts with new ones added by key (an upsert)."""
+    both = stored.select(*keys, count).unionByName(new.select(*keys, count))
+    return both.groupBy(*keys).agg(F.sum(count).cast("long").alias(count))
 
 
 def model_from_counts(counts: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ from tessera.sources.tables import read_table, table_path
 
 TOL = 0.1
 MAX_ROUNDS = 100
+CLUSTER_COUNTS = range(2, 17)
 
 
 def _parsed(spark: SparkSession, root: str) -> DataFrame:
@@ -217,6 +218,30 @@ def classify_updated_points(spark: SparkSession, root: str) -> DataFrame:
     return km.assign_nearest(points, model)
 
 
+def compare_cluster_counts(spark: SparkSession, root: str) -> DataFrame:
+    """How well 2 to 16 clusters fit the points: ``(k, rounds, converged, sse, smallest_cluster)``.
+
+    Every k starts from the first k of the same seeded order, and all runs
+    share one scan of the points a round.
+    """
+    points = _points(spark, root)
+    first = km.collect_centers(km.init_centers(points, max(CLUSTER_COUNTS), 100))
+    runs = km.kmeans_many(points, {k: first[:k] for k in CLUSTER_COUNTS if k <= len(first)}, TOL, MAX_ROUNDS)
+    rows = [(k, run.rounds, run.converged, run.costs[-1], min(run.n_points.values())) for k, run in runs.items()]
+    return spark.createDataFrame(rows, "k int, rounds int, converged boolean, sse double, smallest_cluster bigint")
+
+
+def cluster_membership_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Points whose cluster is new or different once the cell writes are merged and all is clustered again."""
+    start = _initial(spark, root)
+    before = _points(spark, root)
+    merged = _updated(spark, root).where("complete")
+    after = merged.select("rec_key", pts.to_vector(F.col("Area"), F.col("Property")).alias("features"))
+    old, new = (km.assign_nearest(points, km.kmeans(points, start, TOL, MAX_ROUNDS).centers) for points in (before, after))
+    both = new.select("rec_key", F.col("cid").alias("new_cid")).join(old.select("rec_key", F.col("cid").alias("old_cid")), "rec_key", "left")
+    return both.where(~F.col("new_cid").eqNullSafe(F.col("old_cid"))).select("rec_key", "old_cid", "new_cid")
+
+
 def cluster_point_records(spark: SparkSession, root: str) -> DataFrame:
     """The whole clustering job with k = 8, seed = 100."""
     base = work_dir(spark, "cluster_job")

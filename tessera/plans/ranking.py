@@ -3,7 +3,7 @@
 ``score_corpus`` wires the operators into one plan:
 
     sentences ─ tokenize ─┬─ counts(word, pos) ─ totals(pos) ─ model
-                          └─ join model on (word, pos) ─ per-sentence sums and factors
+                          └─ join model on (word, pos) ─ per-sentence sums ─ candidates ─ factors
 
 The jobs add the file steps: each stage writes a committed folder, a rerun
 reuses a folder only if its write finished, and the report is written last.
@@ -36,20 +36,33 @@ class ScoredCorpus:
     model: DataFrame
     scored_tokens: DataFrame
     texts: DataFrame
+    sums: DataFrame  # id, n_tokens, log_score
     scores: DataFrame  # id, sentence, n_tokens, log_score, factors
 
+    def top(self, k: int, id_col: str = "sid") -> DataFrame:
+        """The ``k`` most probable sentences by exact probability, with their ``rank``."""
+        return scoring.exact_top_k(self.sums, self.texts, self.model, k, id_col)
 
-def score_corpus(sentences: DataFrame, id_col: str = "sid") -> ScoredCorpus:
-    """Model and per-sentence scores of ``sentences`` (``id_col``, ``text``)."""
+
+def score_corpus(sentences: DataFrame, id_col: str = "sid", counts_path: str | None = None, mark: str | None = None) -> ScoredCorpus:
+    """Model and per-sentence scores of ``sentences`` (``id_col``, ``text``).
+
+    Totals, model and scores all come from the word-position counts. A job
+    that uses several of them gives a ``counts_path``: the counts are stored
+    there once, or taken from there if an earlier run stored them for ``mark``.
+    """
     tokens = sent_ops.tokenize(sentences, id_col)
     counts = model_ops.word_position_counts(tokens)
+    if counts_path:
+        counts = files.stage_parquet(sentences.sparkSession, counts, counts_path, reuse=mark is not None, mark=mark)
     totals = model_ops.position_counts_from(counts)
     model = model_ops.word_probabilities(counts, totals)
     scored_tokens = model_ops.score_tokens(tokens, model, id_col)
     texts = sent_ops.sentence_text(sentences, id_col)
     factors = scoring.sentence_factors(scored_tokens, id_col).drop("n_tokens")
     scores = texts.join(factors, id_col)
-    return ScoredCorpus(tokens, counts, totals, model, scored_tokens, texts, scores)
+    sums = scoring.log_score_sums(scored_tokens, id_col)
+    return ScoredCorpus(tokens, counts, totals, model, scored_tokens, texts, sums, scores)
 
 
 def totals_lines(totals: DataFrame) -> DataFrame:
@@ -97,7 +110,7 @@ def score_sentences(spark: SparkSession, records: DataFrame, out_dir: str) -> Da
     mark = files.input_mark(spark, records)
     files.stage_parquet(spark, sent_ops.quarantine_sentence_records(records), f"{out}/quarantine", mark=mark)
     sentences = files.stage_parquet(spark, sent_ops.parse_sentence_records(records), f"{out}/sentences", mark=mark)
-    corpus = score_corpus(sentences)
+    corpus = score_corpus(sentences, counts_path=f"{out}/counts", mark=mark)
     files.stage_text(spark, totals_lines(corpus.totals), f"{out}/totals", mark=mark)
     files.stage_text(spark, index_ops.index_lines(index_ops.index_blocks(corpus.tokens)), f"{out}/index", mark=mark)
     with_prob = corpus.scores.select(
@@ -111,7 +124,7 @@ def score_sentences(spark: SparkSession, records: DataFrame, out_dir: str) -> Da
 def rank_sentences(spark: SparkSession, records: DataFrame, work: str, k: int = 3) -> DataFrame:
     """Top ``k`` sentences of numbered records by exact probability.
 
-    Stages under ``work``: ``quarantine/``, ``sentences/``, ``totals/``,
+    Stages under ``work``: ``quarantine/``, ``sentences/``, ``counts/``, ``totals/``,
     ``index/``, ``scores/`` and ``top/``; each is reused on a rerun only if
     its write finished for the same input files and ``k``.
     """
@@ -119,11 +132,11 @@ def rank_sentences(spark: SparkSession, records: DataFrame, work: str, k: int =
     mark = files.input_mark(spark, records, k)
     files.stage_parquet(spark, sent_ops.quarantine_sentence_records(records), f"{out}/quarantine", mark=mark)
     sentences = files.stage_parquet(spark, sent_ops.parse_sentence_records(records), f"{out}/sentences", mark=mark)
-    corpus = score_corpus(sentences)
+    corpus = score_corpus(sentences, counts_path=f"{out}/counts", mark=mark)
     files.stage_text(spark, totals_lines(corpus.totals), f"{out}/totals", mark=mark)
     files.stage_text(spark, index_ops.index_lines(index_ops.index_blocks(corpus.tokens)), f"{out}/index", mark=mark)
-    scores = files.stage_parquet(spark, corpus.scores, f"{out}/scores", mark=mark)
-    top = scoring.exact_top_k(scores, k, ["sid"])
+    corpus.sums = files.stage_parquet(spark, corpus.sums, f"{out}/scores", mark=mark)
+    top = corpus.top(k)
     return files.stage_parquet(spark, top.select(*REPORT_COLUMNS), f"{out}/top", mark=mark)
 
 
@@ -175,9 +188,7 @@ def rank_corpus_lines(spark: SparkSession, lines: DataFrame, work: str, k: int =
     """Number raw lines, then rank them by exact probability; writes a report."""
     out = work.rstrip("/")
     numbered = number_corpus_job(spark, lines, f"{out}/numbered")
-    corpus = score_corpus(numbered.select("sid", "text"))
-    scores = files.stage_parquet(spark, corpus.scores, f"{out}/scores", reuse=False)
-    top = scoring.exact_top_k(scores, k, ["sid"])
+    top = score_corpus(numbered.select("sid", "text"), counts_path=f"{out}/counts").top(k)
     top = top.join(numbered.select("sid", "file_path", "line_no"), "sid").select(
         "rank", "sid", "file_path", "line_no", "sentence", "n_tokens", "log_score", "probability"
     )
@@ -186,28 +197,31 @@ def rank_corpus_lines(spark: SparkSession, lines: DataFrame, work: str, k: int =
     return top.orderBy("rank")
 
 
-def merge_new_lines(spark: SparkSession, lines: DataFrame, cutoff: str, work: str) -> DataFrame:
-    """Count lines first landed before ``cutoff`` into stored tables, then upsert the rest.
+def count_new_lines(spark: SparkSession, lines: DataFrame, state: str) -> DataFrame:
+    """Add the lines that ``state`` has not counted yet to its word-position model; returns the model.
 
-    Stored state is ``counts-v0`` (word, pos, n_word) and ``totals-v0`` (pos,
-    n_sentences); the new lines' counts are added by key into ``counts-v1``
-    and ``totals-v1``. No stored line is counted again: a line belongs to
-    exactly one side of the cutoff by its earliest landing.
+    Every call writes a version of its own under ``state``: a ledger of the
+    lines it counted, then the counts (word, pos, n_word) and totals (pos,
+    n_sentences) of all lines so far, with the new ones added by key. Only new
+    lines are tokenized. A line counts once it has a text, so one that first
+    arrives unreadable is still counted later. A version without finished
+    totals is the leftover of a stopped call and is replaced.
     """
-    out = work.rstrip("/")
-    distinct = distinct_corpus_lines(lines)
-    at = F.to_timestamp(F.lit(cutoff))
-    old = distinct.where(F.col("first_landed_at") < at).select(F.struct("file_path", "line_no").alias("line"), "text")
-    new = distinct.where(F.col("first_landed_at") >= at).select(F.struct("file_path", "line_no").alias("line"), "text")
-    old_tokens = sent_ops.tokenize(old, "line")
-    new_tokens = sent_ops.tokenize(new, "line")
-    stored = files.stage_parquet(spark, model_ops.word_position_counts(old_tokens), f"{out}/counts-v0", reuse=False)
-    files.stage_parquet(spark, model_ops.position_sentence_counts(old_tokens), f"{out}/totals-v0", reuse=False)
-    merged = files.stage_parquet(spark, model_ops.merge_counts(stored, new_tokens), f"{out}/counts-v1", reuse=False)
-    stored_totals = spark.read.parquet(f"{out}/totals-v0")
-    added = model_ops.position_sentence_counts(new_tokens).withColumnRenamed("n_sentences", "_add")
-    totals = stored_totals.join(added, "pos", "full").select(
-        "pos", (F.coalesce("n_sentences", F.lit(0)) + F.coalesce("_add", F.lit(0))).cast("long").alias("n_sentences")
-    )
-    totals = files.stage_parquet(spark, totals, f"{out}/totals-v1", reuse=False)
-    return model_ops.word_probabilities(merged, totals)
+    base = state.rstrip("/")
+    done = 0
+    while files.is_committed(spark, f"{base}/v{done}/totals"):
+        done += 1
+    path = f"{base}/v{done}"
+    texts = lines.where(F.col("text").isNotNull()).groupBy("file_path", "line_no").agg(F.max("text").alias("text"))
+    if done:
+        ledger = spark.read.parquet(*(f"{base}/v{i}/lines" for i in range(done)))
+        texts = texts.join(ledger.select("file_path", "line_no"), ["file_path", "line_no"], "left_anti")
+    new = files.stage_parquet(spark, texts, f"{path}/lines", reuse=False)
+    tokens = sent_ops.tokenize(new.select(F.struct("file_path", "line_no").alias("line"), "text"), "line")
+    counts, totals = model_ops.word_position_counts(tokens), model_ops.position_sentence_counts(tokens)
+    if done:
+        counts = model_ops.add_by_key(spark.read.parquet(f"{base}/v{done - 1}/counts"), counts, ["word", "pos"], "n_word")
+        totals = model_ops.add_by_key(spark.read.parquet(f"{base}/v{done - 1}/totals"), totals, ["pos"], "n_sentences")
+    counts = files.stage_parquet(spark, counts, f"{path}/counts", reuse=False)
+    totals = files.stage_parquet(spark, totals, f"{path}/totals", reuse=False)
+    return model_ops.word_probabilities(counts, totals)

@@ -90,7 +90,8 @@ def score_tokens(spark: SparkSession, root: str) -> DataFrame:
 
 def sentence_log_scores(spark: SparkSession, root: str) -> DataFrame:
     """``(sid, sentence, n_tokens, log_score)``."""
-    return _corpus(spark, root).scores.drop("factors")
+    corpus = _corpus(spark, root)
+    return scoring.sentence_log_scores(corpus.scored_tokens, corpus.texts)
 
 
 def exact_sentence_probabilities(spark: SparkSession, root: str) -> DataFrame:
@@ -104,8 +105,8 @@ def sentence_log10_probabilities(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _top(spark: SparkSession, root: str, k: int) -> DataFrame:
-    top = scoring.exact_top_k(_corpus(spark, root).scores, k, ["sid"])
-    return top.select(*ranking.REPORT_COLUMNS)
+    corpus = ranking.score_corpus(_sentences(spark, root), counts_path=work_dir(spark, "top_sentences"))
+    return corpus.top(k).select(*ranking.REPORT_COLUMNS)
 
 
 def top_sentences(spark: SparkSession, root: str) -> DataFrame:
@@ -126,8 +127,11 @@ def top_sentences_by_log_score(spark: SparkSession, root: str) -> DataFrame:
 
 def rank_sentences_by_length_band(spark: SparkSession, root: str) -> DataFrame:
     """The three most probable sentences of each band of length: short ones dominate the plain ranking."""
-    scores = files.stage_parquet(spark, _corpus(spark, root).scores, work_dir(spark, "length_bands"), reuse=False)
-    return scoring.top_k_by_length(scores, 3).select("min_tokens", "max_tokens", *ranking.REPORT_COLUMNS)
+    base = work_dir(spark, "length_bands")
+    corpus = ranking.score_corpus(_sentences(spark, root), counts_path=f"{base}/counts")
+    sums = files.stage_parquet(spark, corpus.sums, f"{base}/scores", reuse=False)
+    top = scoring.top_k_by_length(sums, corpus.texts, corpus.model, 3)
+    return top.select("min_tokens", "max_tokens", *ranking.REPORT_COLUMNS)
 
 
 def find_phrases_in_corpus(spark: SparkSession, root: str) -> DataFrame:
@@ -247,9 +251,11 @@ def rank_corpus_lines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def merge_new_lines_into_counts(spark: SparkSession, root: str) -> DataFrame:
-    """Stored counts of lines landed before 2026-04-15 UTC, updated with the later lines."""
+    """Counts stored for the lines landed before 2026-04-15 UTC, then updated with the later ones."""
     lines = read_table(spark, root, "corpus_lines")
-    return ranking.merge_new_lines(spark, lines, "2026-04-15 00:00:00+00:00", work_dir(spark, "merge_counts"))
+    state = work_dir(spark, "line_counts")
+    ranking.count_new_lines(spark, lines.where(F.col("landed_at") < F.to_timestamp(F.lit("2026-04-15 00:00:00+00:00"))), state)
+    return ranking.count_new_lines(spark, lines, state)
 
 
 # Reference SQL (DuckDB dialect) for the queries whose result plain SQL can

@@ -1,6 +1,7 @@
 """K-means: hand-worked cases, a NumPy model of the whole run, resuming, plans."""
 
 import os
+import random
 
 import numpy as np
 import pytest
@@ -149,3 +150,22 @@ def test_partitioning_does_not_change_the_run(spark):
     b = km.kmeans(df.repartition(11), start, 0.01, 50)
     assert a.history == b.history and a.n_points == b.n_points
     np.testing.assert_allclose(np.array([v for _, v in a.centers]), np.array([v for _, v in b.centers]), rtol=1e-12)
+
+
+def test_runs_that_share_scans_equal_single_runs(spark):
+    rng = random.Random(5)
+    rows = [(i, [rng.gauss(5 * (i % 4), 1), rng.gauss(3 * (i % 3), 1)]) for i in range(400)]
+    points = spark.createDataFrame(rows, "rec_key long, features array<double>").repartition(5)
+    first = km.collect_centers(km.init_centers(points, 6))
+    starts = {k: first[:k] for k in (1, 3, 6)} | {9: [*first[:2], (2, [1e6, 1e6])]}
+    for max_rounds in (2, 100):
+        runs = km.kmeans_many(points, starts, 0.01, max_rounds)
+        for k, run in runs.items():
+            alone = km.kmeans(points, starts[k], 0.01, max_rounds)
+            assert (run.rounds, run.converged, run.history) == (alone.rounds, alone.converged, alone.history)
+            assert {c: n for c, n in run.n_points.items() if n} == {c: n for c, n in alone.n_points.items() if n}
+            for (_, got), (_, want) in zip(run.centers, alone.centers, strict=True):
+                assert got == pytest.approx(want)
+            final = km.assign_nearest(points, alone.centers).collect()
+            assert run.costs[-1] == pytest.approx(sum(r["distance"] ** 2 for r in final))
+    assert runs[9].n_points[2] == 0

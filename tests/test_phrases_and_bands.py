@@ -29,14 +29,13 @@ def test_phrases_are_found_wherever_they_stand(spark):
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 def test_each_length_band_has_its_most_probable_sentences(spark, tmp_dir, scale):
     records = read_table(spark, data_root() + "/" + scale, "sentence_records")
-    scores = ranking.score_corpus(ranking.sent_ops.parse_sentence_records(records)).scores
-    scores.write.parquet(tmp_dir + "/scores")
-    scores = spark.read.parquet(tmp_dir + "/scores")
+    corpus = ranking.score_corpus(ranking.sent_ops.parse_sentence_records(records))
+    scores = corpus.scores.persist()
     bands = defaultdict(list)
     for r in scores.select("sid", "n_tokens", ranking.exact_product_col(scores["factors"]).alias("p")).collect():
         bands[2 ** (r["n_tokens"].bit_length() - 1)].append((r["p"], -r["sid"]))
     want = {(low, i + 1, -sid) for low, band in bands.items() for i, (_, sid) in enumerate(sorted(band, reverse=True)[:3])}
-    got = scoring.top_k_by_length(scores, 3).collect()
+    got = scoring.top_k_by_length(corpus.sums.persist(), corpus.texts, corpus.model, 3).collect()
     assert {(r["min_tokens"], r["rank"], r["sid"]) for r in got} == want and len(got) == len(want)
     assert all(r["max_tokens"] == 2 * r["min_tokens"] - 1 >= r["n_tokens"] >= r["min_tokens"] for r in got)
 

@@ -51,7 +51,7 @@ def test_exact_top_k_matches_brute_force(spark):
         exact = _brute_force(data)
         order = sorted(exact, key=lambda s: (-exact[s], s))
         for k in (1, 3, 10):
-            top = scoring.exact_top_k(ranking.score_corpus(df).scores, k, ["sid"]).orderBy("rank").collect()
+            top = ranking.score_corpus(df).top(k).orderBy("rank").collect()
             assert [r["sid"] for r in top] == order[:k]
             assert all(Fraction(r["probability"]) == exact[r["sid"]] for r in top)
 
@@ -88,3 +88,33 @@ def test_number_in_order_is_dense_and_stable(spark):
     per_file = number_in_order(df, ["file_path", "line_no"], "line_idx", partition_by="file_path", partitions=4)
     firsts = per_file.groupBy("file_path").agg(F.min("line_idx").alias("m"), F.max("line_idx").alias("x"), F.count("*").alias("n"))
     assert all(r["m"] == 0 and r["x"] == r["n"] - 1 for r in firsts.collect())
+
+
+def test_frequent_pairs_are_bounded_and_scores_complete(spark):
+    from tessera.operators import model as model_ops
+
+    data = [(i, f"The {'x' if i % 3 else i} end") for i in range(300)]
+    corpus = ranking.score_corpus(spark.createDataFrame(data, "sid long, text string"))
+    frequent = {(r["word"], r["pos"]) for r in model_ops.frequent_pairs(corpus.model, 5).collect()}
+    assert frequent == {("The", 0), ("x", 1), ("end", 2)}
+    scored = corpus.scored_tokens.collect()
+    assert len(scored) == 900 and sum(r["prob"] == 1.0 for r in scored) == 600
+
+
+def test_cutoff_plan_builds_no_factor_lists(spark):
+    corpus = ranking.score_corpus(spark.createDataFrame([(0, "a b")], "sid long, text string"))
+    plan = corpus.sums._jdf.queryExecution().executedPlan().toString()
+    assert "collect_list" not in plan
+
+
+def test_new_lines_are_counted_once_each(spark, tmp_dir):
+    schema = "file_path string, line_no long, text string"
+    first = [("f", 0, "a b"), ("f", 1, None), ("f", 2, "a"), ("f", 2, "a")]
+    model = ranking.count_new_lines(spark, spark.createDataFrame(first, schema), tmp_dir + "/state")
+    assert {(r["word"], r["n_word"], r["n_sentences"]) for r in model.collect()} == {("a", 2, 2), ("b", 1, 1)}
+    again = [*first, ("f", 1, "b b"), ("g", 0, "a")]
+    model = ranking.count_new_lines(spark, spark.createDataFrame(again, schema), tmp_dir + "/state")
+    got = {(r["word"], r["pos"], r["n_word"], r["n_sentences"]) for r in model.collect()}
+    assert got == {("a", 0, 3, 4), ("b", 0, 1, 4), ("b", 1, 2, 2)}
+    # Only lines without a count were tokenized.
+    assert {r["file_path"] + str(r["line_no"]) for r in spark.read.parquet(tmp_dir + "/state/v1/lines").collect()} == {"f1", "g0"}

@@ -52,16 +52,16 @@ def test_corpus_streams_restart(spark, tmp_dir):
     lines = read_table(spark, root, "corpus_lines")
     from pyspark.sql import functions as F
 
-    # A stream counts a line once, with the text of its first delivery.
-    first = lines.groupBy("file_path", "line_no").agg(
-        F.min_by("text", "landed_at").alias("text"), F.min("landed_at").alias("landed_at")
-    )
-    tokens = corpus.line_tokens(first)
+    tokens = corpus.line_tokens(ranking.distinct_corpus_lines(lines))
     from tessera.operators.model import build_model
 
     expected = build_model(tokens)
     assert rows(model.collect()) == rows(expected.select(*model.columns).collect())
 
+    # Lines are passed on at once, with the text of their first delivery.
+    first = lines.groupBy("file_path", "line_no").agg(
+        F.min_by("text", "landed_at").alias("text"), F.min("landed_at").alias("landed_at")
+    )
     dd_out, dd_ck = tmp_dir + "/dd", tmp_dir + "/ddck"
     landing2 = tmp_dir + "/landing2"
     _feed(parts, landing2, 1)
@@ -84,19 +84,35 @@ def test_top_and_index_streams(spark, tmp_dir):
     landing = tmp_dir + "/landing"
     _feed(parts, landing, 3)
     top = corpus.top_sentences(spark, landing, tmp_dir + "/top", tmp_dir + "/topck", 3, max_files_per_trigger=1)
-    from pyspark.sql import functions as F
-
     lines = read_table(spark, root, "corpus_lines")
-    # The batch ranking over each line's first delivery, as the stream sees it.
-    first_text = lines.groupBy("file_path", "line_no").agg(F.min_by("text", "landed_at").alias("text"))
-    first_lines = lines.drop("text").join(first_text, ["file_path", "line_no"])
-    batch = ranking.rank_corpus_lines(spark, first_lines, tmp_dir + "/batch", 3)
+    batch = ranking.rank_corpus_lines(spark, lines, tmp_dir + "/batch", 3)
     assert [(r["file_path"], r["line_no"], r["probability"]) for r in top.collect()] == [
         (r["file_path"], r["line_no"], r["probability"]) for r in batch.collect()]
     index = corpus.inverted_index(spark, landing, tmp_dir + "/ix", tmp_dir + "/ixck", max_files_per_trigger=2)
     n_postings = sum(len(r["postings"]) for r in index.collect())
-    firsts = first_lines.groupBy("file_path", "line_no").agg(F.max("text").alias("text"))
-    assert n_postings == corpus.line_tokens(firsts).count()
+    assert n_postings == corpus.line_tokens(ranking.distinct_corpus_lines(lines)).count()
+
+
+def test_late_texts_are_counted_in_any_order(spark, tmp_dir):
+    import datetime as dt
+    from itertools import permutations
+
+    day = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
+    # Made-up deliveries: line 0 arrives without text twice, line 2 never has any.
+    parts = [
+        [("f", 0, None, day), ("f", 1, "a b", day), ("f", 2, None, day)],
+        [("f", 0, "a c", day + dt.timedelta(1)), ("f", 1, "a b", day + dt.timedelta(1))],
+        [("f", 0, None, day + dt.timedelta(2)), ("f", 1, None, day + dt.timedelta(2)), ("f", 3, "b", day)],
+    ]
+    want = {("a", 0): 2, ("b", 0): 1, ("b", 1): 1, ("c", 1): 1}
+    for turn, order in enumerate(permutations(range(3))):
+        base = f"{tmp_dir}/late-{turn}"
+        for part in order:
+            df = spark.createDataFrame(parts[part], read_table(spark, _root(), "corpus_lines").schema)
+            df.coalesce(1).write.mode("append").parquet(f"{base}/in")
+            # Every call restarts the stream from its checkpoint.
+            model = corpus.position_word_counts(spark, f"{base}/in", f"{base}/out", f"{base}/ck")
+        assert {(r["word"], r["pos"]): r["n_word"] for r in model.collect()} == want
 
 
 def test_point_streams_restart(spark, tmp_dir):

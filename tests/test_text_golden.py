@@ -59,7 +59,7 @@ def test_scores_and_exact_strings(small):
 
 def test_top_three_order(spark, small):
     corpus = ranking.score_corpus(small)
-    top = scoring.exact_top_k(corpus.scores, 3, ["sid"]).orderBy("rank").collect()
+    top = corpus.top(3).orderBy("rank").collect()
     assert [r["sid"] for r in top] == [0, 5, 1]
     assert [r["rank"] for r in top] == [1, 2, 3]
 
@@ -114,9 +114,9 @@ def test_split_key_value(spark):
 
 def test_no_sentences_and_one_sentence(spark):
     empty = spark.createDataFrame([(0, ""), (1, "   ")], "sid long, text string")
-    assert scoring.exact_top_k(ranking.score_corpus(empty).scores, 3, ["sid"]).count() == 0
+    assert ranking.score_corpus(empty).top(3).count() == 0
     one = spark.createDataFrame([(7, "a b")], "sid long, text string")
-    rows = scoring.exact_top_k(ranking.score_corpus(one).scores, 3, ["sid"]).collect()
+    rows = ranking.score_corpus(one).top(3).collect()
     assert len(rows) == 1 and rows[0]["log_score"] == 0 and rows[0]["probability"] == "1"
 
 
