@@ -33,6 +33,13 @@ def _corpus(spark: SparkSession, root: str) -> ranking.ScoredCorpus:
     return ranking.score_corpus(_sentences(spark, root))
 
 
+def _stored_corpus(spark: SparkSession, root: str, job: str) -> tuple[ranking.ScoredCorpus, str]:
+    """The scored corpus over sentences and counts stored once, for queries that read them several times; and their folder."""
+    base = work_dir(spark, job)
+    sentences = files.stage_parquet(spark, _sentences(spark, root), f"{base}/sentences", reuse=False)
+    return ranking.score_corpus(sentences, counts_path=f"{base}/counts"), base
+
+
 def parse_sentence_records(spark: SparkSession, root: str) -> DataFrame:
     """Valid sentences ``(sid, text)`` of the numbered records."""
     return _sentences(spark, root)
@@ -105,7 +112,7 @@ def sentence_log10_probabilities(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _top(spark: SparkSession, root: str, k: int) -> DataFrame:
-    corpus = ranking.score_corpus(_sentences(spark, root), counts_path=work_dir(spark, "top_sentences"))
+    corpus, _ = _stored_corpus(spark, root, "top_sentences")
     return corpus.top(k).select(*ranking.REPORT_COLUMNS)
 
 
@@ -127,8 +134,7 @@ def top_sentences_by_log_score(spark: SparkSession, root: str) -> DataFrame:
 
 def rank_sentences_by_length_band(spark: SparkSession, root: str) -> DataFrame:
     """The three most probable sentences of each band of length: short ones dominate the plain ranking."""
-    base = work_dir(spark, "length_bands")
-    corpus = ranking.score_corpus(_sentences(spark, root), counts_path=f"{base}/counts")
+    corpus, base = _stored_corpus(spark, root, "length_bands")
     sums = files.stage_parquet(spark, corpus.sums, f"{base}/scores", reuse=False)
     top = scoring.top_k_by_length(sums, corpus.texts, corpus.model, 3)
     return top.select("min_tokens", "max_tokens", *ranking.REPORT_COLUMNS)
