@@ -23,11 +23,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.common import Stages
+from tessera.llm.workers import end_task, worker_task
 
 #: Longest context in bytes; a gram has one byte more.
 ORDER = 6
 #: Grams and words that every worker gets, at most.
-MAX_FREQUENT_GRAMS = 4_000_000
+MAX_FREQUENT_GRAMS = 3_000_000
 MAX_FREQUENT_WORDS = 1_000_000
 
 _TEXT_END = b"\n"
@@ -35,7 +36,10 @@ _TEXT_END = b"\n"
 _START = b"\xff" * (ORDER + 1)
 _GRAM = np.uint64((1 << 8 * (ORDER + 1)) - 1)
 _SPREAD = np.uint64(0x9E3779B97F4A7C15)
-_BUCKET_BITS, _SLOT_BITS = 11, 22
+_SLOT_BITS = 22
+#: Bytes of text whose grams one group merges, about.
+_GROUP_BYTES = 1 << 25
+_MIN_GROUPS = 1 << 11
 
 
 def words_of(text: str | None) -> list[bytes]:
@@ -68,18 +72,24 @@ def _add_up(grams: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _count_grams(docs: DataFrame) -> DataFrame:
-    """``(gram, n, times)``: how often training texts and all texts have each gram."""
+    """``(gram, n, times)``: how often training texts and all texts have each gram.
+
+    Grams are merged in groups, whose number grows with the corpus.
+    """
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    groups = np.uint64(max(_MIN_GROUPS, size // _GROUP_BYTES))
 
     def dealt(held_out: bool, parts: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
         grams, n = _add_up(*(np.concatenate(x) for x in zip(*parts, strict=True)))
-        bucket = (grams * _SPREAD >> np.uint64(64 - _BUCKET_BITS)).astype(np.uint16)
+        bucket = ((grams * _SPREAD >> np.uint64(32)) * groups >> np.uint64(32)).astype(np.int32)
         order = np.argsort(bucket, kind="stable")
         buckets, first = np.unique(bucket[order], return_index=True)
         ends = pa.array(np.append(first, len(grams)).astype(np.int32))
         lists = (pa.ListArray.from_arrays(ends, pa.array(x[order].view(np.int64))) for x in (grams, n))
-        columns = [pa.array(buckets.astype(np.int32)), pa.array(np.full(len(buckets), held_out)), *lists]
+        columns = [pa.array(buckets), pa.array(np.full(len(buckets), held_out)), *lists]
         return pa.RecordBatch.from_arrays(columns, ["bucket", "held_out", "grams", "n"])
 
+    @worker_task()
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: dict[bool, list[tuple[np.ndarray, np.ndarray]]] = {False: [], True: []}
         for batch in batches:
@@ -137,11 +147,11 @@ class FrequentGrams:
         sizes = sorted(scores.groupBy(size.alias("size")).count().collect(), reverse=True)
         fit = np.cumsum([x["count"] for x in sizes]) <= MAX_FREQUENT_GRAMS
         least = min((x["size"] for x, fits in zip(sizes, fit, strict=True) if fits), default=None)
-        table = scores.filter(size >= F.lit(least)).toArrow()
-        grams, score = table["gram"].to_numpy().view(np.uint64), table["score"].to_numpy()
+        table = scores.filter(size >= F.lit(least)).select("gram", "score", size.cast("short").alias("size")).toArrow()
         # Grams that share a slot with a more frequent one are searched for.
-        order = np.argsort(table["times"].to_numpy(), kind="stable")
-        grams, score = grams[order], score[order]
+        order = np.argsort(table["size"].to_numpy(), kind="stable")
+        grams, score = table["gram"].to_numpy().view(np.uint64)[order], table["score"].to_numpy()[order]
+        del table, order
         slots = self._slots(grams)
         self.grams, self.scores = np.full(1 << _SLOT_BITS, ~np.uint64(0)), np.zeros(1 << _SLOT_BITS, np.float32)
         self.grams[slots] = grams
@@ -189,7 +199,7 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
     one end of text. ``base_score`` takes each token by its share of the
     training tokens, with half a count added to all and to one unseen.
     ``score`` is the model's, for all bytes of the tokens with one space between
-    words. Null texts are empty. Ids must be unique and not null. Without
+    words. Null texts are empty. Repeated rows and null ids each keep their row. Without
     training texts, ``score`` takes all bytes as equally likely.
     """
     stages = Stages(docs.sparkSession, "score_texts")
@@ -213,9 +223,12 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
     grams = stages.store(_score_grams(stages.store(_count_grams(docs), "gram_counts")), "grams")
     shared = docs.sparkSession.sparkContext.broadcast((FrequentGrams(grams), known))
 
+    end_task()
+
     @F.arrow_udf(
         "struct<n_tokens:bigint,n_frequent:bigint,base:double,score:double,words:array<struct<word:binary,times:int>>,grams:array<bigint>>"
     )
+    @worker_task()
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         model, frequent = shared.value
         for texts in batches:
@@ -238,15 +251,18 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
             columns += [pa.ListArray.from_arrays(pa.array(ends, pa.int32()), words), unknown]
             yield pa.StructArray.from_arrays(columns, ["n_tokens", "n_frequent", "base", "score", "words", "grams"])
 
-    scored = stages.store(docs.select("id", "held_out", score("text").alias("s")).select("id", "held_out", "s.*"), "scored")
-    rare = scored.select("id", F.inline("words")).join(counts, "word", "left")
+    scored = docs.select("id", "held_out", score("text").alias("s"))
+    scored = stages.store(scored.select(F.monotonically_increasing_id().alias("row"), "id", "held_out", "s.*"), "scored")
+    # The stored scores need the model no more: free it in the driver and the workers.
+    shared.destroy()
+    rare = scored.select("row", F.inline("words")).join(counts, "word", "left")
     base = F.log10(F.coalesce("n", F.lit(0)) + 0.5) - base_total
-    rare = rare.groupBy("id").agg(
+    rare = rare.groupBy("row").agg(
         F.sum(F.when(F.col("n").isNotNull(), F.col("times")).otherwise(0)).alias("n_rare"), F.sum(F.col("times") * base).alias("rare_base")
     )
-    others = scored.select("id", F.explode("grams").alias("gram")).join(grams.select("gram", F.col("score").alias("other")), "gram")
-    others = others.groupBy("id").agg(F.sum("other").alias("other_score"))
-    return scored.drop("words", "grams").join(rare, "id", "left").join(others, "id", "left").select(
+    others = scored.select("row", F.explode("grams").alias("gram")).join(grams.select("gram", F.col("score").alias("other")), "gram")
+    others = others.groupBy("row").agg(F.sum("other").alias("other_score"))
+    return scored.drop("words", "grams").join(rare, "row", "left").join(others, "row", "left").select(
         F.col("id").alias(id_col), "held_out", "n_tokens",
         (F.col("n_frequent") + F.coalesce("n_rare", F.lit(0))).alias("n_known"), F.lit(train).cast("long").alias("train_tokens"),
         (F.col("base") + F.coalesce("rare_base", F.lit(0.0))).alias("base_score"),
