@@ -125,12 +125,19 @@ def _prefix_pairs(nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     short = F.col("n") - F.ceil(F.col("n") * (2 * t / (1 + t)) - 1e-9) + 1
     first = nodes.join(ranked, "id").select("id", "n", "label", "apart", short.alias("short"), F.posexplode(F.slice("order", F.lit(1), long.cast("int"))))
     first = first.select("id", "n", "label", "apart", "short", "pos", F.col("col.shingle").alias("shingle"))
-    larger, smaller = first.alias("x"), first.filter("pos < short").alias("y")
-    met = larger.join(smaller, F.col("x.shingle") == F.col("y.shingle")).filter("x.label <> y.label and (x.apart or y.apart)")
+    # Rows that the stars have joined meet only those left apart, never each other.
+    every, apart, joined = first, first.filter("apart"), first.filter("not apart")
+    met = _meet(apart, every.filter("pos < short"), t).union(_meet(joined, apart.filter("pos < short"), t))
+    return met.distinct()
+
+
+def _meet(larger: DataFrame, smaller: DataFrame, t: float) -> DataFrame:
+    """Pairs that share a shingle, have different labels, and are not ruled out by their sizes and its place."""
+    met = larger.alias("x").join(smaller.alias("y"), F.col("x.shingle") == F.col("y.shingle")).filter("x.label <> y.label")
     met = met.filter("x.n > y.n or x.n = y.n and x.id > y.id").filter(f"y.n >= x.n * {t} - 1e-9")
     # From the first shingle they share on, enough must be left to share.
     met = met.filter(f"least(x.n - x.pos, y.n - y.pos) >= (x.n + y.n) * {t / (1 + t)} - 1e-6")
-    return met.select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct()
+    return met.select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b"))
 
 
 def near_copies(docs: DataFrame, percent: int = 85, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
