@@ -18,14 +18,14 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.pieces import SPLIT_PATTERN, blocks
-from tessera.llm.workers import kept, worker_task
+from tessera.llm.workers import kept, small_batches, worker_task
 
 #: Bytes of words, with their ids, that a worker remembers.
-CACHE_BYTES = 80_000_000
+CACHE_BYTES = 60_000_000
 #: Longer words would take a round for every byte; the tokenizer library encodes them.
 MAX_QUERY_BYTES = 64
-_WORDS_AT_ONCE = 25_000
-_CHARS_AT_ONCE = 2_000_000
+_WORDS_AT_ONCE = 20_000
+_CHARS_AT_ONCE = 3_000_000
 _TOKENS_AT_ONCE = 500_000
 #: What an entry of the cache takes beside its characters and ids.
 _ENTRY_BYTES = 200
@@ -75,7 +75,7 @@ class Codec:
             if token[:i] in ranks and token[i:] in ranks
         ]
         found = np.array(pairs, dtype=np.int64).reshape(-1, 2)
-        self.sql = duckdb.connect(config={"threads": 1, "memory_limit": "200MB"})
+        self.sql = duckdb.connect(config={"threads": 1, "memory_limit": "120MB"})
         self.sql.register("pairs", pa.table({"pair": found[:, 0], "made": found[:, 1]}))
         self.sql.execute("CREATE TABLE merges AS SELECT * FROM pairs")
         chars = [token.decode("latin-1") for token in ranks]
@@ -180,7 +180,7 @@ def encode(spark: SparkSession, text: Column, ranks: dict[bytes, int]) -> Column
     @F.arrow_udf("array<int>")
     @worker_task(name)
     def tokens(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        yield from map(codec().encode_batch, batches)
+        yield from map(codec().encode_batch, small_batches(batches))
 
     return tokens(text)
 
@@ -208,7 +208,7 @@ def round_trip(spark: SparkSession, text: Column, ranks: dict[bytes, int]) -> Co
     @worker_task(name)
     def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         own = codec()
-        for batch in batches:
+        for batch in small_batches(batches):
             ids = own.encode_batch(batch)
             yield pa.StructArray.from_arrays([ids, own.decode_batch(ids)], ["ids", "decoded"])
 

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.common import Stages
-from tessera.llm.workers import end_task, worker_task
+from tessera.llm.workers import give_back, worker_task
 
 #: Longest context in bytes; a gram has one byte more.
 ORDER = 6
@@ -223,7 +223,7 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
     grams = stages.store(_score_grams(stages.store(_count_grams(docs), "gram_counts")), "grams")
     shared = docs.sparkSession.sparkContext.broadcast((FrequentGrams(grams), known))
 
-    end_task()
+    give_back()
 
     @F.arrow_udf(
         "struct<n_tokens:bigint,n_frequent:bigint,base:double,score:double,words:array<struct<word:binary,times:int>>,grams:array<bigint>>"

@@ -31,7 +31,7 @@ def start_task(keep: str | None) -> None:
         del _kept[name]
 
 
-def end_task() -> None:
+def give_back() -> None:
     """Return freed memory to the system, where its C library can."""
     pa.default_memory_pool().release_unused()
     trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
@@ -39,6 +39,15 @@ def end_task() -> None:
         trim(0)
 
 
+def small_batches(batches: Iterator[pa.Array], max_bytes: int = 6_000_000) -> Iterator[pa.Array]:
+    """The same rows in batches of about ``max_bytes``, so that what is built from one stays small and is given back."""
+    for batch in batches:
+        rows = max(1, len(batch) * max_bytes // max(batch.nbytes, 1))
+        for at in range(0, len(batch), rows):
+            yield batch.slice(at, rows)
+        give_back()
+
+
 def worker_task(keep: str | None = None) -> Callable:
     """Decorate a function over a task's batches; only the state kept as ``keep`` outlives other operators' tasks."""
 
@@ -49,7 +58,7 @@ def worker_task(keep: str | None = None) -> Callable:
             try:
                 yield from function(batches)
             finally:
-                end_task()
+                give_back()
 
         return run
 
