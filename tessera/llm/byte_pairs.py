@@ -21,12 +21,14 @@ from tessera.llm.pieces import SPLIT_PATTERN, blocks
 from tessera.llm.workers import kept, small_batches, worker_task
 
 #: Bytes of words, with their ids, that a worker remembers.
-CACHE_BYTES = 60_000_000
+CACHE_BYTES = 50_000_000
 #: Longer words would take a round for every byte; the tokenizer library encodes them.
 MAX_QUERY_BYTES = 64
-_WORDS_AT_ONCE = 20_000
+_WORDS_AT_ONCE = 10_000
 _CHARS_AT_ONCE = 3_000_000
-_TOKENS_AT_ONCE = 500_000
+_TOKENS_AT_ONCE = 200_000
+#: Bytes of texts encoded and decoded together.
+_BATCH_BYTES = 2_000_000
 #: What an entry of the cache takes beside its characters and ids.
 _ENTRY_BYTES = 200
 
@@ -180,7 +182,7 @@ def encode(spark: SparkSession, text: Column, ranks: dict[bytes, int]) -> Column
     @F.arrow_udf("array<int>")
     @worker_task(name)
     def tokens(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        yield from map(codec().encode_batch, small_batches(batches))
+        yield from map(codec().encode_batch, small_batches(batches, _BATCH_BYTES))
 
     return tokens(text)
 
@@ -208,7 +210,7 @@ def round_trip(spark: SparkSession, text: Column, ranks: dict[bytes, int]) -> Co
     @worker_task(name)
     def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         own = codec()
-        for batch in small_batches(batches):
+        for batch in small_batches(batches, _BATCH_BYTES):
             ids = own.encode_batch(batch)
             yield pa.StructArray.from_arrays([ids, own.decode_batch(ids)], ["ids", "decoded"])
 
