@@ -40,21 +40,19 @@ def _directory(cells: DataFrame, above: int, bits: int, max_bytes: int) -> DataF
     return chosen.select("cell", "to.*")
 
 
-def assign_shards(
-    docs: DataFrame, max_bytes: int = 256 << 20, id_col: str = "doc_id", text_col: str = "text"
-) -> DataFrame:
-    """``(id, n_bytes, shard, depth, shard_bytes)`` for every row of ``docs``.
-
-    Shard names are strings of ``depth`` bits; one shard for everything has the
-    empty name. A shard's texts have at most ``max_bytes`` UTF-8 bytes, unless
-    it is a single longer document. A null text has no bytes. Rows of one id
-    (or none) share a shard unless they alone exceed the limit. Other columns
-    are neither read nor returned.
-    """
-    stages = Stages(docs.sparkSession, "assign_shards")
-    rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.octet_length(text_col), F.lit(0)).cast("long").alias("n_bytes"))
+def _with_sizes(docs: DataFrame, kept: Column, id_col: str, text_col: str) -> DataFrame:
+    """``kept`` of every row, its text's bytes and the two halves of its address."""
+    return docs.select(
+        kept,
+        F.coalesce(F.octet_length(text_col), F.lit(0)).cast("long").alias("n_bytes"),
+        F.xxhash64(id_col).alias("id_hash"),
+        F.xxhash64(F.monotonically_increasing_id(), F.lit(1)).alias("row_hash"),
+    )
+
+
+def _place(stages: Stages, rows: DataFrame, max_bytes: int) -> DataFrame:
+    """``rows`` of ``_with_sizes`` with ``shard``, ``depth`` and ``shard_bytes``."""
     # Row numbers depend on how the input was read, so they are drawn once and stored.
-    rows = rows.withColumns({"id_hash": F.xxhash64("id"), "row_hash": F.xxhash64(F.monotonically_increasing_id(), F.lit(1))})
     pending = stages.store(rows, "rows")
     total = pending.agg(F.sum("n_bytes")).first()[0] or 0
     above, done = 0, None
@@ -64,7 +62,7 @@ def assign_shards(
         cells = stages.store(placed.groupBy("cell").agg(F.sum("n_bytes").alias("bytes"), F.count("*").alias("docs")), f"cells-{bits}")
         directory = stages.store(_directory(cells, above, bits, max_bytes), f"directory-{bits}")
         small = broadcast_if_small(directory)
-        found = placed.join(small, "cell").select(F.col("id").alias(id_col), "n_bytes", "shard", "depth", "shard_bytes")
+        found = placed.join(small, "cell").drop("cell", "id_hash", "row_hash")
         done = found if done is None else done.union(found)
         too_large = cells.join(directory, "cell", "left_anti").agg(F.count("*").alias("n"), F.max("bytes").alias("bytes")).first()
         if not too_large["n"]:
@@ -75,10 +73,29 @@ def assign_shards(
         above, bits = bits, min(ADDRESS_BITS, bits + math.ceil(math.log2(too_large["bytes"] / max_bytes)) + SPARE_BITS)
 
 
+def assign_shards(
+    docs: DataFrame, max_bytes: int = 256 << 20, id_col: str = "doc_id", text_col: str = "text"
+) -> DataFrame:
+    """``(id, n_bytes, shard, depth, shard_bytes)`` for every row of ``docs``.
+
+    Shard names are strings of ``depth`` bits; one shard for everything has the
+    empty name. A shard's texts have at most ``max_bytes`` UTF-8 bytes, unless
+    it is a single longer document. A null text has no bytes. Rows of one id
+    (or none) share a shard unless they alone exceed the limit. Other columns
+    are neither read nor returned.
+    """
+    rows = _with_sizes(docs, F.col(id_col).alias("id"), id_col, text_col)
+    placed = _place(Stages(docs.sparkSession, "assign_shards"), rows, max_bytes)
+    return placed.select(F.col("id").alias(id_col), "n_bytes", "shard", "depth", "shard_bytes")
+
+
 def write_shards(docs: DataFrame, path: str, max_bytes: int = 256 << 20, id_col: str = "doc_id", text_col: str = "text") -> None:
-    """Write ``docs`` below ``path``, one folder ``shard=<bits>`` for each shard.
+    """Write every row of ``docs`` below ``path``, one folder ``shard=s<bits>`` for each shard.
 
-    Ids must be unique. ``docs`` may not have a column ``shard``.
+    Rows are placed as by ``assign_shards``, those without an id and those that
+    repeat one included. ``docs`` may not have a column ``shard``.
     """
-    shards = assign_shards(docs, max_bytes, id_col, text_col).select(F.col(id_col), F.concat(F.lit("s"), "shard").alias("shard"))
-    docs.join(shards, id_col).repartition("shard").write.partitionBy("shard").parquet(path)
+    rows = _with_sizes(docs, F.struct("*").alias("row"), id_col, text_col)
+    placed = _place(Stages(docs.sparkSession, "write_shards"), rows, max_bytes)
+    named = placed.select("row.*", F.concat(F.lit("s"), "shard").alias("shard"))
+    named.repartition("shard").write.partitionBy("shard").parquet(path)
