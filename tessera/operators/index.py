@@ -25,15 +25,16 @@ def index_blocks(tokens: DataFrame, id_col: str = "sid", span: int = BLOCK_SPAN)
     return tokens.groupBy("word", block.alias("block")).agg(postings.alias("postings"))
 
 
-def inverted_index(tokens: DataFrame, id_col: str = "sid") -> DataFrame:
+def inverted_index(tokens: DataFrame, id_col: str = "sid", span: int = BLOCK_SPAN) -> DataFrame:
     """``(word, postings)`` with every ``(sid, pos)`` of the word, sorted.
 
-    The list of a word is one row by definition, so the most common word's
-    row grows with the corpus; jobs store ``index_blocks`` instead, and
-    ``posting_counts`` answers size questions without building lists.
+    A common word is sorted in blocks of ``span`` sids by several tasks; the
+    task that builds its row only appends them. That row is one list by
+    definition and grows with the corpus; jobs store ``index_blocks`` instead,
+    and ``posting_counts`` answers size questions without building lists.
     """
-    postings = F.sort_array(F.collect_list(F.struct(F.col(id_col).alias("sid"), F.col("pos"))))
-    return tokens.groupBy("word").agg(postings.alias("postings"))
+    in_order = F.sort_array(F.collect_list(F.struct("block", "postings")))
+    return index_blocks(tokens, id_col, span).groupBy("word").agg(F.flatten(in_order["postings"]).alias("postings"))
 
 
 def index_lines(index: DataFrame) -> DataFrame:

@@ -81,8 +81,8 @@ def test_blocks_split_a_word_and_read_back(spark, tmp_dir):
     assert blocks.where("word = 'w'").count() == 4
     index_ops.write_index(blocks, tmp_dir + "/blocks")
     assert sorted(index_ops.read_index(spark, tmp_dir + "/blocks").collect()) == sorted(tokens.collect())
-    merged = {r["word"]: [(p["sid"], p["pos"]) for p in r["postings"]] for r in index_ops.inverted_index(tokens).collect()}
-    assert merged["w"] == [(s, 0) for s, _ in rows]
+    merged = {r["word"]: [(p["sid"], p["pos"]) for p in r["postings"]] for r in index_ops.inverted_index(tokens, span=8).collect()}
+    assert merged == {"w": [(s, 0) for s, _ in rows], "x": [(s, 1) for s, _ in rows]}
 
 
 def test_explode_ignores_unpaired_number(spark):
