@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from tessera.operators import kmeans as km
 from tessera.operators import points as pts
-from tessera.operators.numbering import number_in_order
 from tessera.sources import files
 from tessera.sources.sequence import read_sequence_records
 from tessera.sources.text import read_lines
@@ -86,10 +85,9 @@ def read_records(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFr
         recs = read_sequence_records(spark, path)
         return recs.select("rec_key", "line", F.lit(path).alias("source_file"), "seq")
     if fmt == "text":
-        lines = read_lines(spark, path, line_sep="\n")
-        numbered = number_in_order(lines, ["file_path", "line_no"], "seq")
-        return numbered.select(F.col("seq").alias("rec_key"), F.col("text").alias("line"),
-                               F.col("file_path").alias("source_file"), "seq")
+        lines = read_lines(spark, path, line_sep="\n", total_col="seq")
+        return lines.select(F.col("seq").alias("rec_key"), F.col("text").alias("line"),
+                            F.col("file_path").alias("source_file"), "seq")
     raise ValueError(f"records format must be one of {RECORD_FORMATS}")
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from tessera.operators.numbering import number_as_read
 from tessera.sources.files import data_files
 
 SEQUENCE_SCHEMA = T.StructType(
@@ -22,11 +23,12 @@ def read_sequence_records(spark: SparkSession, path: str) -> DataFrame:
     ``seq`` is the record's position in read order: files by name, then the
     order within each file. A later record of the same key wins when the
     points table is loaded. SequenceFiles have no DataFrame reader, so this is
-    the one RDD step; rows become a DataFrame at once.
+    the one RDD step; rows become a DataFrame at once. The files are read once:
+    the records are checkpointed, and whatever is built from them starts there.
     """
     paths = data_files(spark, path)
     if not paths:
         return spark.createDataFrame([], SEQUENCE_SCHEMA)
     rdd = spark.sparkContext.sequenceFile(",".join(p.replace(",", "\\,") for p in paths), "org.apache.hadoop.io.LongWritable", "org.apache.hadoop.io.Text")
-    indexed = rdd.zipWithIndex().map(lambda kv: (int(kv[0][0]), kv[0][1], int(kv[1])))
-    return spark.createDataFrame(indexed, SEQUENCE_SCHEMA)
+    records = spark.createDataFrame(rdd.map(lambda kv: (int(kv[0]), kv[1])), SEQUENCE_SCHEMA[:2])
+    return number_as_read(records, "seq")

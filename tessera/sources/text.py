@@ -5,30 +5,28 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.operators.numbering import number_by_blocks
 
-def read_lines(spark: SparkSession, path: str, line_sep: str | None = None) -> DataFrame:
+
+def read_lines(spark: SparkSession, path: str, line_sep: str | None = None, total_col: str | None = None) -> DataFrame:
     """Read text files as ``(file_path, line_no, text)``, blank lines kept.
 
     ``line_no`` is the 0-based line number within the file. Spark splits
     large files into blocks read by separate tasks, so the number is built
-    from the block start offset and the row's place inside its block; see
-    ``tessera.operators.numbering.number_in_order``. By default a line ends at
-    LF, CR or CRLF; ``line_sep`` names the one separator to use instead.
+    from the line counts of earlier blocks and the row's place inside its
+    own; see ``tessera.operators.numbering.number_by_blocks``. ``total_col``
+    adds the line's position over all files, in the order of their paths. By
+    default a line ends at LF, CR or CRLF; ``line_sep`` names the one
+    separator to use instead.
     """
-    from tessera.operators.numbering import number_in_order
-
     reader = spark.read if line_sep is None else spark.read.option("lineSep", line_sep)
-    raw = (
-        reader.text(path)
-        .select(
-            F.col("_metadata.file_path").alias("file_path"),
-            F.col("_metadata.file_block_start").alias("block_start"),
-            F.monotonically_increasing_id().alias("_order"),
-            F.col("value").alias("text"),
-        )
+    raw = reader.text(path).select(
+        F.col("_metadata.file_path").alias("file_path"),
+        F.col("_metadata.file_block_start").alias("block_start"),
+        F.col("value").alias("text"),
     )
-    numbered = number_in_order(raw, ["file_path", "block_start", "_order"], "line_no", partition_by="file_path")
-    return numbered.select("file_path", "line_no", "text")
+    numbered = number_by_blocks(raw, "file_path", "block_start", "line_no", total_col)
+    return numbered.select("file_path", "line_no", "text", *([total_col] if total_col else []))
 
 
 def split_key_value(record: Column, sep: str = "\t") -> tuple[Column, Column]:

@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from tessera.sources import files
 from tessera.sources.sequence import read_sequence_records
-from tessera.sources.text import read_key_value, write_key_value
+from tessera.sources.text import read_key_value, read_lines, write_key_value
 
 
 def test_sequence_file_round_trip(spark, tmp_dir):
@@ -70,3 +70,31 @@ def test_text_records_are_keyed_by_line(spark, tmp_dir):
         f.write("1 2 3 4 5 6 7 8 9 10\n\nx\n")
     recs = clustering.read_records(spark, tmp_dir + "/a.txt", "text").orderBy("seq").collect()
     assert [(r["rec_key"], r["line"]) for r in recs] == [(0, "1 2 3 4 5 6 7 8 9 10"), (1, ""), (2, "x")]
+
+
+def test_lines_are_numbered_across_blocks_without_a_shuffle(spark, tmp_dir):
+    lines = {"a.txt": [f"{i} " + "x" * (i % 50) for i in range(500)], "b.txt": [""] * 3, "c.txt": [], "d.txt": ["y" * 5000, "", "z"] * 20}
+    for name, some in lines.items():
+        with open(f"{tmp_dir}/{name}", "w") as f:
+            f.writelines(line + "\n" for line in some)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    try:
+        got = read_lines(spark, tmp_dir, line_sep="\n", total_col="n")
+        plan = got._jdf.queryExecution().optimizedPlan().toString()
+        rows = got.collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    wanted = [(name, i, line) for name in sorted(lines) for i, line in enumerate(lines[name])]
+    found = sorted((r["n"], r["file_path"].rsplit("/", 1)[1], r["line_no"], r["text"]) for r in rows)
+    assert found == [(n, *row) for n, row in enumerate(wanted)]
+    assert "Repartition" not in plan and "strategy=broadcast" in plan
+
+
+def test_line_numbers_do_not_depend_on_the_broadcast(spark, tmp_dir):
+    from tessera.operators.numbering import number_by_blocks
+
+    spark.range(0, 90, 1, 3).selectExpr("cast(id as string) value").write.text(tmp_dir + "/t")
+    raw = spark.read.text(tmp_dir + "/t").selectExpr("_metadata.file_path f", "_metadata.file_block_start b", "value")
+    small, large = (sorted(number_by_blocks(raw, "f", "b", broadcast_blocks=n).collect()) for n in (10, 0))
+    assert small == large and {r["line_no"] for r in small} == set(range(30))
