@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.exact import exact_product_col
+from tessera.operators import backtest, collocations, scoring, search
 from tessera.operators import index as index_ops
 from tessera.operators import model as model_ops
-from tessera.operators import scoring
 from tessera.operators import sentences as sent_ops
 from tessera.plans import ranking
 from tessera.session import work_dir
@@ -145,6 +145,29 @@ def find_phrases_in_corpus(spark: SparkSession, root: str) -> DataFrame:
     return index_ops.find_phrases(_sentences(spark, root), read_table(spark, root, "probe_sentences"))
 
 
+def find_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The hundred word pairs that stand together far more often than chance, which a model of single words cannot show."""
+    counts = collocations.pair_counts(_sentences(spark, root))
+    return collocations.top_collocations(files.stage_parquet(spark, counts, work_dir(spark, "word_pairs"), reuse=False), 100)
+
+
+def search_corpus_by_relevance(spark: SparkSession, root: str) -> DataFrame:
+    """The ten sentences that match each probe sentence best, rare words counting more than common ones."""
+    base = work_dir(spark, "relevance_search")
+    sentences = files.stage_parquet(spark, _sentences(spark, root), f"{base}/sentences", reuse=False)
+    probes = read_table(spark, root, "probe_sentences")
+    matches = files.stage_parquet(spark, search.word_matches(sentences, search.query_words(probes)), f"{base}/matches", reuse=False)
+    return search.best_matches(sentences, probes, matches, 10)
+
+
+def backtest_model_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """How well the word-position model of all earlier days predicts each day's new lines."""
+    base = work_dir(spark, "backtest")
+    dated = files.stage_parquet(spark, backtest.dated_lines(read_table(spark, root, "corpus_lines")), f"{base}/lines", reuse=False)
+    history = files.stage_parquet(spark, backtest.daily_history(dated), f"{base}/history", reuse=False)
+    return backtest.backtest(dated, history)
+
+
 def score_sentences_job(spark: SparkSession, root: str) -> DataFrame:
     """Whole scoring job; outputs go to a fresh work folder."""
     return ranking.score_sentences(spark, _records(spark, root), work_dir(spark, "score_sentences"))
@@ -396,3 +419,67 @@ INVERTED_INDEX_SQL = (
 )
 
 EXPLODE_POSTINGS_SQL = TOKENIZE_SENTENCES_SQL
+
+FIND_COLLOCATIONS_SQL = (
+    "WITH" + _SENTENCES_CTE
+    + """, pairs AS (
+  SELECT a.word AS first_word, b.word AS second_word, count(*) AS n_pair
+  FROM tokens a JOIN tokens b ON a.sid = b.sid AND b.pos = a.pos + 1 GROUP BY ALL
+),
+sizes AS (
+  SELECT *, CAST(sum(n_pair) OVER (PARTITION BY first_word) AS DOUBLE) AS r,
+         CAST(sum(n_pair) OVER (PARTITION BY second_word) AS DOUBLE) AS c, CAST(sum(n_pair) OVER () AS DOUBLE) AS n
+  FROM pairs
+),
+groups AS (
+  SELECT first_word, second_word, n_pair, unnest([
+    {'o': n_pair, 'e': r * c / n}, {'o': r - n_pair, 'e': r * (n - c) / n},
+    {'o': c - n_pair, 'e': (n - r) * c / n}, {'o': n - r - c + n_pair, 'e': (n - r) * (n - c) / n}]) AS g
+  FROM sizes WHERE n_pair > r * c / n
+),
+ratios AS (
+  SELECT first_word, second_word, n_pair,
+         CAST(round(2 * sum(CASE WHEN g.o > 0 THEN g.o * ln(g.o / g.e) ELSE 0 END)) AS BIGINT) AS score
+  FROM groups GROUP BY ALL
+)
+SELECT CAST(row_number() OVER (ORDER BY score DESC, first_word, second_word) AS INTEGER) AS rank, first_word, second_word, n_pair, score
+FROM ratios ORDER BY rank LIMIT 100"""
+)
+
+SEARCH_CORPUS_BY_RELEVANCE_SQL = (
+    "WITH" + _SENTENCES_CTE
+    + """, sizes AS (SELECT sid, len(w) AS l, array_to_string(w, ' ') AS sentence FROM words WHERE len(w) > 0),
+corpus AS (SELECT count(*) AS n, avg(l) AS a FROM sizes),
+found AS (SELECT sid, word, count(*) AS tf FROM tokens GROUP BY sid, word),
+spread AS (SELECT word, count(*) AS df FROM found GROUP BY word),
+asked AS (SELECT DISTINCT probe_id, unnest(regexp_extract_all(text, '[^ \\t\\n\\r\\f]+')) AS word FROM probe_sentences),
+scores AS (
+  SELECT probe_id, sid, CAST(sum(CAST(round(
+    1000000 * ln(1 + (n - df + 0.5::DOUBLE) / (df + 0.5::DOUBLE)) * 2.2::DOUBLE * tf / (tf + 0.3::DOUBLE + 0.9::DOUBLE * l / a)) AS BIGINT)) AS BIGINT) AS score
+  FROM asked JOIN found USING (word) JOIN spread USING (word) JOIN sizes USING (sid), corpus GROUP BY probe_id, sid
+)
+SELECT probe_id, CAST(row_number() OVER (PARTITION BY probe_id ORDER BY score DESC, sid) AS INTEGER) AS rank, sid, sentence, score
+FROM scores JOIN sizes USING (sid) QUALIFY rank <= 10"""
+)
+
+BACKTEST_MODEL_BY_DAY_SQL = """
+WITH firsts AS (
+  SELECT DISTINCT ON (file_path, line_no) file_path, line_no, CAST(landed_at AS DATE) AS day,
+         regexp_extract_all(text, '[^ \\t\\n\\r\\f]+') AS w
+  FROM corpus_lines WHERE text IS NOT NULL ORDER BY file_path, line_no, landed_at, text
+),
+tokens AS (SELECT file_path, line_no, day, unnest(range(len(w))) AS pos, unnest(w) AS word FROM firsts),
+days AS (SELECT DISTINCT day FROM tokens),
+known AS (SELECT d.day, word, pos, count(*) AS n FROM days d JOIN tokens t ON t.day < d.day GROUP BY ALL),
+sizes AS (SELECT day, pos, sum(n) AS n FROM known GROUP BY ALL),
+scored AS (
+  SELECT t.*, log10(CAST(CAST(k.n AS FLOAT) / CAST(s.n AS FLOAT) AS DOUBLE)) AS score
+  FROM tokens t LEFT JOIN known k USING (day, word, pos) LEFT JOIN sizes s USING (day, pos)
+),
+by_line AS (
+  SELECT day, file_path, line_no, count(*) AS n, count(*) - count(score) AS unseen, sum(score) AS total FROM scored GROUP BY ALL
+)
+SELECT day, count(*) AS n_lines, CAST(sum(n) AS BIGINT) AS n_words, CAST(sum(unseen) AS BIGINT) AS n_unseen,
+       count(*) FILTER (WHERE unseen = 0) AS n_possible, sum(total) / nullif(sum(n - unseen), 0) AS mean_log10
+FROM by_line GROUP BY day
+"""
