@@ -155,9 +155,11 @@ def search_corpus_by_relevance(spark: SparkSession, root: str) -> DataFrame:
     """The ten sentences that match each probe sentence best, rare words counting more than common ones."""
     base = work_dir(spark, "relevance_search")
     sentences = files.stage_parquet(spark, _sentences(spark, root), f"{base}/sentences", reuse=False)
-    probes = read_table(spark, root, "probe_sentences")
-    matches = files.stage_parquet(spark, search.word_matches(sentences, search.query_words(probes)), f"{base}/matches", reuse=False)
-    return search.best_matches(sentences, probes, matches, 10)
+    asked = search.query_words(read_table(spark, root, "probe_sentences"))
+    matches = files.stage_parquet(spark, search.word_matches(sentences, asked), f"{base}/matches", reuse=False)
+    weighed = files.stage_parquet(spark, search.weigh(sentences, matches), f"{base}/weighed", reuse=False)
+    wanted = files.stage_parquet(spark, search.leading_words(asked, weighed, 10), f"{base}/words", reuse=False)
+    return search.best_matches(sentences, wanted, weighed, 10)
 
 
 def backtest_model_by_day(spark: SparkSession, root: str) -> DataFrame:

@@ -11,8 +11,9 @@ def _table(spark, texts, key="sid"):
 
 
 def _search(sentences, queries, k=2):
-    matches = search.word_matches(sentences, search.query_words(queries))
-    found = search.best_matches(sentences, queries, matches, k).orderBy("probe_id", "rank").collect()
+    asked = search.query_words(queries)
+    weighed = search.weigh(sentences, search.word_matches(sentences, asked))
+    found = search.best_matches(sentences, search.leading_words(asked, weighed, k), weighed, k).orderBy("probe_id", "rank").collect()
     return [(r["probe_id"], r["rank"], r["sid"]) for r in found], {(r["probe_id"], r["sid"]): r["score"] for r in found}
 
 
@@ -30,6 +31,15 @@ def test_searching_nothing_finds_nothing(spark):
     assert _search(some, none.withColumnRenamed("sid", "probe_id"))[0] == []
 
 
+def test_common_words_do_not_lead(spark):
+    sentences = _table(spark, ["the rare"] * 3 + ["the"] * 40)
+    asked = search.query_words(_table(spark, ["the rare", "the"], "probe_id"))
+    weighed = search.weigh(sentences, search.word_matches(sentences, asked))
+    leads = {(r["probe_id"], r["word"]): r["leads"] for r in search.leading_words(asked, weighed, 3).collect()}
+    assert leads == {(0, "the"): False, (0, "rare"): True, (1, "the"): True}
+    assert all(r["leads"] for r in search.leading_words(asked, weighed, 4).where("probe_id = 0 and word = 'rare'").collect())
+
+
 def test_collocations_rank_pairs_above_chance(spark):
     sentences = _table(spark, ["new york is big", "new york", "is it", "big is it", "york", None, "", "it is big"])
     counts = collocations.pair_counts(sentences)
