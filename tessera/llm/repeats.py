@@ -73,7 +73,9 @@ def blocks(text: bytes, length: int, first: np.ndarray, last: np.ndarray, at: np
     Blocks are laid out from the anchor, so equal strings lie in blocks of the
     same place. For each: its first and last start here, the hash of the bytes
     that all strings of such a block share, the hash of those that they cover
-    together, and whether the text has all of these.
+    together, and whether the text has all of these. Blocks of two anchors can
+    cover the same bytes of a text, each with some of the strings, so which
+    strings a block has is part of the latter hash.
     """
     total = sums(np.frombuffer(text, np.uint8))
     low = (at - last) // _BLOCK
@@ -83,9 +85,11 @@ def blocks(text: bytes, length: int, first: np.ndarray, last: np.ndarray, at: np
     final = at[run] - number * _BLOCK
     start = final - _BLOCK + 1
     whole = (start >= 0) & (final + length <= len(text))
+    head, tail = np.maximum(start, first[run]), np.minimum(final, last[run])
     cover = run_hashes(total, np.where(whole, start, 0), np.where(whole, final + length, 0))
+    cover += ((head - start) * _BLOCK + tail - start).astype(np.uint64)
     shared = run_hashes(total, final, start + length)
-    return np.maximum(start, first[run]), np.minimum(final, last[run]), shared.view(np.int64), cover.view(np.int64), whole
+    return head, tail, shared.view(np.int64), cover.view(np.int64), whole
 
 
 def _lists(counts: list[int], columns: dict[str, np.ndarray]) -> pa.ListArray:

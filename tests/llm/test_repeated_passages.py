@@ -10,6 +10,13 @@ from tessera.llm.repeats import remove_repeats
 _SIZE = 40
 
 
+def _interlocked():
+    """Short pieces in changing order: repeated passages overlap each other inside longer ones that stand once."""
+    rng = np.random.default_rng(5)
+    pieces = [bytes(rng.integers(97, 123, int(n)).astype(np.uint8)).decode() for n in rng.integers(8, 45, 40)]
+    return ["".join(pieces[p] for p in rng.choice(len(pieces), 12)) for _ in range(150)]
+
+
 def _texts():
     rng = np.random.default_rng(3)
     letters = np.frombuffer(b"abcdefgh \xc3\xa9", np.uint8)
@@ -29,8 +36,9 @@ def _texts():
 
 
 @pytest.mark.parametrize("partitions", [1, 5])
-def test_every_repeated_string_goes(spark, partitions):
-    texts = _texts()
+@pytest.mark.parametrize("made", [_texts, _interlocked])
+def test_every_repeated_string_goes(spark, made, partitions):
+    texts = made()
     # Ids repeat and are missing; equal texts are places of their own.
     rows = [(None if i % 9 == 4 else i // 2, t) for i, t in enumerate(texts)]
     docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(partitions)
