@@ -1,8 +1,8 @@
 """Seeded k-means with root-mean-square distance and held-back small moves.
 
 Each round scans the points once: the current centers (k rows of d values)
-are one constant of the assignment expression, so points are neither joined nor shuffled; only per-cluster partial sums are
-shuffled, and k rows come back. A center moves only if its cluster mean lies
+go to every task, which sums up its points by cluster. Points are neither
+joined nor shuffled; only those sums are, and k rows come back. A center moves only if its cluster mean lies
 more than ``tol`` away (strictly); small moves are held back, empty clusters
 keep their center. Rounds can be saved to a state folder and resumed.
 """
@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tessera.functions.nearest import sum_clusters
 from tessera.functions.vectors import rms_distance
 from tessera.sources import files
 
@@ -45,11 +46,6 @@ def _centers_literal(centers: Centers) -> Column:
     return F.from_json(F.lit(rows), "array<struct<cid:int,f:array<double>>>")
 
 
-def _nearest_of(features: Column, centers: Column) -> Column:
-    scored = F.transform(centers, lambda c: F.struct(rms_distance(features, c["f"]).alias("distance"), c["cid"].alias("cid")))
-    return F.array_min(F.filter(scored, lambda s: s["distance"].isNotNull()))
-
-
 def nearest(features: Column, centers: Centers) -> Column:
     """struct(distance, cid) of the nearest center; ties to the lowest cid.
 
@@ -57,7 +53,10 @@ def nearest(features: Column, centers: Centers) -> Column:
     """
     if not centers:
         raise ValueError("no centers")
-    return _nearest_of(features, _centers_literal(centers))
+    distances = F.transform(
+        _centers_literal(centers), lambda c: F.struct(rms_distance(features, c["f"]).alias("distance"), c["cid"].alias("cid"))
+    )
+    return F.array_min(F.filter(distances, lambda s: s["distance"].isNotNull()))
 
 
 def center_distances(points: DataFrame, centers: Centers) -> DataFrame:
@@ -148,17 +147,9 @@ def _round(points: DataFrame, centers: Centers, tol: float):
     Returns the per-center rows and the round's cost: the sum of squared
     distances of the points to the centers they were assigned to.
     """
-    dim = len(centers[0][1])
-    assigned = assign_nearest(points, centers, keep=["features"])
-    sums = [F.avg(F.get(F.col("features"), i)).alias(f"_m{i}") for i in range(dim)]
-    stats = (
-        assigned.where(F.col("cid").isNotNull())
-        .groupBy("cid")
-        .agg(F.count(F.lit(1)).alias("n_points"), F.sum(F.col("distance") * F.col("distance")).alias("sse"), *sums)
-        .collect()
-    )
-    means = {int(r["cid"]): ([r[f"_m{i}"] for i in range(dim)], int(r["n_points"])) for r in stats}
-    cost = float(sum(r["sse"] for r in stats))
+    clusters = _shared_round(points, {0: centers})[0]
+    means = {cid: (mean, n) for cid, mean, n, _ in clusters}
+    cost = float(sum(sse for *_, sse in clusters))
     out = []
     for cid, old in centers:
         new, n = means.get(cid, (None, 0))
@@ -287,20 +278,16 @@ def kmeans(points: DataFrame, centers: Centers, tol: float = 0.1, max_rounds: in
 def _shared_round(points: DataFrame, runs: dict[int, Centers]) -> dict[int, list[tuple[int, list[float], int, float]]]:
     """``(cid, mean, n_points, sse)`` of each run's non-empty clusters, from one scan of the points.
 
-    Every run assigns each point to the nearest of its own centers. Partial
-    sums are keyed by run and cluster, so one row for each center of each run
-    leaves a task.
+    Every run assigns each point to the nearest of its own centers. A task sums
+    up its points, so one row for each center of each run leaves it.
     """
     dim = len(next(iter(runs.values()))[0][1])
-    literal = json.dumps([{"run": run, "c": [{"cid": cid, "f": vec} for cid, vec in centers]} for run, centers in runs.items()])
-    parsed = F.from_json(F.lit(literal), "array<struct<run:int,c:array<struct<cid:int,f:array<double>>>>>")
-    best = F.transform(parsed, lambda r: F.struct(r["run"].alias("run"), _nearest_of(F.col("features"), r["c"]).alias("near")))
-    assigned = points.select("features", F.inline(best)).where(F.col("near").isNotNull())
-    means = [F.avg(F.get(F.col("features"), i)) for i in range(dim)]
-    sse = F.sum(F.col("near.distance") * F.col("near.distance"))
+    names = [f"s{i}" for i in range(dim)]
+    schema = "run int, cid int, n bigint, sse double, " + ", ".join(f"{name} double" for name in names)
+    parts = points.select("features").mapInArrow(sum_clusters(runs, dim), schema)
     found: dict[int, list[tuple[int, list[float], int, float]]] = {run: [] for run in runs}
-    for run, cid, n, cost, *mean in assigned.groupBy("run", "near.cid").agg(F.count(F.lit(1)), sse, *means).collect():
-        found[run].append((cid, mean, n, cost))
+    for run, cid, n, sse, *total in parts.groupBy("run", "cid").agg(*(F.sum(x) for x in ("n", "sse", *names))).collect():
+        found[run].append((cid, [x / n for x in total], n, sse))
     return found
 
 

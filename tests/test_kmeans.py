@@ -4,9 +4,11 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from tessera.functions.nearest import sum_clusters
 from tessera.operators import kmeans as km
 from tessera.operators import points as pts
 from tessera.plans import clustering
@@ -169,3 +171,14 @@ def test_runs_that_share_scans_equal_single_runs(spark):
             final = km.assign_nearest(points, alone.centers).collect()
             assert run.costs[-1] == pytest.approx(sum(r["distance"] ** 2 for r in final))
     assert runs[9].n_points[2] == 0
+
+
+def test_a_round_sums_points_in_the_tasks(spark):
+    """Each task sends one row a cluster, ties go to the lower cid and points without ten numbers count nowhere."""
+    rows = [(i, [float(i % 4)] * 10) for i in range(400)] + [(400, None), (401, [1.0] * 9), (402, [None] * 10)]
+    batch = pa.RecordBatch.from_arrays([pa.array([f for _, f in rows], pa.list_(pa.float64()))], ["features"])
+    centers = [(0, [0.0] * 10), (1, [2.0] * 10), (2, [9.0] * 10)]
+    (sums,) = sum_clusters({5: centers}, 10)(iter([batch, batch]))
+    assert [(r["run"], r["cid"], r["n"], r["sse"], r["s9"]) for r in sums.to_pylist()] == [(5, 0, 400, 200.0, 200.0), (5, 1, 400, 200.0, 1000.0)]
+    points = spark.createDataFrame(rows, "rec_key long, features array<double>")
+    assert km.kmeans(points, centers, 0.1, 1).history == [(1, 2)]
