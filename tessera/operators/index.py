@@ -76,17 +76,28 @@ def read_index(spark: SparkSession, path: str) -> DataFrame:
     return explode_postings(spark.read.option("lineSep", "\n").text(path))
 
 
-def posting_counts(tokens: DataFrame, id_col: str = "sid") -> DataFrame:
-    """``(word, n_postings, n_sentences, first_sid)`` without materializing lists.
+def word_uses(sentences: DataFrame, id_col: str = "sid") -> DataFrame:
+    """``(id, word, n_postings, n_sentences)``: numbers to add up by word.
 
-    Two partial aggregations: per (word, sid), then per word, so a common word
-    is combined map-side in both.
+    Each occurrence counts as a posting, and each distinct word of a sentence
+    once as a sentence. Narrow: ids must not repeat.
     """
-    per_sentence = tokens.groupBy("word", id_col).agg(F.count(F.lit(1)).alias("_n"))
-    return per_sentence.groupBy("word").agg(
-        F.sum("_n").cast("long").alias("n_postings"),
-        F.count(F.lit(1)).alias("n_sentences"),
-        F.min(id_col).alias("first_sid"),
+    w = words(F.col("text"))
+    one, none = F.lit(1), F.lit(0)
+    uses = F.concat(
+        F.transform(w, lambda x: F.struct(x.alias("word"), one.alias("n_postings"), none.alias("n_sentences"))),
+        F.transform(F.array_distinct(w), lambda x: F.struct(x.alias("word"), none.alias("n_postings"), one.alias("n_sentences"))),
+    )
+    return sentences.select(id_col, F.inline(uses))
+
+
+def posting_counts(uses: DataFrame, id_col: str = "sid") -> DataFrame:
+    """``(word, n_postings, n_sentences, first_sid)`` from ``word_uses``, without materializing lists.
+
+    A task keeps one row of sums for each word, however many sentences have it.
+    """
+    return uses.groupBy("word").agg(
+        F.sum("n_postings").alias("n_postings"), F.sum("n_sentences").alias("n_sentences"), F.min(id_col).alias("first_sid")
     )
 
 

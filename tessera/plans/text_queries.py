@@ -194,19 +194,19 @@ def explode_postings(spark: SparkSession, root: str) -> DataFrame:
 
 def index_posting_counts(spark: SparkSession, root: str) -> DataFrame:
     """``(word, n_postings, n_sentences)`` per indexed word."""
-    summary = index_ops.posting_counts(sent_ops.tokenize(_sentences(spark, root)))
+    summary = index_ops.posting_counts(index_ops.word_uses(_sentences(spark, root)))
     return summary.select("word", "n_postings", "n_sentences")
 
 
 def lookup_probe_word_postings(spark: SparkSession, root: str) -> DataFrame:
     """Index summary ``(word, n_postings, first_sid)`` of the words used by probes.
 
-    The corpus tokens are first cut down to the probes' words, so only their
-    postings are aggregated.
+    The corpus is first cut down to the probes' words, so only their postings
+    are aggregated.
     """
     probes = read_table(spark, root, "probe_sentences")
-    tokens = index_ops.tokens_of_words(sent_ops.tokenize(_sentences(spark, root)), probes)
-    return index_ops.posting_counts(tokens).select("word", "n_postings", "first_sid")
+    uses = index_ops.tokens_of_words(index_ops.word_uses(_sentences(spark, root)), probes)
+    return index_ops.posting_counts(uses).select("word", "n_postings", "first_sid")
 
 
 def _probe_factors(model: DataFrame, probes: DataFrame) -> DataFrame:

@@ -46,3 +46,12 @@ def test_status_keys_count_each_key_once(spark):
     got = {r["status"]: (r["n_records"], r["n_keys"]) for r in point_status_keys(parsed).collect()}
     assert got == {"ok": (2, 1), "blank": (1, 1), "bad_number": (1, 1), "too_few_fields": (0, 0), "non_finite": (0, 0)}
     assert {r["status"]: r["n_records"] for r in point_status_counts(parsed).collect()} == {s: n for s, (n, _) in got.items()}
+
+
+def test_posting_counts_take_one_aggregation(spark, capsys):
+    """Tasks keep sums by word, not a row for each word of each sentence."""
+    sentences = spark.createDataFrame([(7, "a b a"), (3, " a"), (5, ""), (6, None)], "sid long, text string")
+    counts = index.posting_counts(index.word_uses(sentences))
+    assert sorted(tuple(r) for r in counts.collect()) == [("a", 3, 2, 3), ("b", 1, 1, 7)]
+    counts.explain()
+    assert capsys.readouterr().out.split("Initial Plan")[0].count("Exchange") == 1
