@@ -60,6 +60,7 @@ def test_backtest_uses_earlier_days_only(spark):
         ("f", 2, "a b", at(2, 23)), ("f", 3, " ", at(2)), ("f", 4, "a b", at(4)),
     ]
     dated = backtest.dated_lines(spark.createDataFrame(lines, SCHEMAS["corpus_lines"])).checkpoint()
+    assert dict(dated.dtypes)["line"] == "bigint"  # shuffled with every word
     got = backtest.backtest(dated, backtest.daily_history(dated)).orderBy("day").collect()
     assert [(r["day"].day, r["n_lines"], r["n_words"], r["n_unseen"], r["n_possible"]) for r in got] == [
         (1, 1, 2, 2, 0), (2, 2, 4, 1, 1), (4, 1, 2, 0, 1)]
