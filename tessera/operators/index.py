@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.text import words
@@ -12,6 +12,10 @@ from tessera.sources.text import split_key_value
 # Sentence ids per index block: a block's posting list is bounded by the
 # sentences in one id range, however large the corpus grows.
 BLOCK_SPAN = 1 << 20
+#: Words at the start of a phrase by which its places are looked up.
+HEAD_WORDS = 3
+#: Phrases that every task may get, at most.
+MAX_BROADCAST_PHRASES = 500_000
 
 
 def index_blocks(tokens: DataFrame, id_col: str = "sid", span: int = BLOCK_SPAN) -> DataFrame:
@@ -101,35 +105,44 @@ def posting_counts(uses: DataFrame, id_col: str = "sid") -> DataFrame:
     )
 
 
-def find_phrases(sentences: DataFrame, phrases: DataFrame, id_col: str = "sid", phrase_col: str = "probe_id") -> DataFrame:
+def _word_runs(sentences: DataFrame, id_col: str, sizes: range) -> DataFrame:
+    """``(id, pos, _head)``: every run of so many neighbouring words, joined by spaces, and where it starts."""
+
+    def runs(word: Column, i: Column) -> Column:
+        after = [F.concat(F.lit(" "), F.get("_words", i + n)) for n in range(1, sizes[-1])]
+        return F.array(*(F.concat(word, *after[: size - 1]) for size in sizes))
+
+    split = sentences.select(id_col, words(F.col("text")).alias("_words"))
+    placed = split.select(id_col, F.posexplode(F.transform("_words", runs)).alias("pos", "_runs"))
+    return placed.select(id_col, "pos", F.explode("_runs").alias("_head")).where(F.col("_head").isNotNull())
+
+
+def find_phrases(sentences: DataFrame, phrases: DataFrame, id_col: str = "sid", phrase_col: str = "probe_id",
+                 broadcast_phrases: int = MAX_BROADCAST_PHRASES) -> DataFrame:
     """``(phrase, id, pos)`` wherever all words of a phrase stand next to each other in order.
 
-    Both tables hold an id and ``text``. Sentences are looked at only where
-    the phrase's rarest word stands. Null and blank phrases are found nowhere.
+    Both tables hold an id and ``text``. Places are found by the first words of
+    a phrase, ``HEAD_WORDS`` at most, taken together; only for longer phrases
+    are these places then compared with the text. Up to ``broadcast_phrases``
+    phrases go to every task, so that words of the corpus are not shuffled.
+    Null and blank phrases are found nowhere.
     """
-    tokens = sentences.select(id_col, F.posexplode(words(F.col("text"))).alias("pos", "word"))
     wanted = phrases.select(phrase_col, words(F.col("text")).alias("_phrase")).where(F.size("_phrase") > 0)
-    placed = wanted.select(phrase_col, F.posexplode("_phrase").alias("_offset", "word"))
-    counts = lookup_words(tokens, phrases).groupBy("word").agg(F.count(F.lit(1)).alias("_n"))
-    rarest = placed.join(counts, "word", "left").groupBy(phrase_col).agg(
-        F.min(F.struct(F.coalesce("_n", F.lit(0)).alias("n"), "_offset", "word")).alias("_r")
-    )
-    rarest = rarest.where(F.col("_r.n") > 0).join(wanted, phrase_col).select(phrase_col, "_phrase", "_r._offset", "_r.word")
-    starts = tokens.join(rarest, "word").select(phrase_col, id_col, "_phrase", (F.col("pos") - F.col("_offset")).alias("pos"))
+    wanted = wanted.withColumn("_head", F.array_join(F.slice("_phrase", 1, HEAD_WORDS), " "))
+    small = F.broadcast if phrases.count() <= broadcast_phrases else lambda df: df
+    long = F.size("_phrase") > HEAD_WORDS
+    short = small(wanted.where(~long).select(phrase_col, "_head"))
+    found = _word_runs(sentences, id_col, range(1, HEAD_WORDS + 1)).join(short, "_head").select(phrase_col, id_col, "pos")
+    starts = _word_runs(sentences, id_col, range(HEAD_WORDS, HEAD_WORDS + 1)).join(small(wanted.where(long)), "_head")
     texts = sentences.select(id_col, words(F.col("text")).alias("_words"))
     there = F.slice("_words", F.col("pos") + 1, F.size("_phrase"))
-    return starts.where(F.col("pos") >= 0).join(texts, id_col).where(there == F.col("_phrase")).select(phrase_col, id_col, "pos")
+    return found.unionByName(starts.join(texts, id_col).where(there == F.col("_phrase")).select(phrase_col, id_col, "pos"))
 
 
 def _asked_words(texts: DataFrame) -> DataFrame:
     return texts.select(F.explode(words(F.col("text"))).alias("word")).distinct()
 
 
-def lookup_words(summary: DataFrame, texts: DataFrame) -> DataFrame:
-    """Index summary rows for the distinct words of ``texts.text``."""
-    return summary.join(_asked_words(texts), "word", "left_semi")
-
-
 def tokens_of_words(tokens: DataFrame, texts: DataFrame) -> DataFrame:
     """The occurrences of the words used in ``texts.text`` (a semi-join on word)."""
     return tokens.join(_asked_words(texts), "word", "left_semi")

@@ -11,11 +11,12 @@ from tessera.sources.tables import read_table
 
 from .conftest import data_root
 
-SENTENCES = ["a a a", "b a a b", "a", None, " ", "A a", "c\td  e c d e", "x a"]
-PHRASES = ["a a", "a", "c d", "d e c", "e f", "", None, "a a", "missing", "a  a\ta"]
+SENTENCES = ["a a a", "b a a b", "a", None, " ", "A a", "c\td  e c d e", "x a", "p q r s t p q r u p q r"]
+PHRASES = ["a a", "a", "c d", "d e c", "e f", "", None, "a a", "missing", "a  a\ta", "p q r s", "q r u p q r", "p q r x"]
 
 
-def test_phrases_are_found_wherever_they_stand(spark):
+@pytest.mark.parametrize("broadcast_phrases", [0, 100])
+def test_phrases_are_found_wherever_they_stand(spark, capsys, broadcast_phrases):
     sentences = spark.createDataFrame(list(enumerate(SENTENCES)), "sid long, text string")
     phrases = spark.createDataFrame(list(enumerate(PHRASES)), "probe_id long, text string")
     want = []
@@ -23,7 +24,11 @@ def test_phrases_are_found_wherever_they_stand(spark):
         for s, sentence in enumerate(SENTENCES):
             wanted, there = (phrase or "").split(), (sentence or "").split()
             want += [(p, s, i) for i in range(len(there)) if wanted and there[i : i + len(wanted)] == wanted]
-    assert sorted(tuple(r) for r in index.find_phrases(sentences, phrases).collect()) == want
+    found = index.find_phrases(sentences, phrases, broadcast_phrases=broadcast_phrases)
+    assert sorted(tuple(r) for r in found.collect()) == want
+    found.explain()
+    # Single words of the corpus are never shuffled.
+    assert "hashpartitioning(word" not in capsys.readouterr().out
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
