@@ -139,3 +139,11 @@ def test_point_streams_restart(spark, tmp_dir):
     merged = points.upsert_cells(spark, batch, clanding, tmp_dir + "/cells", tmp_dir + "/cellsck")
     want_cells = pts.upsert_cells(batch, read_table(spark, root, "point_cells"))
     assert rows(merged.collect()) == rows(want_cells.collect())
+
+
+def test_postings_are_put_in_order_file_by_file(spark):
+    """Neither the order of arrival nor that of the files' lines shows in a word's row."""
+    rows = [("a", "f2", 1, 4), ("a", "f1", 10, 0), ("b", "f2", 1, 0), ("a", "f2", 1, 2), ("a", "f1", 9, 7)]
+    postings = spark.createDataFrame(rows, corpus.POSTINGS_SCHEMA).repartition(3)
+    got = {r["word"]: [tuple(p) for p in r["postings"]] for r in corpus.postings_by_word(postings).collect()}
+    assert got == {"a": [("f1", 9, 7), ("f1", 10, 0), ("f2", 1, 2), ("f2", 1, 4)], "b": [("f2", 1, 0)]}
