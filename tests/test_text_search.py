@@ -1,7 +1,12 @@
 """Search, collocations and the daily backtest on small rows."""
 
 import datetime as dt
+import random
+from collections import Counter
 
+import pyarrow as pa
+
+from tessera.functions.matches import best_of_block
 from tessera.operators import backtest, collocations, search
 from tessera.sources.tables import SCHEMAS
 
@@ -40,6 +45,29 @@ def test_common_words_do_not_lead(spark):
     assert all(r["leads"] for r in search.leading_words(asked, weighed, 4).where("probe_id = 0 and word = 'rare'").collect())
 
 
+def test_blocks_of_matches_and_queries_find_the_best_of_all(spark, monkeypatch):
+    draw = random.Random(5)
+    texts = [" ".join(draw.choices("abcdefgh", range(8, 0, -1), k=draw.randint(1, 9))) for _ in range(300)]
+    sentences, queries = _table(spark, texts), _table(spark, ["a b", "a b c d e f g h", "h", "g a", "c b a", "f h b"], "probe_id")
+    monkeypatch.setattr(search, "BLOCK_MATCHES", 100)
+    monkeypatch.setattr(search, "BLOCK_WORDS", 8)
+    asked = search.query_words(queries)
+    weighed = search.weigh(sentences, search.word_matches(sentences, asked)).checkpoint()
+    sums = Counter()
+    for row in weighed.join(asked, "word").collect():
+        sums[row["probe_id"], row["sid"]] += row["score"]
+    best = {q: sorted((-score, sid) for (p, sid), score in sums.items() if p == q)[:7] for q in range(6)}
+    found = search.best_matches(sentences, search.leading_words(asked, weighed, 7), weighed, 7).orderBy("probe_id", "rank").collect()
+    assert [(r["probe_id"], -r["score"], r["sid"]) for r in found] == [(q, *row) for q in best for row in best[q]]
+
+
+def test_a_block_returns_only_the_best_of_each_query():
+    matches = pa.table({"word": ["the"] * 1000 + ["cat"] * 3, "sid": [*range(1000), 7, 8, 9], "score": [1] * 1000 + [5, 9, 5]})
+    wanted = pa.table({"probe_id": [1, 1, 2], "word": ["the", "cat", "the"], "leads": [True, True, True]})
+    found = best_of_block(2, "probe_id")(matches, wanted).to_pylist()
+    assert [tuple(r.values()) for r in found] == [(1, 8, 10), (1, 7, 6), (2, 0, 1), (2, 1, 1)]
+
+
 def test_collocations_rank_pairs_above_chance(spark):
     sentences = _table(spark, ["new york is big", "new york", "is it", "big is it", "york", None, "", "it is big"])
     counts = collocations.pair_counts(sentences)
