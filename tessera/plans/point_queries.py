@@ -234,9 +234,11 @@ def compare_cluster_counts(spark: SparkSession, root: str) -> DataFrame:
 def cluster_membership_changes(spark: SparkSession, root: str) -> DataFrame:
     """Points whose cluster is new or different once the cell writes are merged and all is clustered again."""
     start = _initial(spark, root)
-    before = _points(spark, root)
-    merged = _updated(spark, root).where("complete")
-    after = merged.select("rec_key", pts.to_vector(F.col("Area"), F.col("Property")).alias("features"))
+    base = work_dir(spark, "membership_changes")
+    # Both are read by a clustering and by the assignment after it: records are parsed once, cells merged once.
+    table = files.stage_parquet(spark, _table(spark, root), f"{base}/table", reuse=False)
+    merged = pts.upsert_cells(table, read_table(spark, root, "point_cells")).where("complete")
+    before, after = pts.vector_view(table), files.stage_parquet(spark, pts.vector_view(merged), f"{base}/merged", reuse=False)
     old, new = (km.assign_nearest(points, km.kmeans(points, start, TOL, MAX_ROUNDS).centers) for points in (before, after))
     both = new.select("rec_key", F.col("cid").alias("new_cid")).join(old.select("rec_key", F.col("cid").alias("old_cid")), "rec_key", "left")
     return both.where(~F.col("new_cid").eqNullSafe(F.col("old_cid"))).select("rec_key", "old_cid", "new_cid")

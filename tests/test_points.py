@@ -5,7 +5,8 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from tessera.operators import points as pts
-from tessera.sources.tables import SCHEMAS
+from tessera.plans import point_queries
+from tessera.sources.tables import FAMILY_AREA, FAMILY_PROPERTY, SCHEMAS
 
 
 def _records(spark, lines):
@@ -72,3 +73,17 @@ def test_lookup_rows(spark):
     table = spark.createDataFrame([(1, "a"), (2, "b")], "rec_key long, v string")
     keys = spark.createDataFrame([(2,), (2,), (3,)], "rec_key long")
     assert [tuple(r) for r in pts.lookup_rows(table, keys).collect()] == [(2, "b")]
+
+
+def test_membership_changes_do_not_parse_the_records_again(spark, tmp_dir):
+    at = dt.datetime(2026, 5, 1, tzinfo=dt.timezone.utc)
+    tables = {
+        "point_records": [(key, " ".join([str(x)] * 10), "f", key) for key, x in enumerate([0, 1, 9, 10])],
+        "point_cells": [(0, family, name, "10", at) for family, names in (("Area", FAMILY_AREA), ("Property", FAMILY_PROPERTY)) for name in names],
+        "initial_centers": [("center0", [0.0] * 10), ("center1", [10.0] * 10)],
+    }
+    for name, rows in tables.items():
+        spark.createDataFrame(rows, SCHEMAS[name]).write.parquet(f"{tmp_dir}/{name}.parquet")
+    changes = point_queries.cluster_membership_changes(spark, tmp_dir)
+    assert [tuple(r) for r in changes.collect()] == [(0, 0, 1)]
+    assert not [f for f in changes.inputFiles() if "point_records" in f or "point_cells" in f]
