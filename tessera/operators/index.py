@@ -22,11 +22,17 @@ def index_blocks(tokens: DataFrame, id_col: str = "sid", span: int = BLOCK_SPAN)
     """``(word, block, postings)``: a word's sorted ``(sid, pos)`` pairs per range of ``span`` sids.
 
     This is the stored form of the index. A common word is split over many
-    rows and tasks instead of one row that grows with the corpus.
+    rows and tasks instead of one row that grows with the corpus. A pair is
+    shuffled and sorted as one number: the sid's place in its block, then the
+    position. ``span`` is at most 2^30.
     """
-    postings = F.sort_array(F.collect_list(F.struct(F.col(id_col).alias("sid"), F.col("pos"))))
     block = F.floor(F.col(id_col) / F.lit(span)).cast("long")
-    return tokens.groupBy("word", block.alias("block")).agg(postings.alias("postings"))
+    packed = (F.col(id_col) - block * F.lit(span)) * F.lit(1 << 32) + F.col("pos")
+    found = tokens.groupBy("word", block.alias("block")).agg(F.sort_array(F.collect_list(packed)).alias("_packed"))
+    first = F.col("block") * F.lit(span)
+    postings = F.transform("_packed", lambda x: F.struct(
+        (first + F.shiftright(x, 32)).alias("sid"), x.bitwiseAND(F.lit((1 << 32) - 1)).cast("int").alias("pos")))
+    return found.select("word", "block", postings.alias("postings"))
 
 
 def inverted_index(tokens: DataFrame, id_col: str = "sid", span: int = BLOCK_SPAN) -> DataFrame:

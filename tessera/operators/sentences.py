@@ -53,12 +53,11 @@ def _distinct_lines(records: DataFrame) -> DataFrame:
     return records.dropDuplicates(["file_path", "line_no"])
 
 
-def classify_records(records: DataFrame) -> DataFrame:
-    """Each distinct line with ``status``: kept, bad_key or conflicting_sid."""
+def _with_status(lines: DataFrame, records: DataFrame) -> DataFrame:
+    """Add to some lines of ``records`` their ``status``: kept, bad_key or conflicting_sid."""
     split = split_records(records)
     conflicts = _sid_consistency(split).where(~F.col("consistent")).select("sid", F.lit(True).alias("_conflict"))
-    lines = split_records(_distinct_lines(records))
-    return lines.join(conflicts, "sid", "left").withColumn(
+    return split_records(lines).join(conflicts, "sid", "left").withColumn(
         "status",
         F.when(F.col("sid").isNull(), F.lit(REASON_BAD_KEY))
         .when(F.col("_conflict"), F.lit(REASON_CONFLICTING_SID))
@@ -66,11 +65,19 @@ def classify_records(records: DataFrame) -> DataFrame:
     )
 
 
+def classify_records(records: DataFrame) -> DataFrame:
+    """Each distinct line with ``status``: kept, bad_key or conflicting_sid."""
+    return _with_status(_distinct_lines(records), records)
+
+
 def quarantine_sentence_records(records: DataFrame) -> DataFrame:
-    """Distinct lines that cannot become sentences, with the reason."""
+    """Distinct lines that cannot become sentences, with the reason.
+
+    Copies are dropped among the rejected lines only, so the corpus is not
+    shuffled for them.
+    """
     return (
-        classify_records(records)
-        .where(F.col("status") != STATUS_KEPT)
+        _distinct_lines(_with_status(records, records).where(F.col("status") != STATUS_KEPT))
         .select("file_path", "line_no", "record", F.col("status").alias("reason"))
     )
 

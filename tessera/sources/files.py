@@ -35,8 +35,12 @@ def write_text_lines(lines: DataFrame, path: str) -> None:
 
 
 def write_parquet(df: DataFrame, path: str) -> None:
-    """Write ``df`` as Parquet, replacing ``path``."""
-    df.write.mode("overwrite").parquet(path)
+    """Write ``df`` as Parquet, replacing ``path``.
+
+    Exact probabilities are long strings of digits, which Zstandard more than
+    halves and Spark's default codec leaves as they are.
+    """
+    df.write.mode("overwrite").option("compression", "zstd").parquet(path)
 
 
 def input_mark(spark: SparkSession, df: DataFrame, *arguments: object) -> str:

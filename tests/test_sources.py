@@ -1,7 +1,11 @@
 """Sources and sinks round-trip: SequenceFiles, key/value text, committed stages."""
 
+import random
+from pathlib import Path
+
 from pyspark.sql import functions as F
 
+from tessera.operators import index
 from tessera.sources import files
 from tessera.sources.sequence import read_sequence_records
 from tessera.sources.text import read_key_value, read_lines, write_key_value
@@ -98,3 +102,17 @@ def test_line_numbers_do_not_depend_on_the_broadcast(spark, tmp_dir):
     raw = spark.read.text(tmp_dir + "/t").selectExpr("_metadata.file_path f", "_metadata.file_block_start b", "value")
     small, large = (sorted(number_by_blocks(raw, "f", "b", broadcast_blocks=n).collect()) for n in (10, 0))
     assert small == large and {r["line_no"] for r in small} == set(range(30))
+
+
+def test_stored_digits_take_less_than_half_their_size(spark, tmp_dir):
+    draw = random.Random(3)
+    digits = ["".join(draw.choices("0123456789", k=2000)) for _ in range(200)]
+    files.stage_parquet(spark, spark.createDataFrame([(x,) for x in digits], "probability string").coalesce(1), f"{tmp_dir}/digits")
+    assert sum(f.stat().st_size for f in Path(tmp_dir, "digits").glob("part-*")) < 200_000
+
+
+def test_index_keeps_negative_and_large_ids(spark):
+    tokens = [(sid, pos, "a") for sid in (-(10**18) + 1, -9, -8, -1, 0, 7, 8, 10**18 - 1) for pos in (0, 3, 70_000)]
+    found = index.index_blocks(spark.createDataFrame(tokens, "sid long, pos int, word string"), span=8)
+    assert dict(found.dtypes)["postings"] == "array<struct<sid:bigint,pos:int>>"
+    assert sorted((p["sid"], p["pos"], "a") for r in found.collect() for p in r["postings"]) == sorted(tokens)
