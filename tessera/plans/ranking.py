@@ -173,15 +173,19 @@ def number_corpus_lines(lines: DataFrame) -> DataFrame:
 
 
 def numbered_lines(numbered: DataFrame) -> DataFrame:
-    """``sid TAB text`` lines in sid order."""
-    return numbered.orderBy("sid").select(F.concat(F.col("sid").cast("string"), F.lit("\t"), F.col("text")).alias("value"))
+    """``sid TAB text`` lines, in the order of the rows."""
+    return numbered.select(F.concat(F.col("sid").cast("string"), F.lit("\t"), F.col("text")).alias("value"))
 
 
 def number_corpus_job(spark: SparkSession, lines: DataFrame, out_path: str) -> DataFrame:
-    """Number the raw lines and write the numbered corpus; returns the stored rows."""
-    numbered = files.stage_parquet(spark, number_corpus_lines(lines), out_path.rstrip("/") + ".table", reuse=False)
+    """Number the raw lines and write the numbered corpus in sid order; returns the stored rows.
+
+    Numbered rows stand in sid order already, which a table read back would
+    lose: the text is written from them, without sorting the corpus again.
+    """
+    numbered = number_corpus_lines(lines)
     files.write_text_lines(numbered_lines(numbered), out_path)
-    return numbered
+    return files.stage_parquet(spark, numbered, out_path.rstrip("/") + ".table", reuse=False)
 
 
 def rank_corpus_lines(spark: SparkSession, lines: DataFrame, work: str, k: int = 3) -> DataFrame:

@@ -1,5 +1,7 @@
 """Plan shapes that matter at scale: pruning, pushdown, no global sort, one UDF."""
 
+from pathlib import Path
+
 from tessera.plans import text_queries
 from tessera.sources.tables import read_table
 
@@ -57,3 +59,15 @@ def test_log_scores_carry_no_factor_lists(spark):
     root = data_root() + "/sf0.001"
     plan = _plan(text_queries.sentence_log_scores(spark, root))
     assert "collect_list" not in plan and "Python" not in plan
+
+
+def test_numbered_lines_are_written_without_another_sort(spark, tmp_dir):
+    from tessera.plans import ranking
+    from tessera.sources.tables import SCHEMAS
+
+    rows = [(f"f{i % 7}", i, f"line {i}", None) for i in range(90, 0, -1)]
+    lines = spark.createDataFrame(rows, SCHEMAS["corpus_lines"])
+    assert "rangepartitioning" not in _plan(ranking.numbered_lines(ranking.number_corpus_lines(lines)))
+    ranking.number_corpus_job(spark, lines, f"{tmp_dir}/numbered")
+    written = [line for f in sorted(Path(tmp_dir, "numbered").glob("part-*")) for line in f.read_text().splitlines()]
+    assert written == [f"{sid}\tline {i}" for sid, (_, i) in enumerate(sorted((f, i) for f, i, *_ in rows))]
