@@ -10,7 +10,9 @@ from __future__ import annotations
 
 import base64
 from collections.abc import Callable, Iterator
+from functools import cached_property
 from hashlib import md5
+from typing import TYPE_CHECKING
 
 import numpy as np
 import pyarrow as pa
@@ -20,15 +22,18 @@ from pyspark.sql import functions as F
 from tessera.llm.pieces import SPLIT_PATTERN, blocks
 from tessera.llm.workers import kept, small_batches, worker_task
 
+if TYPE_CHECKING:
+    import tiktoken
+
 #: Bytes of words, with their ids, that a worker remembers.
 CACHE_BYTES = 50_000_000
 #: Longer words would take a round for every byte; the tokenizer library encodes them.
 MAX_QUERY_BYTES = 64
 _WORDS_AT_ONCE = 10_000
 _CHARS_AT_ONCE = 3_000_000
-_TOKENS_AT_ONCE = 200_000
+_TOKENS_AT_ONCE = 100_000
 #: Bytes of texts encoded and decoded together.
-_BATCH_BYTES = 2_000_000
+_BATCH_BYTES = 1_000_000
 #: What an entry of the cache takes beside its characters and ids.
 _ENTRY_BYTES = 200
 
@@ -66,10 +71,9 @@ class Codec:
     def __init__(self, ranks: dict[bytes, int]):
         import duckdb
         import regex
-        import tiktoken
 
         self.words = regex.compile(SPLIT_PATTERN)
-        self.library = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self.ranks = ranks
         pairs = [
             (ranks[token[:i]] << 32 | ranks[token[i:]], rank)
             for token, rank in ranks.items()
@@ -89,6 +93,13 @@ class Codec:
         self.known: dict[str, bytes] = {}
         self.known_bytes = 0
 
+    @cached_property
+    def library(self) -> tiktoken.Encoding:
+        """The tokenizer library's encoder, built when the first long word comes."""
+        import tiktoken
+
+        return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=self.ranks, special_tokens={})
+
     def contract(self, words: list[bytes]) -> list[bytes]:
         """Token ids of each word, as the bytes of an int32 array."""
         ends = np.cumsum([0, *map(len, words)]).astype(np.int32)

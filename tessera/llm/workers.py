@@ -45,7 +45,7 @@ def small_batches(batches: Iterator[pa.Array], max_bytes: int = 6_000_000) -> It
         rows = max(1, len(batch) * max_bytes // max(batch.nbytes, 1))
         for at in range(0, len(batch), rows):
             yield batch.slice(at, rows)
-        give_back()
+            give_back()
 
 
 def worker_task(keep: str | None = None) -> Callable:

@@ -54,3 +54,23 @@ def test_round_trip_equals_its_two_halves(spark):
     df = spark.createDataFrame([(None,), ("",), ("a  b\n\nc é 🙂 " * 50,)], "text string")
     for r in df.select("text", byte_pairs.round_trip(spark, F.col("text"), _RANKS).alias("r"), byte_pairs.encode(spark, F.col("text"), _RANKS).alias("ids")).collect():
         assert r["r"]["ids"] == r["ids"] and bytes(r["r"]["decoded"]).decode() == (r["text"] or "")
+
+
+def test_memory_is_given_back_after_every_small_batch(monkeypatch):
+    given = []
+    monkeypatch.setattr(workers, "give_back", lambda: given.append(1))
+    column = pa.array(["x" * 100] * 50)
+    seen = []
+    for part in workers.small_batches(iter([column]), 1000):
+        assert len(given) == len(seen)
+        seen.append(part)
+    assert len(seen) > 4 and len(given) == len(seen)
+    assert pa.concat_arrays(seen).equals(column)
+
+
+def test_the_library_is_loaded_for_long_words_only():
+    codec = byte_pairs.Codec(_RANKS)
+    codec.encode(["short words"])
+    assert "library" not in vars(codec)
+    codec.encode(["long" * 40])
+    assert "library" in vars(codec)
